@@ -216,6 +216,17 @@ def denormalize(normalized: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- input paths
+# Model inputs are float32 tensors stored as little-endian bytes with their shape
+# (channels, height, width for the standardized path; height, width, channels for
+# the symmetric path), a fraction of the size of an array<float> column.
+
+TENSOR_COLUMNS = ["url", "layout", "d0", "d1", "d2", "tensor"]
+
+
+@pandas_udf(T.BinaryType())
+def normalized_tensor_udf(h: pd.Series, w: pd.Series, px: pd.Series) -> pd.Series:
+    return pd.Series([None if img is None else P.normalize_chw(img).astype("<f4").tobytes()
+                      for img in _images(h, w, px)], dtype=object)
 
 def prepare_model_inputs(images: DataFrame, side: int = 224, seed: int = DEFAULT_SEED, epoch: int = 1,
                          train: Column | None = None) -> DataFrame:
@@ -223,11 +234,13 @@ def prepare_model_inputs(images: DataFrame, side: int = 224, seed: int = DEFAULT
     train = F.lit(True) if train is None else train
     resized = resize_images(images, side, antialias=True)
     flipped = random_flip(resized, seed, epoch, when=train)
-    return normalize_channels(flipped)
+    return flipped.select("url", F.lit("CHW").alias("layout"), F.lit(3).alias("d0"), F.col("height").alias("d1"),
+                          F.col("width").alias("d2"),
+                          normalized_tensor_udf("height", "width", "pixels").alias("tensor"))
 
 
 def _augment_udf(side: int):
-    @pandas_udf(FLOATS)
+    @pandas_udf(T.BinaryType())
     def augment(h: pd.Series, w: pd.Series, px: pd.Series, hf: pd.Series, vf: pd.Series, k: pd.Series) -> pd.Series:
         out = []
         for img, a, b, kk in zip(_images(h, w, px), hf, vf, k):
@@ -237,7 +250,7 @@ def _augment_udf(side: int):
             x = P.scale_hwc(img, 1.0 / 127.5, -1.0)
             x = P.resize(x, side, side, antialias=False)
             x = P.rot90(P.flip(x, bool(a), bool(b)), int(kk))
-            out.append(np.ascontiguousarray(x, dtype=np.float32).reshape(-1))
+            out.append(np.ascontiguousarray(x, dtype="<f4").tobytes())
         return pd.Series(out, dtype=object)
     return augment
 
@@ -245,7 +258,7 @@ def _augment_udf(side: int):
 def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT_SEED, epoch: int = 1,
                          train: Column | None = None) -> DataFrame:
     """Scale to [-1, 1] → bilinear resize without antialiasing → random flips and quarter
-    turns for training rows; values stay in height-width-channel layout."""
+    turns for training rows; the tensor stays in height-width-channel layout."""
     train = F.lit(True) if train is None else train
     hf, vf = flip_flags(seed, epoch)
     k = (F.pmod(draw_u32(seed, "rot90", F.lit(epoch), "url"), F.lit(4)) + 1).cast("int")
@@ -253,5 +266,6 @@ def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT
                .withColumn("k", F.when(train, k).otherwise(F.lit(4))))
     values = _augment_udf(side)("height", "width", "pixels", "h_flip", "v_flip", "k")
     side_after = F.lit(side).cast("int")
-    return flagged.select("url", "h_flip", "v_flip", "k", side_after.alias("height"), side_after.alias("width"),
-                          values.alias("values"))
+    return flagged.select("url", "h_flip", "v_flip", "k", F.lit("HWC").alias("layout"), side_after.alias("d0"),
+                          side_after.alias("d1"),
+                          F.lit(3).alias("d2"), values.alias("tensor"))

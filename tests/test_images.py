@@ -149,3 +149,18 @@ def test_decode_and_kernels_on_table(fetched):
         assert np.abs(np.asarray(r.values) - np.frombuffer(src.pixels, dtype=np.uint8) / 255.0).max() < 1e-5
     scaled = I.scale_pixels(imgs)
     assert scaled.count() == 2 * imgs.count()
+
+
+def test_input_paths(fetched):
+    imgs = I.ok_images(fetched).limit(12)
+    src = {r.url: r for r in imgs.collect()}
+    prepared = I.prepare_model_inputs(imgs, side=32, train=F.lit(False))
+    for r in prepared.collect():
+        t = np.frombuffer(r.tensor, dtype="<f4").reshape(r.d0, r.d1, r.d2)
+        s = src[r.url]
+        want = P.normalize_chw(P.resize_bytes(P.from_bytes(s.height, s.width, s.pixels), 32))
+        assert np.abs(t - want).max() < 1e-5
+    aug = I.augment_train_images(imgs, side=32, train=F.lit(False))
+    for r in aug.collect():
+        t = np.frombuffer(r.tensor, dtype="<f4").reshape(r.d0, r.d1, r.d2)
+        assert t.shape == (32, 32, 3) and t.min() >= -1 - 1e-6 and t.max() <= 1 + 1e-6 and r.k == 4
