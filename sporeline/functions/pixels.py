@@ -192,7 +192,10 @@ def png_is_complete(body: bytes) -> bool:
         channels = _CHANNELS[ctype]
         raw = zlib.decompress(b"".join(idat))
         if interlace == 0:
-            need = height * ((width * channels * depth + 7) // 8 + 1)
+            stride = (width * channels * depth + 7) // 8 + 1
+            need = height * stride
+            if len(raw) >= need and np.frombuffer(raw, dtype=np.uint8)[:need:stride].max(initial=0) > 4:
+                return False
         else:
             need = 0
             for y0, x0, dy, dx in _ADAM7:
