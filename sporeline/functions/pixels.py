@@ -273,7 +273,8 @@ def resize(img: np.ndarray, out_h: int, out_w: int, antialias: bool = True) -> n
     wy = _axis_weights(img.shape[0], out_h, antialias)
     wx = _axis_weights(img.shape[1], out_w, antialias)
     x = img.astype(np.float64)
-    return np.einsum("ij,jkc,lk->ilc", wy, x, wx)
+    rows = np.tensordot(wy, x, axes=(1, 0))
+    return np.tensordot(rows, wx, axes=(1, 1)).transpose(0, 2, 1)
 
 
 def resize_bytes(img: np.ndarray, side: int, antialias: bool = True) -> np.ndarray:

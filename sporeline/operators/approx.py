@@ -79,26 +79,35 @@ def approx_species_frequency(split_records: DataFrame, support: float = 0.02, er
     return heavy_hitters(train, "species", support, error).select("species", F.col("est_count").cast("long"))
 
 
-def approx_distinct_urls(multimedia: DataFrame, rsd: float = 0.005, exact_below: int = 1500) -> DataFrame:
+def approx_distinct_urls(multimedia: DataFrame, rsd: float = 0.007, exact_below: int = 1500) -> DataFrame:
     """Per media type: estimated distinct URLs and distinct records with a URL.
 
-    HyperLogLog++ at ``rsd`` relative error; groups whose estimate is small are
+    HyperLogLog++ with 2^15 registers (relative standard error about 0.6%, so
+    2% is more than three standard errors); groups whose estimate is small are
     counted exactly (their distinct sets are small, so the exact count shuffles
     little after map-side dedup).
     """
     mapped = map_null_tokens(multimedia.select("type", "gbifID", "identifier"), ["gbifID", "identifier"])
     rows = mapped.where(F.col("identifier").isNotNull())
-    est = rows.groupBy("type").agg(F.approx_count_distinct("identifier", rsd).alias("a_urls"),
-                                   F.approx_count_distinct("gbifID", rsd).alias("a_recs"))
-    small = est.where((F.col("a_urls") < exact_below) | (F.col("a_recs") < exact_below)).select("type")
-    exact = (rows.join(F.broadcast(small), "type", "left_semi").groupBy("type")
-             .agg(F.countDistinct("identifier").alias("e_urls"), F.countDistinct("gbifID").alias("e_recs")))
-    joined = est.join(exact, "type", "left")
-
-    def pick(a: str, e: str):
-        return F.when(F.col(a) < exact_below, F.col(e)).otherwise(F.col(a)).cast("double")
-
-    return joined.select("type", pick("a_urls", "e_urls").alias("n_urls"), pick("a_recs", "e_recs").alias("n_records"))
+    # one sketch per (type, kind) instead of two sketch columns: half the buffer work
+    stacked = rows.select("type", F.explode(F.array(
+        F.struct(F.lit("url").alias("kind"), F.col("identifier").alias("value")),
+        F.struct(F.lit("record").alias("kind"), F.col("gbifID").alias("value")))).alias("v")).select("type", "v.*")
+    # the estimates are one row per (type, kind); they are read once and small groups recounted exactly
+    est = {(r.type, r.kind): r.approx for r in
+           stacked.groupBy("type", "kind").agg(F.approx_count_distinct("value", rsd).alias("approx")).collect()}
+    small = [key for key, n in est.items() if n < exact_below]
+    if small:
+        cond = F.lit(False)
+        for t, k in small:
+            cond = cond | ((F.col("type") == t) & (F.col("kind") == k) if t is not None
+                           else F.col("type").isNull() & (F.col("kind") == k))
+        for r in stacked.where(cond).groupBy("type", "kind").agg(F.countDistinct("value").alias("n")).collect():
+            est[(r.type, r.kind)] = r.n
+    types = sorted({t for t, _ in est}, key=lambda t: (t is None, t))
+    spark = multimedia.sparkSession
+    return spark.createDataFrame([(t, float(est.get((t, "url"), 0)), float(est.get((t, "record"), 0))) for t in types],
+                                 "type string, n_urls double, n_records double")
 
 
 def approx_class_size_quantiles(manifest: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporeline.functions.logits import as_double, cross_entropy, ranked_ids, softmax, true_rank
+from sporeline.functions.logits import cross_entropy, ranked_ids, softmax, true_rank
 
 RUN_KEYS = ["run_id", "stage"]
 EPOCH_KEYS = ["run_id", "stage", "epoch", "phase"]
@@ -22,30 +22,29 @@ EPOCH_KEYS = ["run_id", "stage", "epoch", "phase"]
 # ---------------------------------------------------------------- per image
 
 def topk_predictions(logits: DataFrame, k: int = 5) -> DataFrame:
-    ids = ranked_ids(as_double("species_logits"), k)
+    ids = ranked_ids("species_logits", k)
     return logits.select("eval_id", F.get(ids, 0).cast("int").alias("pred_id"),
                          F.transform(ids, lambda i: i.cast("int")).alias(f"top{k}"))
 
 
 def cross_entropy_loss(logits: DataFrame) -> DataFrame:
-    species = cross_entropy(as_double("species_logits"), F.col("label"))
-    genus = F.when(F.col("genus_logits").isNull(), F.lit(0.0)).otherwise(
-        cross_entropy(as_double("genus_logits"), F.col("genus_label")))
+    species = cross_entropy("species_logits", "label")
+    genus = F.when(F.col("genus_logits").isNull(), F.lit(0.0)).otherwise(cross_entropy("genus_logits", "genus_label"))
     return (logits.select("eval_id", species.alias("species_loss"), genus.alias("genus_loss"))
             .withColumn("loss", F.col("species_loss") + F.col("genus_loss")))
 
 
 def softmax_scores(logits: DataFrame) -> DataFrame:
-    return logits.select("eval_id", softmax(as_double("species_logits")).alias("probs"))
+    return logits.select("eval_id", softmax("species_logits").alias("probs"))
 
 
 def evaluate_topk_accuracy(logits: DataFrame, max_k: int = 5) -> DataFrame:
     """Per run: top-1..top-k accuracy of the species head and mean loss."""
     scored = logits.select(
-        "run_id", true_rank(as_double("species_logits"), F.col("label")).alias("_rank"),
-        (cross_entropy(as_double("species_logits"), F.col("label"))
+        "run_id", true_rank("species_logits", "label").alias("_rank"),
+        (cross_entropy("species_logits", "label")
          + F.when(F.col("genus_logits").isNull(), F.lit(0.0))
-         .otherwise(cross_entropy(as_double("genus_logits"), F.col("genus_label")))).alias("_loss"))
+         .otherwise(cross_entropy("genus_logits", "genus_label"))).alias("_loss"))
     accs = [F.avg((F.col("_rank") <= k).cast("double")).alias(f"top_{k}_acc") for k in range(1, max_k + 1)]
     return scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), *accs,
                                         F.avg("_loss").alias("mean_loss"))
