@@ -132,12 +132,18 @@ def fetch_status_counts(fetch_responses: DataFrame) -> DataFrame:
 
 
 def decode_fetched_images(fetch_responses: DataFrame) -> DataFrame:
-    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise."""
-    classified = classify_fetches(fetch_responses)
-    decoded = decode_udf(F.when(F.col("status") == "ok", F.col("body")))
-    return (classified.select("url", "status", decoded.alias("d"))
-            .select("url", "status", F.col("d.height").alias("height"), F.col("d.width").alias("width"),
-                    F.col("d.pixels").alias("pixels")))
+    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise.
+
+    The body of a 200 response is decoded once; a body that decodes is 'ok' and
+    one that does not is a 'decode_error', the same rule as the status check.
+    """
+    final = final_responses(fetch_responses)
+    fetched = F.col("status_code").isNotNull() & (F.col("status_code") == 200)
+    decoded = final.select("url", fetched.alias("_200"), decode_udf(F.when(fetched, F.col("body"))).alias("d"))
+    status = (F.when(~F.col("_200"), F.lit("download_error"))
+              .when(F.col("d.pixels").isNotNull(), F.lit("ok")).otherwise(F.lit("decode_error")))
+    return decoded.select("url", status.alias("status"), F.col("d.height").alias("height"),
+                          F.col("d.width").alias("width"), F.col("d.pixels").alias("pixels"))
 
 
 def ok_images(fetch_responses: DataFrame) -> DataFrame:
@@ -222,21 +228,30 @@ def denormalize(normalized: DataFrame) -> DataFrame:
 
 TENSOR_COLUMNS = ["url", "layout", "d0", "d1", "d2", "tensor"]
 
-
-@pandas_udf(T.BinaryType())
-def normalized_tensor_udf(h: pd.Series, w: pd.Series, px: pd.Series) -> pd.Series:
-    return pd.Series([None if img is None else P.normalize_chw(img).astype("<f4").tobytes()
-                      for img in _images(h, w, px)], dtype=object)
-
 def prepare_model_inputs(images: DataFrame, side: int = 224, seed: int = DEFAULT_SEED, epoch: int = 1,
                          train: Column | None = None) -> DataFrame:
     """Resize (antialiased) → random flips for training rows → channel standardization."""
     train = F.lit(True) if train is None else train
-    resized = resize_images(images, side, antialias=True)
-    flipped = random_flip(resized, seed, epoch, when=train)
-    return flipped.select("url", F.lit("CHW").alias("layout"), F.lit(3).alias("d0"), F.col("height").alias("d1"),
-                          F.col("width").alias("d2"),
-                          normalized_tensor_udf("height", "width", "pixels").alias("tensor"))
+    hf, vf = flip_flags(seed, epoch)
+    flagged = images.withColumn("h_flip", hf & train).withColumn("v_flip", vf & train)
+    side_col = F.lit(side).cast("int")
+    return flagged.select("url", "h_flip", "v_flip", F.lit("CHW").alias("layout"), F.lit(3).alias("d0"),
+                          side_col.alias("d1"), side_col.alias("d2"),
+                          _prepare_udf(side)("height", "width", "pixels", "h_flip", "v_flip").alias("tensor"))
+
+
+def _prepare_udf(side: int):
+    @pandas_udf(T.BinaryType())
+    def prepare(h: pd.Series, w: pd.Series, px: pd.Series, hf: pd.Series, vf: pd.Series) -> pd.Series:
+        out = []
+        for img, a, b in zip(_images(h, w, px), hf, vf):
+            if img is None:
+                out.append(None)
+                continue
+            x = P.flip(P.resize_bytes(img, side, antialias=True), bool(a), bool(b))
+            out.append(P.normalize_chw(x).astype("<f4").tobytes())
+        return pd.Series(out, dtype=object)
+    return prepare
 
 
 def _augment_udf(side: int):
