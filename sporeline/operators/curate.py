@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporeline.functions.hashing import url_id
-from sporeline.functions.nulls import DEFAULT_NULL_TOKENS, map_null_tokens, tokens_sql_list
+from sporeline.functions.nulls import DEFAULT_NULL_TOKENS, map_null_tokens, null_if_token, tokens_sql_list
 from sporeline.sources.tables import KEPT_OCCURRENCE_COLUMNS
 
 TARGET_PHYLA = ("Basidiomycota", "Ascomycota")
@@ -64,11 +64,27 @@ def _complete(cols: Sequence[str]):
     return cond
 
 
+def _flagged_current(occurrence: DataFrame, phyla: Sequence[str], tokens: Iterable[str]) -> DataFrame:
+    """Latest version per record, token-mapped, with ``_in_phyla`` and ``_complete`` flags.
+
+    Mapping and flags are per-row, so they are computed before the latest-version
+    window; a consumer that only needs a few columns (class counts) then shuffles
+    just those columns, while the choice of version still sees every delivery.
+    """
+    tokens = list(tokens)
+    others = [c for c in KEPT_OCCURRENCE_COLUMNS if c != "gbifID"]
+    mapped = map_null_tokens(occurrence, others, tokens).withColumn("_gbifID", null_if_token("gbifID", tokens))
+    flagged = (mapped.withColumn("_in_phyla", F.coalesce(F.col("phylum").isin(list(phyla)), F.lit(False)))
+               .withColumn("_complete", _complete(["_gbifID", *others])))
+    # versions are chosen on the record id exactly as delivered; the mapped id is what is reported
+    return latest_records(flagged).withColumn("gbifID", F.col("_gbifID")).drop("_gbifID")
+
+
 def filter_observations(occurrence: DataFrame, phyla: Sequence[str] = TARGET_PHYLA,
                         tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Current records of the target phyla with a value in every kept column."""
-    mapped = _mapped_current(occurrence, tokens)
-    kept = mapped.where(F.col("phylum").isin(list(phyla)) & _complete(KEPT_OCCURRENCE_COLUMNS))
+    current = _flagged_current(occurrence, phyla, tokens)
+    kept = current.where(F.col("_in_phyla") & F.col("_complete"))
     return kept.select(*KEPT_OCCURRENCE_COLUMNS, "line_no")
 
 
@@ -79,14 +95,13 @@ def quarantine_rejected_records(occurrence: DataFrame, phyla: Sequence[str] = TA
     ``reason`` is 'phylum' for a phylum outside the list (null included), else
     'incomplete'; ``null_columns`` names the null kept columns in column order.
     """
-    mapped = _mapped_current(occurrence, tokens)
+    current = _flagged_current(occurrence, phyla, tokens)
     null_cols = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in KEPT_OCCURRENCE_COLUMNS]),
                          lambda x: x.isNotNull())
-    in_phyla = F.coalesce(F.col("phylum").isin(list(phyla)), F.lit(False))
-    rejected = mapped.where(~(in_phyla & _complete(KEPT_OCCURRENCE_COLUMNS)))
+    rejected = current.where(~(F.col("_in_phyla") & F.col("_complete")))
     return rejected.select(
         "gbifID", "line_no",
-        F.when(~in_phyla, F.lit("phylum")).otherwise(F.lit("incomplete")).alias("reason"),
+        F.when(~F.col("_in_phyla"), F.lit("phylum")).otherwise(F.lit("incomplete")).alias("reason"),
         null_cols.alias("null_columns"))
 
 
