@@ -7,6 +7,8 @@ bucket sizes are counted, and a row's rank in its group is the number of rows
 in earlier buckets plus its rank inside its own bucket. Rows are ordered by
 (bucket, draw), which is a uniformly random order because every row's draw is
 independent. Only bucket-sized windows are sorted, whatever the group size.
+The input is checkpointed to the shared checkpoint folder first, since three
+branches read it.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sporeline.functions.hashing import draw_u32
+from sporeline.session import checkpoint_root
 
 
 def rank_randomly(df: DataFrame, group_cols: Sequence[str], seed: int | str, purpose: str,
                   id_cols: Sequence[str], rows_per_bucket: int = 100_000) -> DataFrame:
     """Add ``_rank``: a 1-based, uniformly random rank of each row within its group."""
     group_cols = list(group_cols)
-    drawn = df.withColumn("_u", draw_u32(seed, purpose, *id_cols))
+    # the input feeds three branches (group sizes, bucket offsets, ranks): compute it once
+    checkpoint_root(df.sparkSession)
+    drawn = df.withColumn("_u", draw_u32(seed, purpose, *id_cols)).checkpoint()
     sizes = drawn.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gn")).select(
         *group_cols, F.greatest(F.lit(1), F.ceil(F.col("_gn") / F.lit(rows_per_bucket))).cast("long").alias("_nb"))
     bucketed = drawn.join(sizes, group_cols, "inner").withColumn("_b", F.pmod(F.col("_u"), F.col("_nb")))
