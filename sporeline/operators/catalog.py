@@ -122,15 +122,15 @@ def catalog_genus_gaps(image_features: DataFrame, catalog: DataFrame) -> DataFra
     return counts.join(catalog.select("species"), "species", "left_anti")
 
 
-def dataset_summary(image_features: DataFrame, reference_split: str = "train") -> DataFrame:
+def dataset_summary(image_features: DataFrame, compare_split: str = "train") -> DataFrame:
     """Samples and classes per split, flagging splits whose class set differs from train's."""
     pairs = image_features.select("split", "species").distinct()
-    ref = pairs.where(F.col("split") == reference_split).select("species", F.lit(1).alias("_in_ref"))
+    ref = pairs.where(F.col("split") == compare_split).select("species", F.lit(1).alias("_in_ref"))
     per_split = (pairs.join(ref, "species", "left").groupBy("split")
                  .agg(F.count(F.lit(1)).alias("_n_cls"), F.count("_in_ref").alias("_n_common")))
     samples = image_features.groupBy("split").agg(F.count(F.lit(1)).alias("n_samples"))
     every_split = Window.partitionBy(F.lit(1))
-    n_ref = F.coalesce(F.max(F.when(F.col("split") == reference_split, F.col("_n_cls"))).over(every_split),
+    n_ref = F.coalesce(F.max(F.when(F.col("split") == compare_split, F.col("_n_cls"))).over(every_split),
                        F.lit(0))
     return (samples.join(per_split, "split")
             .select("split", "n_samples", F.col("_n_cls").alias("n_classes"),

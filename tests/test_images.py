@@ -81,7 +81,7 @@ def test_pixel_cases():
     assert sym.ravel().tolist()[:2] == [-1.0, 1.0]
 
 
-def _bilinear_reference(img, s):
+def _bilinear_expected(img, s):
     h, w, _ = img.shape
     out = np.zeros((s, s, 3))
     for i in range(s):
@@ -99,7 +99,7 @@ def _bilinear_reference(img, s):
 def test_resize_matches_bilinear_when_growing():
     img = np.random.default_rng(1).integers(0, 256, (6, 9, 3)).astype(np.uint8)
     got = P.resize_bytes(img, 20).astype(int)
-    assert np.abs(got - _bilinear_reference(img.astype(float), 20)).max() <= 1
+    assert np.abs(got - _bilinear_expected(img.astype(float), 20)).max() <= 1
     uniform = np.full((5, 8, 3), 123, dtype=np.uint8)
     assert (P.resize_bytes(uniform, 3) == 123).all() and (P.resize_bytes(uniform, 30) == 123).all()
 
