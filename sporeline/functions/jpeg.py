@@ -47,39 +47,60 @@ def _coefficients(plane: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.rint(freq / q).astype(np.int64).reshape(-1, 64)[:, ZIGZAG]
 
 
-def _category(v: int) -> int:
-    return int(abs(v)).bit_length()
-
-
-def _bits_of(v: int, size: int) -> int:
-    return v if v >= 0 else v + (1 << size) - 1
-
-
-def _symbols(coefs: np.ndarray):
-    """Per block: (dc symbol, value, size) then [(ac symbol, value, size)...]."""
-    out, prev = [], 0
-    for block in coefs:
-        dc = int(block[0])
-        diff = dc - prev
-        prev = dc
-        size = _category(diff)
-        items = [(size, _bits_of(diff, size), size)]
-        acs = []
-        nz = np.nonzero(block[1:])[0]
-        last = 0
-        for idx in nz:
-            run = int(idx) - last
-            while run > 15:
-                acs.append((0xF0, 0, 0))
-                run -= 16
-            v = int(block[idx + 1])
-            s = _category(v)
-            acs.append(((run << 4) | s, _bits_of(v, s), s))
-            last = int(idx) + 1
-        if last < 63:
-            acs.append((0x00, 0, 0))
-        out.append((items, acs))
-    return out
+def _category(v: np.ndarray) -> np.ndarray:
+    """Bit length of |v| (0 for 0)."""
+    a = np.abs(v)
+    return np.where(a > 0, np.floor(np.log2(np.maximum(a, 1))).astype(np.int64) + 1, 0)
+
+
+def _extra_bits(v: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return np.where(v >= 0, v, v + (1 << size) - 1)
+
+
+def _events(coefs: np.ndarray, comp: int, n_comps: int):
+    """All coded events of one component's blocks, with sort keys for interleaving.
+
+    Returns (key, table_kind, symbol, extra_value, extra_length) arrays; table_kind is
+    0 for DC and 1 for AC.
+    """
+    n = coefs.shape[0]
+    blocks = np.arange(n)
+    dc = coefs[:, 0]
+    diff = np.diff(dc, prepend=0)
+    dsize = _category(diff)
+    base = (blocks * n_comps + comp) * 65
+    keys, kinds, syms, vals, lens = [base * 17], [np.zeros(n, np.int64)], [dsize], [_extra_bits(diff, dsize)], [dsize]
+    ac = coefs[:, 1:]
+    b, j = np.nonzero(ac)
+    v = ac[b, j]
+    first = np.ones(len(b), dtype=bool)
+    first[1:] = b[1:] != b[:-1]
+    prev = np.where(first, -1, np.concatenate([[-1], j[:-1]]))
+    run = j - prev - 1
+    size = _category(v)
+    n_zrl = run // 16
+    if n_zrl.sum():
+        owner = np.repeat(np.arange(len(b)), n_zrl)
+        k = np.arange(len(owner)) - np.repeat(np.cumsum(n_zrl) - n_zrl, n_zrl)
+        keys.append((base[b[owner]] + j[owner] + 1) * 17 + k)
+        kinds.append(np.ones(len(owner), np.int64))
+        syms.append(np.full(len(owner), 0xF0, np.int64))
+        vals.append(np.zeros(len(owner), np.int64))
+        lens.append(np.zeros(len(owner), np.int64))
+    keys.append((base[b] + j + 1) * 17 + 16)
+    kinds.append(np.ones(len(b), np.int64))
+    syms.append(((run % 16) << 4) | size)
+    vals.append(_extra_bits(v, size))
+    lens.append(size)
+    last = np.full(n, -1)
+    np.maximum.at(last, b, j)
+    eob = blocks[last < 62]
+    keys.append((base[eob] + 64) * 17)
+    kinds.append(np.ones(len(eob), np.int64))
+    syms.append(np.zeros(len(eob), np.int64))
+    vals.append(np.zeros(len(eob), np.int64))
+    lens.append(np.zeros(len(eob), np.int64))
+    return tuple(np.concatenate(x).astype(np.int64) for x in (keys, kinds, syms, vals, lens))
 
 
 def _code_lengths(freq: dict[int, int]) -> tuple[list[int], list[int]]:
@@ -137,29 +158,19 @@ def _canonical(bits: list[int], values: list[int]) -> dict[int, tuple[int, int]]
     return codes
 
 
-class _BitWriter:
-    def __init__(self):
-        self.out = bytearray()
-        self.acc = 0
-        self.n = 0
-
-    def put(self, value: int, length: int):
-        if length == 0:
-            return
-        self.acc = (self.acc << length) | (value & ((1 << length) - 1))
-        self.n += length
-        while self.n >= 8:
-            self.n -= 8
-            byte = (self.acc >> self.n) & 0xFF
-            self.out.append(byte)
-            if byte == 0xFF:
-                self.out.append(0)
-        self.acc &= (1 << self.n) - 1
-
-    def flush(self) -> bytes:
-        if self.n:
-            self.put((1 << (8 - self.n)) - 1, 8 - self.n)
-        return bytes(self.out)
+def _pack_bits(values: np.ndarray, lengths: np.ndarray) -> bytes:
+    """Concatenate (value, length) bit fields MSB-first, pad with ones, stuff 0x00 after 0xFF."""
+    keep = lengths > 0
+    values, lengths = values[keep], lengths[keep]
+    total = int(lengths.sum())
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    offset = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    bits = (values[owner] >> (lengths[owner] - 1 - offset)) & 1
+    pad = (-total) % 8
+    bits = np.concatenate([bits, np.ones(pad, dtype=bits.dtype)]).astype(np.uint8)
+    data = np.packbits(bits)
+    ff = np.nonzero(data == 0xFF)[0]
+    return np.insert(data, ff + 1, 0).tobytes()
 
 
 def _segment(marker: int, payload: bytes) -> bytes:
@@ -175,30 +186,33 @@ def encode_jpeg(rgb: np.ndarray, quality: int = 90) -> bytes:
               -0.168736 * r - 0.331264 * g + 0.5 * b + 128.0,
               0.5 * r - 0.418688 * g - 0.081312 * b + 128.0]
     qs = [quant_table(quality, False), quant_table(quality, True)]
-    syms = [_symbols(_coefficients(p, qs[0 if i == 0 else 1])) for i, p in enumerate(planes)]
-    tables = {}
-    for cls in (0, 1):
-        comps = [0] if cls == 0 else [1, 2]
-        dc, ac = {}, {}
-        for c in comps:
-            for items, acs in syms[c]:
-                for s, _, _ in items:
-                    dc[s] = dc.get(s, 0) + 1
-                for s, _, _ in acs:
-                    ac[s] = ac.get(s, 0) + 1
-        tables[cls] = (_code_lengths(dc), _code_lengths(ac))
-    codes = {cls: (_canonical(*t[0]), _canonical(*t[1])) for cls, t in tables.items()}
-    writer = _BitWriter()
-    for blocks in zip(*syms):
-        for comp, (items, acs) in enumerate(blocks):
-            dc_codes, ac_codes = codes[0 if comp == 0 else 1]
-            for s, v, n in items:
-                writer.put(*dc_codes[s])
-                writer.put(v, n)
-            for s, v, n in acs:
-                writer.put(*ac_codes[s])
-                writer.put(v, n)
-    data = writer.flush()
+    events = [_events(_coefficients(p, qs[0 if i == 0 else 1]), i, 3) for i, p in enumerate(planes)]
+    tables, lookup = {}, {}
+    for cls, comps in ((0, [0]), (1, [1, 2])):
+        per_kind = []
+        for kind in (0, 1):
+            syms = np.concatenate([events[c][2][events[c][1] == kind] for c in comps])
+            counts = np.bincount(syms, minlength=256)
+            bits, vals = _code_lengths({int(sym): int(n) for sym, n in enumerate(counts) if n})
+            codes = _canonical(bits, vals)
+            code_of = np.zeros(256, np.int64)
+            len_of = np.zeros(256, np.int64)
+            for sym, (code, length) in codes.items():
+                code_of[sym], len_of[sym] = code, length
+            per_kind.append((bits, vals, code_of, len_of))
+        tables[cls] = ((per_kind[0][0], per_kind[0][1]), (per_kind[1][0], per_kind[1][1]))
+        lookup[cls] = per_kind
+    parts = []
+    for c, (key, kind, sym, val, length) in enumerate(events):
+        cls = 0 if c == 0 else 1
+        code = np.where(kind == 0, lookup[cls][0][2][sym], lookup[cls][1][2][sym])
+        clen = np.where(kind == 0, lookup[cls][0][3][sym], lookup[cls][1][3][sym])
+        parts.append((key, code, clen, val, length))
+    key, code, clen, val, length = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(key, kind="stable")
+    fields = np.stack([code[order], val[order]], axis=1).reshape(-1)
+    widths = np.stack([clen[order], length[order]], axis=1).reshape(-1)
+    data = _pack_bits(fields, widths)
     out = bytearray(b"\xff\xd8")
     out += _segment(0xFFE0, b"JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00")
     for tid, q in enumerate(qs):
