@@ -106,10 +106,22 @@ def denormalize_udf(h: pd.Series, w: pd.Series, values: pd.Series) -> pd.Series:
 
 # ---------------------------------------------------------------- fetch outcomes
 
+def kernel_partitions(spark) -> int:
+    """Partitions for stages that run Python image kernels: the session's shuffle parallelism,
+    set explicitly so that adaptive coalescing of small inputs cannot fold the CPU-heavy
+    work into a few tasks."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def final_responses(fetch_responses: DataFrame) -> DataFrame:
-    """Per URL the response of its greatest attempt (verbatim copies collapse)."""
+    """Per URL the response of its greatest attempt (verbatim copies collapse).
+
+    Responses are hash-partitioned by URL once; the window reuses that
+    partitioning, and so do the kernels and joins on URL that follow.
+    """
+    spread = fetch_responses.repartition(kernel_partitions(fetch_responses.sparkSession), "url")
     last = Window.partitionBy("url").orderBy(F.col("attempt").desc(), F.col("fetched_at").desc())
-    return fetch_responses.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
+    return spread.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
 
 
 def fetch_status(status_code: Column, body: Column) -> Column:

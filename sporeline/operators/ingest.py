@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sporeline.functions import pixels as P
 from sporeline.functions.jpeg import encode_jpeg
-from sporeline.operators.images import DECODED, _decoded_frame, classify_fetches
+from sporeline.operators.images import DECODED, _decoded_frame, classify_fetches, kernel_partitions
 
 INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "image"]
 
@@ -38,7 +38,10 @@ def ingest_fetched_images(plan: DataFrame, fetch_responses: DataFrame, size: int
     """One row per planned image: status of its URL's final response and, when 'ok', the
     image resized to size x size as RGB bytes."""
     final = classify_fetches(fetch_responses).select(F.col("url").alias("identifier"), "status", "body")
-    joined = plan.join(final, "identifier", "left")
+    # plan rows carry no image bytes: spreading them by URL sets the parallelism of the
+    # decode kernels whichever side the join broadcasts, without moving bodies again
+    spread = plan.repartition(kernel_partitions(plan.sparkSession), "identifier")
+    joined = spread.join(final, "identifier", "left")
     decoded = _decode_resize_udf(size)(F.when(F.col("status") == "ok", F.col("body")))
     rows = joined.select("uniqueID", "species", F.element_at(F.split("path", "/"), -3).alias("split"),
                          F.coalesce("status", F.lit("download_error")).alias("status"), decoded.alias("d"))
