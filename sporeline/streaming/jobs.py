@@ -129,10 +129,11 @@ class ManifestRefresh:
     by uniqueID, with delete markers for rows that dropped out.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, k: int = curate.TOP_K):
+    def __init__(self, spark: SparkSession, out_dir: str, k: int = curate.TOP_K, compact_every: int = 16):
         self.spark = spark
         self.out_dir = out_dir
         self.k = k
+        self.compact_every = compact_every
         self.occurrences = KeyedTable(spark, os.path.join(out_dir, "occurrence_deltas"), ["gbifID", "line_no"])
         self.media = KeyedTable(spark, os.path.join(out_dir, "media_deltas"), ["identifier", "line_no"])
         self.manifest = KeyedTable(spark, os.path.join(out_dir, "manifest"), ["uniqueID"])
@@ -157,12 +158,27 @@ class ManifestRefresh:
 
     def on_occurrences(self, batch: DataFrame, batch_id: int) -> None:
         self.occurrences.write(curate.latest_records(batch), batch_id)
+        self._maybe_compact(self.occurrences, batch_id, curate.latest_records)
         self.refresh(self._next_version(0))
 
     def on_media(self, batch: DataFrame, batch_id: int) -> None:
         self.media.write(curate.dedup_media_urls(batch), batch_id)
+        self._maybe_compact(self.media, batch_id, curate.dedup_media_urls)
         self.refresh(self._next_version(1))
 
+    def _maybe_compact(self, table: KeyedTable, batch_id: int, reduce) -> None:
+        """Every ``compact_every`` batches, rewrite a state table as its reduced rows.
+
+        The snapshot is written under a batch id above every delta so far; the
+        deltas it replaces are superseded key by key, and superseded keys whose
+        rows the reduction dropped are written as delete markers.
+        """
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            live = table.current().checkpoint()
+            kept = reduce(live).select(*live.columns).checkpoint()
+            gone = live.select(*table.keys).join(kept.select(*table.keys), table.keys, "left_anti")
+            table.write(kept, batch_id * 1000 + 999, gone)
+
     @staticmethod
     def _next_version(stream: int) -> int:
         """Manifest versions grow across both streams and restarts (wall-clock milliseconds)."""

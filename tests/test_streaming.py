@@ -75,3 +75,15 @@ def test_stream_manifest_refresh(spark, sf, tmp_path):
     got = job.run(S.read_stream(spark, occ_src, SCHEMAS["occurrence"], files_per_trigger=1),
                   S.read_stream(spark, mm_src, SCHEMAS["multimedia"], files_per_trigger=1))
     assert rows_of(got) == rows_of(curate.curate_manifest(occ, mm))
+
+
+def test_stream_manifest_refresh_with_compaction(spark, sf, tmp_path):
+    occ = read_table(spark, sf, "occurrence")
+    mm = read_table(spark, sf, "multimedia")
+    occ_src, mm_src = str(tmp_path / "occ"), str(tmp_path / "mm")
+    _chunks(spark, occ, occ_src, 4, order="line_no")
+    _chunks(spark, mm, mm_src, 3, order="line_no")
+    job = S.ManifestRefresh(spark, str(tmp_path / "out"), compact_every=2)
+    got = job.run(S.read_stream(spark, occ_src, SCHEMAS["occurrence"], files_per_trigger=1),
+                  S.read_stream(spark, mm_src, SCHEMAS["multimedia"], files_per_trigger=1))
+    assert rows_of(got) == rows_of(curate.curate_manifest(occ, mm))
