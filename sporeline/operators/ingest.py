@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sporeline.functions import pixels as P
 from sporeline.functions.jpeg import encode_jpeg
+from sporeline.session import table_exists
 from sporeline.operators.images import DECODED, _decoded_frame, classify_fetches, kernel_partitions
 
 INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "image"]
@@ -61,7 +62,7 @@ def write_image_set(spark: SparkSession, images: DataFrame, path: str) -> DataFr
     write replaces what is being read).
     """
     new = images.where(F.col("status") == "ok").select("uniqueID", "split", "species", "height", "width", "image")
-    if os.path.exists(path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = new.select("split", "species").distinct()
         kept = (stored.join(touched, ["split", "species"], "left_semi")

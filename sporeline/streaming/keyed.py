@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sporeline.session import table_exists
+
 DELETED = "_deleted"
 
 
@@ -25,11 +27,7 @@ class KeyedTable:
         self.keys = list(keys)
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return table_exists(self.spark, self.path)
 
     def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Upsert ``rows`` and delete the keys of ``deleted`` as batch ``batch_id``."""
