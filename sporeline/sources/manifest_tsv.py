@@ -42,3 +42,20 @@ def read_manifest_tsv(spark: SparkSession, path: str) -> DataFrame:
                                             emptyValue="")
           .csv(path))
     return df.select("split", *MANIFEST_FILE_COLUMNS)
+
+
+def scan_image_folder(spark: SparkSession, root: str, pattern: str = "*.jpg") -> DataFrame:
+    """List a ``root/<split>/<class>/<file>`` tree as labelled rows with the file bytes.
+
+    The class is the parent folder and the split the folder above it, both as
+    plain text (spaces kept). Spark's binary-file source skips names that start
+    with '.' or '_'; an empty class folder is invisible to a scan.
+    """
+    from pyspark.sql import functions as F
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root))
+    parts = F.split(F.col("path"), "/")
+    name = F.element_at(parts, -1)
+    return files.select(
+        "path", F.element_at(parts, -3).alias("split"), F.element_at(parts, -2).alias("species"),
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("uniqueID"), "length", "content")

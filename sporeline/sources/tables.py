@@ -88,3 +88,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def all_string_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
+def read_export_tsv(spark: SparkSession, path: str, columns: list[str], map_tokens: bool = False,
+                    multiline: bool = False) -> DataFrame:
+    """Read a headered tab-separated export with a declared all-string schema.
+
+    Doubled quotes are read as one quote and white space is kept; an empty cell
+    reads as NULL (the empty string is a null token anyway). Spark knows a single
+    null text, so the other spreadsheet null tokens are mapped afterwards when
+    ``map_tokens`` is set. ``multiline`` admits quoted line breaks but makes each
+    file one task, so it stays opt-in.
+    """
+    from sporeline.functions.nulls import map_null_tokens
+    df = (spark.read.schema(all_string_schema(columns))
+          .options(sep="\t", header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
+                   ignoreTrailingWhiteSpace="false", nullValue="\u0000never\u0000", emptyValue="",
+                   multiLine=str(multiline).lower(), enforceSchema="false")
+          .csv(path))
+    return map_null_tokens(df, columns) if map_tokens else df
