@@ -51,3 +51,14 @@ def fetch_urls(urls: DataFrame, transport: Transport | None = None, partitions:
 
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     return distinct.repartition(partitions, "url").mapInPandas(run, FETCH_RESPONSES_SCHEMA)
+
+
+def fetch_taxon_pages(urls: DataFrame, transport: Transport | None = None, partitions: int = 16) -> DataFrame:
+    """Crawl each catalog species' taxon page once: ``urls`` has inatSpeciesID and url
+    (as from ``taxon_page_urls``); the result has the columns that
+    ``parse_common_names`` reads (taxon_id, url, status_code, html, fetched_at)."""
+    keyed = urls.where(F.col("url").isNotNull()).select(F.col("inatSpeciesID").alias("taxon_id"), "url")
+    pages = fetch_urls(keyed, transport, partitions, url_col="url")
+    html = F.when(F.col("body").isNotNull(), F.decode(F.col("body"), "UTF-8")).otherwise(F.lit(""))
+    return keyed.join(pages, "url", "left").select(
+        "taxon_id", "url", "status_code", html.alias("html"), "fetched_at").dropDuplicates(["taxon_id"])

@@ -30,3 +30,18 @@ def test_scan_image_folder(spark, tmp_path):
     (tmp_path / "train" / "Amanita muscaria" / ".DS_Store").write_bytes(b"x")
     rows = scan_image_folder(spark, str(tmp_path)).select("split", "species", "uniqueID").collect()
     assert sorted(tuple(r) for r in rows) == [("train", "Amanita muscaria", "a"), ("val", "Boletus", "b")]
+
+
+def test_fetch_taxon_pages_with_fake_transport(spark):
+    from sporeline.operators.catalog import parse_common_names
+    from sporeline.sources.fetch import fetch_taxon_pages
+    urls = spark.createDataFrame([(1, "http://t/1"), (2, "http://t/2"), (3, None)],
+                                 "inatSpeciesID long, url string")
+    # made-up pages served by a fake transport: one titled page, one failure
+    served = {"http://t/1": (200, "text/html", "<title>Fly Agaric (A m)</title>".encode(), None)}
+
+    def fake(url):
+        return served.get(url, (None, None, None, "connection reset"))
+
+    pages = fetch_taxon_pages(urls, fake, partitions=2)
+    assert dict(rows_of(parse_common_names(pages))) == {1: "Fly Agaric", 2: ""}
