@@ -201,3 +201,20 @@ SELECT s.split, s.n_samples, per.n_cls AS n_classes,
        per.n_cls = per.n_common AND per.n_common = (SELECT count(*) FROM ref) AS classes_match
 FROM (SELECT split, count(*) AS n_samples FROM image_features GROUP BY split) s JOIN per USING (split)
 """
+
+
+def class_drift_report(manifest: DataFrame, split: str = "train") -> DataFrame:
+    """Per class and observation year: images and their share of the class's images in the
+    split, showing how classes shift across the years the temporal split cuts."""
+    rows = manifest.where(F.col("split") == split)
+    counts = rows.groupBy("species", "year").agg(F.count(F.lit(1)).alias("n_images"))
+    per_class = Window.partitionBy("species")
+    return counts.select("species", "year", "n_images",
+                         (F.col("n_images") / F.sum("n_images").over(per_class)).alias("share"))
+
+
+CLASS_DRIFT_SQL = f"""
+SELECT species, year, count(*) AS n_images,
+       count(*) / sum(count(*)) OVER (PARTITION BY species) AS share
+FROM ({MANIFEST_SQL}) WHERE split = 'train' GROUP BY species, year
+"""

@@ -296,3 +296,17 @@ def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT
     return flagged.select("url", "h_flip", "v_flip", "k", F.lit("HWC").alias("layout"), side_after.alias("d0"),
                           side_after.alias("d1"),
                           F.lit(3).alias("d2"), values.alias("tensor"))
+
+
+def fetch_retry_report(fetch_responses: DataFrame) -> DataFrame:
+    """Per URL: distinct attempts made, the final attempt, its outcome, and seconds from the
+    first response to the final one (to size retry budgets and timeouts)."""
+    spans = (fetch_responses.groupBy("url")
+             .agg(F.countDistinct("attempt").alias("n_attempts"), F.min("fetched_at").alias("_first")))
+    final = final_responses(fetch_responses).select(
+        "url", F.col("attempt").alias("final_attempt"), "fetched_at",
+        fetch_status(F.col("status_code"), F.col("body")).alias("status"), "error")
+    return final.join(spans, "url").select(
+        "url", "n_attempts", "final_attempt", "status", "error",
+        (F.unix_micros("fetched_at") - F.unix_micros("_first")).cast("double").alias("_us")).select(
+        "url", "n_attempts", "final_attempt", "status", "error", (F.col("_us") / 1e6).alias("seconds_to_final"))

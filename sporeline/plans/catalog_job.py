@@ -109,3 +109,9 @@ def catalog_genus_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples and classes per split of the featurized image set."""
     return cat.dataset_summary(_features(spark, data_dir))
+
+
+def class_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class, train images by observation year and their share."""
+    from sporeline.plans.curation import curate_manifest
+    return cat.class_drift_report(curate_manifest(spark, data_dir))

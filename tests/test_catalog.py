@@ -86,3 +86,7 @@ def test_genus_index_example(spark):
     catalog = spark.createDataFrame([("a", "Russula"), ("b", "Amanita"), ("c", "Boletus"), ("d", None)],
                                     "species string, genus string")
     assert rows_of(cat.genus_label_index(catalog)) == [("Amanita", 0), ("Boletus", 1), ("Russula", 2)]
+
+
+def test_class_drift_report(ctx):
+    assert_same(cat.class_drift_report(ctx["manifest"]), ctx["con"], cat.CLASS_DRIFT_SQL)

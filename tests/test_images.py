@@ -164,3 +164,17 @@ def test_input_paths(fetched):
     for r in aug.collect():
         t = np.frombuffer(r.tensor, dtype="<f4").reshape(r.d0, r.d1, r.d2)
         assert t.shape == (32, 32, 3) and t.min() >= -1 - 1e-6 and t.max() <= 1 + 1e-6 and r.k == 4
+
+
+def test_fetch_retry_report_against_python(fetched):
+    got = {r.url: r for r in I.fetch_retry_report(fetched).collect()}
+    by_url = {}
+    for r in fetched.collect():
+        by_url.setdefault(r.url, []).append(r)
+    assert set(got) == set(by_url)
+    for url, rs in by_url.items():
+        final = max(rs, key=lambda r: (r.attempt, r.fetched_at))
+        first = min(r.fetched_at for r in rs)
+        g = got[url]
+        assert g.n_attempts == len({r.attempt for r in rs}) and g.final_attempt == final.attempt
+        assert abs(g.seconds_to_final - (final.fetched_at - first).total_seconds()) < 1e-6
