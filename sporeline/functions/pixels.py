@@ -176,15 +176,17 @@ def decode_png(body: bytes) -> np.ndarray:
 def png_is_complete(body: bytes) -> bool:
     """Chunks intact, IEND present and enough inflated image data; no unfiltering."""
     try:
-        header, idat, ended = None, [], False
+        header, idat, ended, has_palette = None, [], False, False
         for kind, data in _png_chunks(body):
             if kind == b"IHDR":
                 header = struct.unpack(">IIBBBBB", data)
+            elif kind == b"PLTE":
+                has_palette = True
             elif kind == b"IDAT":
                 idat.append(data)
             elif kind == b"IEND":
                 ended = True
-        if header is None or not ended or not idat:
+        if header is None or not ended or not idat or (header[3] == 3 and not has_palette):
             return False
         width, height, depth, ctype, _, _, interlace = header
         if ctype not in _CHANNELS or width == 0 or height == 0:
