@@ -65,3 +65,12 @@ def early_stop_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def plateau_lr_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce-on-plateau learning rate next to the logged rate."""
     return metrics.plateau_lr_schedule(_epochs(spark, data_dir))
+
+
+def save_topk_accuracy(spark: SparkSession, data_dir: str, models_root: str) -> DataFrame:
+    """Evaluate every run and save its accuracies and mean loss with the run's other outputs."""
+    from sporeline.sources.model_tables import save_run_metrics
+    per_run = metrics.evaluate_topk_accuracy(_logits(spark, data_dir))
+    cols = ["n_rows", *[f"top_{k}_acc" for k in range(1, 6)], "mean_loss"]
+    save_run_metrics(per_run, models_root, cols)
+    return spark.read.parquet(f"{models_root}/metrics")

@@ -116,3 +116,13 @@ def test_stop_rules_against_python(ctx):
         assert got[key] == (stop, best, last)
     plateau = M.plateau_lr_schedule(em).collect()
     assert plateau and all(r.rule_lr > 0 for r in plateau)
+
+
+def test_save_topk_accuracy(spark, data_root, tmp_path):
+    from sporeline.plans.evaluation import save_topk_accuracy
+    d = os.path.join(data_root, "sf0.01")
+    saved = save_topk_accuracy(spark, d, str(tmp_path / "models"))
+    per_run = {r.run_id: r for r in M.evaluate_topk_accuracy(read_table(spark, d, "eval_logits")).collect()}
+    got = {(r.run_id, r.name): r.value for r in saved.collect()}
+    for run, r in per_run.items():
+        assert got[(run, "top_1_acc")] == pytest.approx(r.top_1_acc) and got[(run, "n_rows")] == r.n_rows
