@@ -84,6 +84,16 @@ EXPORTED = T.StructType([
 ])
 
 
+def mounted_folder(path: str) -> str:
+    """A folder every executor reaches as a file path (a shared mount), from a plain or
+    ``file:`` path; other schemes (HDFS, object stores) cannot take per-file writes here."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    elif "://" in path:
+        raise ValueError(f"{path!r} is not a mounted folder; export image files to a shared mount")
+    return path
+
+
 def safe_folder_name(col: str):
     c = F.col(col)
     return ~(c.contains("/") | (c == ".") | (c == "..") | (c == ""))
@@ -97,6 +107,7 @@ def export_image_folders(images: DataFrame, root: str, quality: int = 90) -> Dat
     retried task replaces its files whole. ``root`` must be a folder that every
     executor can write (a shared mount).
     """
+    root = mounted_folder(root)
     ok = images.where(F.col("status") == "ok")
     safe = safe_folder_name("species") & safe_folder_name("split") & safe_folder_name("uniqueID")
     target = F.when(safe, F.concat_ws("/", F.lit(root.rstrip("/")), "split", "species",
@@ -124,6 +135,8 @@ def export_image_folders(images: DataFrame, root: str, quality: int = 90) -> Dat
 
 def copy_exemplars(exemplars: DataFrame, target_dir: str) -> DataFrame:
     """Copy each exemplar file into one folder as ``<species>.jpg`` (source paths must be readable)."""
+    target_dir = mounted_folder(target_dir)
+
     def copy(frames):
         import shutil
         for pdf in frames:
@@ -145,7 +158,7 @@ def copy_exemplars(exemplars: DataFrame, target_dir: str) -> DataFrame:
 def move_holdout_files(moves: DataFrame, root: str, dataset: str) -> DataFrame:
     """Move files chosen for the test split from ``root/dataset/train/<species>/`` to
     ``root/dataset/test/<species>/`` (a missing source counts as already moved)."""
-    prefix = os.path.join(root.rstrip("/"), dataset)
+    prefix = os.path.join(mounted_folder(root).rstrip("/"), dataset)
 
     def move(frames):
         for pdf in frames:

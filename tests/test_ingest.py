@@ -122,3 +122,10 @@ def test_table_ingest_matches_fetch_status(spark, data_root):
     for r in got:
         assert r.status == final.get(plan[r.uniqueID], "download_error")
         assert (r.image is not None) == (r.status == "ok")
+
+
+def test_exports_need_a_mounted_folder():
+    assert ingest.mounted_folder("file:///tmp/x") == "/tmp/x"
+    assert ingest.mounted_folder("/mnt/share/x") == "/mnt/share/x"
+    with pytest.raises(ValueError):
+        ingest.mounted_folder("hdfs://namenode/x")
