@@ -27,8 +27,3 @@ def draw_hex(seed: int | str, purpose: str, *ids: str | Column) -> Column:
 def draw_u32(seed: int | str, purpose: str, *ids: str | Column) -> Column:
     """An integer uniform on [0, 2^32) from the first 8 hex digits of the draw."""
     return F.conv(F.substring(draw_hex(seed, purpose, *ids), 1, 8), 16, 10).cast("long")
-
-
-def draw_unit(seed: int | str, purpose: str, *ids: str | Column) -> Column:
-    """A double uniform on [0, 1)."""
-    return draw_u32(seed, purpose, *ids) / F.lit(4294967296.0)

@@ -21,10 +21,6 @@ def _fold(col: str, finish: str) -> Column:
         f"named_struct('m', a.m, 's', a.s + exp({x} - a.m))), a -> {finish})")
 
 
-def log_sum_exp(col: str) -> Column:
-    return _fold(col, "a.m + ln(a.s)")
-
-
 def cross_entropy(col: str, label: str) -> Column:
     """log(sum_j exp(z_j)) - z_y."""
     return _fold(col, f"a.m + ln(a.s) - CAST(get(`{col}`, `{label}`) AS DOUBLE)")

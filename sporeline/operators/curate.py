@@ -53,10 +53,6 @@ def normalize_null_tokens(occurrence: DataFrame, tokens: Iterable[str] = DEFAULT
                            KEPT_OCCURRENCE_COLUMNS, tokens)
 
 
-def _mapped_current(occurrence: DataFrame, tokens: Iterable[str]) -> DataFrame:
-    return normalize_null_tokens(latest_records(occurrence), tokens)
-
-
 def _complete(cols: Sequence[str]):
     cond = F.lit(True)
     for c in cols:

@@ -129,3 +129,21 @@ def test_exports_need_a_mounted_folder():
     assert ingest.mounted_folder("/mnt/share/x") == "/mnt/share/x"
     with pytest.raises(ValueError):
         ingest.mounted_folder("hdfs://namenode/x")
+
+
+def test_move_holdout_and_copy_exemplars(spark, tmp_path):
+    root = tmp_path / "store"
+    files = []
+    for name in ["a", "b", "c"]:
+        path = root / "fungi_2024" / "train" / "Amanita muscaria" / f"{name}.jpg"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(name.encode())
+        files.append((str(path), name, "Amanita muscaria", "test" if name == "b" else "train"))
+    moves = spark.createDataFrame(files, "path string, uniqueID string, species string, split string")
+    moved = dict((r.path, r.moved) for r in ingest.move_holdout_files(moves, str(root), "fungi_2024").collect())
+    assert sum(moved.values()) == 1
+    assert (root / "fungi_2024" / "test" / "Amanita muscaria" / "b.jpg").read_bytes() == b"b"
+    ex = spark.createDataFrame([("Amanita muscaria", files[0][0], "Amanita muscaria.jpg")],
+                               "species string, source_path string, exemplar_name string")
+    copied = ingest.copy_exemplars(ex, str(tmp_path / "exemplars")).collect()
+    assert copied[0].copied and (tmp_path / "exemplars" / "Amanita muscaria.jpg").read_bytes() == b"a"
