@@ -88,7 +88,11 @@ def taxon_distribution(manifest: DataFrame, phylum: str = "Ascomycota", split: s
 
 
 def dense_index(values: DataFrame, name_col: str, id_col: str) -> DataFrame:
-    """Number distinct non-null names 0, 1, 2, ... in code-point order."""
+    """Number distinct non-null names 0, 1, 2, ... in code-point order.
+
+    The numbering is one ordered window over the distinct names, which are as
+    many as the classes (a label dictionary), not the rows.
+    """
     names = values.select(name_col).where(F.col(name_col).isNotNull()).distinct()
     return names.select(name_col, (F.row_number().over(Window.orderBy(name_col)) - 1).cast("int").alias(id_col))
 

@@ -128,8 +128,9 @@ def dedup_media_urls(multimedia: DataFrame, tokens: Iterable[str] = DEFAULT_NULL
     Ranking within each URL keeps only the first row per map task before the
     exchange, so a placeholder URL shared by many records does not skew it.
     """
-    mapped = map_null_tokens(multimedia.select("identifier", "gbifID", "line_no"),
-                             ["identifier", "gbifID"], tokens)
+    # raw nulls can never survive the token mapping; as plain predicates they reach the scan
+    present = multimedia.where(F.col("identifier").isNotNull() & F.col("gbifID").isNotNull())
+    mapped = map_null_tokens(present.select("identifier", "gbifID", "line_no"), ["identifier", "gbifID"], tokens)
     first = Window.partitionBy("identifier").orderBy("line_no")
     return (mapped.where(F.col("identifier").isNotNull() & F.col("gbifID").isNotNull())
             .withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
@@ -175,7 +176,8 @@ def manifest_split_summary(manifest: DataFrame) -> DataFrame:
 def orphan_media_rows(multimedia: DataFrame, occurrence: DataFrame,
                       tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Media rows whose record id matches no occurrence row in any version."""
-    mapped = map_null_tokens(multimedia.select("line_no", "gbifID", "identifier"), ["gbifID"], tokens)
+    present = multimedia.where(F.col("gbifID").isNotNull())
+    mapped = map_null_tokens(present.select("line_no", "gbifID", "identifier"), ["gbifID"], tokens)
     ids = occurrence.select("gbifID")
     return mapped.where(F.col("gbifID").isNotNull()).join(ids, "gbifID", "left_anti").select(
         "line_no", "gbifID", "identifier")
