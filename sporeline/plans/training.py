@@ -152,9 +152,9 @@ def resume_from(spark: SparkSession, prep: Prepared, root: str, run_id: str,
                 settings: H.FitSettings = STAGE_TWO) -> tuple[LinearHeads, H.FitResult, str]:
     """Stage two from a saved species head, with a fresh optimizer; saved as its own run."""
     labels = MT.load_table(spark, root, "label_map", run_id).where(F.col("head") == "species")
-    saved_map = sorted((r.name, r.id) for r in labels.collect())
-    current = sorted((r.species, r.species_id) for r in prep.species_index.collect())
-    if saved_map != current:
+    saved_map = labels.select(F.col("name").alias("species"), F.col("id").alias("species_id"))
+    current = prep.species_index.select("species", "species_id")
+    if saved_map.exceptAll(current).limit(1).count() or current.exceptAll(saved_map).limit(1).count():
         raise ValueError(f"label map of run {run_id!r} differs from the image set's species ids")
     w, b = MT.load_heads(spark, root, run_id)["species"]
     model = LinearHeads(prep.n_features, prep.n_classes)

@@ -107,3 +107,17 @@ def test_head_gradient_steps_on_table(spark, data_root):
     w, b = _numpy_steps(x, y, prep.n_classes, 3, 0.5)
     for r in got.collect():
         assert np.abs(np.array(r.weights) - w[r.species_id]).max() < 1e-9 and abs(r.bias - b[r.species_id]) < 1e-9
+
+
+def test_resume_refuses_a_different_label_map(spark, data_root, tmp_path):
+    prep = TR.Prepared(spark, os.path.join(data_root, "sf0.01"))
+    root = str(tmp_path / "models")
+    # a label map whose first two ids are swapped
+    swapped = prep.species_index.select(F.lit("species").alias("head"), F.col("species").alias("name"),
+                                        F.when(F.col("species_id") == 0, 1).when(F.col("species_id") == 1, 0)
+                                        .otherwise(F.col("species_id")).alias("id"))
+    w = np.zeros((prep.n_classes, prep.n_features))
+    MT.save_run(spark, root, "r1", MT.weights_frame(spark, {"species": (w, np.zeros(prep.n_classes))}), swapped,
+                {"epochs": 1})
+    with pytest.raises(ValueError):
+        TR.resume_from(spark, prep, root, "r1")
