@@ -65,3 +65,33 @@ def test_media_dedup_ignores_partitioning(spark, rows, parts):
             continue
         want[u] = (u, g, i)
     assert got == sorted(want.values(), key=repr)
+
+
+images = st.tuples(st.integers(1, 12), st.integers(1, 12), st.integers(0, 2**31 - 1))
+
+
+def _img(shape_seed):
+    import numpy as np
+    h, w, seed = shape_seed
+    return np.random.default_rng(seed).integers(0, 256, (h, w, 3)).astype(np.uint8)
+
+
+@settings(max_examples=40, deadline=None)
+@given(shape_seed=images, k=st.integers(1, 4), hf=st.booleans(), vf=st.booleans(), side=st.integers(1, 20))
+def test_pixel_kernel_laws(shape_seed, k, hf, vf, side):
+    import numpy as np
+
+    from sporeline.functions import pixels as P
+    img = _img(shape_seed)
+    turned = img
+    for _ in range(4):
+        turned = P.rot90(turned, k)
+    assert (turned == img).all()
+    assert (P.flip(P.flip(img, hf, vf), hf, vf) == img).all()
+    assert P.rot90(img, k).shape[:2] == (img.shape[:2] if k % 2 == 0 else img.shape[1::-1])
+    uniform = np.full_like(img, int(img[0, 0, 0]))
+    assert (P.resize_bytes(uniform, side) == int(img[0, 0, 0])).all()
+    assert (P.decode_png(P.encode_png(img)) == img).all()
+    if side >= max(img.shape[:2]):
+        out = P.resize(img, side, side)
+        assert out.min() >= img.min() - 1e-9 and out.max() <= img.max() + 1e-9
