@@ -38,7 +38,8 @@ def _run(query_builder, checkpoint: str):
 
 # ---------------------------------------------------------------- epoch metrics
 
-def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: str) -> DataFrame:
+def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: str,
+                         compact_every: int = 16) -> DataFrame:
     """Per-epoch sums from a stream of batch-log lines; copies count once, late lines update.
 
     Copies are dropped by streaming de-duplication on the line key, sums are a
@@ -55,7 +56,7 @@ def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: st
         F.sum("n_correct").alias("correct"),
         F.max_by("lr", "step").alias("lr"))
     table = KeyedTable(spark, os.path.join(out_dir, "table"), EPOCH_KEYS)
-    _run(sums.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write(df, bid)),
+    _run(sums.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
          os.path.join(out_dir, "checkpoint"))
     cur = table.current()
     n = F.col("n_samples")
@@ -67,14 +68,15 @@ def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: st
 
 # ---------------------------------------------------------------- fetch status
 
-def stream_fetch_status(spark: SparkSession, fetch_stream: DataFrame, out_dir: str) -> DataFrame:
+def stream_fetch_status(spark: SparkSession, fetch_stream: DataFrame, out_dir: str,
+                        compact_every: int = 16) -> DataFrame:
     """Current outcome per URL; a later attempt supersedes an earlier one whenever it arrives."""
     classified = fetch_stream.select(
         "url", "attempt", images.fetch_status(F.col("status_code"), F.col("body")).alias("status"))
     latest = classified.groupBy("url").agg(F.max(F.struct("attempt", "status")).alias("s"))
     table = KeyedTable(spark, os.path.join(out_dir, "table"), ["url"])
     flat = latest.select("url", F.col("s.attempt").alias("final_attempt"), F.col("s.status").alias("status"))
-    _run(flat.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write(df, bid)),
+    _run(flat.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
          os.path.join(out_dir, "checkpoint"))
     return table.current(["url", "final_attempt", "status"])
 
@@ -101,12 +103,12 @@ def _inventory_facts(files: DataFrame, root: str) -> DataFrame:
 
 
 def stream_image_inventory(spark: SparkSession, files_stream: DataFrame, out_dir: str,
-                           root: str = store.STORE_ROOT) -> DataFrame:
+                           root: str = store.STORE_ROOT, compact_every: int = 16) -> DataFrame:
     """Images per (dataset, split, species) with zeros, kept current as listings stream in."""
     counts = _inventory_facts(files_stream, root).groupBy("kind", "dataset", "split", "species").count()
     keys = ["kind", "dataset", "split", "species"]
     table = KeyedTable(spark, os.path.join(out_dir, "table"), keys)
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write(df, bid)),
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
          os.path.join(out_dir, "checkpoint"))
     cur = table.current()
     splits = cur.where(F.col("kind") == "split").select("dataset", "split")
@@ -169,15 +171,15 @@ class ManifestRefresh:
     def _maybe_compact(self, table: KeyedTable, batch_id: int, reduce) -> None:
         """Every ``compact_every`` batches, rewrite a state table as its reduced rows.
 
-        The snapshot is written under a batch id above every delta so far; the
-        deltas it replaces are superseded key by key, and superseded keys whose
-        rows the reduction dropped are written as delete markers.
+        The snapshot sorts after this batch and before the next; the deltas it
+        replaces are superseded key by key, and superseded keys whose rows the
+        reduction dropped are written as delete markers.
         """
         if self.compact_every and batch_id and batch_id % self.compact_every == 0:
             live = table.current().checkpoint()
             kept = reduce(live).select(*live.columns).checkpoint()
             gone = live.select(*table.keys).join(kept.select(*table.keys), table.keys, "left_anti")
-            table.write(kept, batch_id * 1000 + 999, gone)
+            table.write(kept, batch_id, gone, sub=999)
 
     @staticmethod
     def _next_version(stream: int) -> int:

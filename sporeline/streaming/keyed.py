@@ -29,13 +29,18 @@ class KeyedTable:
     def exists(self) -> bool:
         return table_exists(self.spark, self.path)
 
-    def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Upsert ``rows`` and delete the keys of ``deleted`` as batch ``batch_id``."""
+    def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None, sub: int = 0) -> None:
+        """Upsert ``rows`` and delete the keys of ``deleted`` as batch ``batch_id``.
+
+        Versions are ``batch_id * 1000 + sub``: a snapshot taken after batch n
+        (``sub=999``) sorts after delta n and before delta n + 1.
+        """
         out = rows.withColumn(DELETED, F.lit(False))
         if deleted is not None:
             blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name not in self.keys]
             out = out.unionByName(deleted.select(*self.keys, *blanks).withColumn(DELETED, F.lit(True)))
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={int(batch_id):012d}"))
+        version = int(batch_id) * 1000 + int(sub)
+        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={version:018d}"))
 
     def current(self, columns: Sequence[str] | None = None) -> DataFrame:
         deltas = self.spark.read.parquet(self.path)
@@ -45,6 +50,13 @@ class KeyedTable:
         return live.select(*columns) if columns else live
 
     def compact(self, batch_id: int) -> None:
-        """Rewrite the live rows as one snapshot batch (older deltas are superseded by it)."""
+        """Rewrite the live rows as one snapshot taken after batch ``batch_id``."""
         snapshot = self.current().checkpoint()
-        self.write(snapshot, batch_id)
+        self.write(snapshot, batch_id, sub=999)
+
+    def upsert(self, rows: DataFrame, batch_id: int, compact_every: int = 16) -> None:
+        """Write a micro-batch's rows; every ``compact_every`` batches fold all deltas into a
+        snapshot that sorts after this batch and before the next one."""
+        self.write(rows, batch_id)
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            self.compact(batch_id)

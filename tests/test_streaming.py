@@ -51,7 +51,7 @@ def test_stream_fetch_status(spark, sf, tmp_path):
     src = str(tmp_path / "src")
     _chunks(spark, fr, src, 4, seed=2)
     got = S.stream_fetch_status(spark, S.read_stream(spark, src, SCHEMAS["fetch_responses"], files_per_trigger=1),
-                                str(tmp_path / "out"))
+                                str(tmp_path / "out"), compact_every=2)
     want = images.classify_fetches(fr).select("url", "final_attempt", "status")
     assert rows_of(got) == rows_of(want)
 
@@ -61,7 +61,7 @@ def test_stream_image_inventory(spark, sf, tmp_path):
     src = str(tmp_path / "src")
     _chunks(spark, files, src, 5, seed=4)
     got = S.stream_image_inventory(spark, S.read_stream(spark, src, SCHEMAS["stored_files"], files_per_trigger=1),
-                                   str(tmp_path / "out"))
+                                   str(tmp_path / "out"), compact_every=2)
     assert rows_of(got) == rows_of(store.report_image_set(files))
 
 
@@ -87,3 +87,12 @@ def test_stream_manifest_refresh_with_compaction(spark, sf, tmp_path):
     got = job.run(S.read_stream(spark, occ_src, SCHEMAS["occurrence"], files_per_trigger=1),
                   S.read_stream(spark, mm_src, SCHEMAS["multimedia"], files_per_trigger=1))
     assert rows_of(got) == rows_of(curate.curate_manifest(occ, mm))
+
+
+def test_keyed_table_snapshot_orders_between_batches(spark, tmp_path):
+    from sporeline.streaming.keyed import KeyedTable
+    t = KeyedTable(spark, str(tmp_path / "kt"), ["k"])
+    t.upsert(spark.createDataFrame([("a", 1)], "k string, v int"), 1, compact_every=2)
+    t.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 2, compact_every=2)
+    t.upsert(spark.createDataFrame([("a", 3)], "k string, v int"), 3, compact_every=2)
+    assert rows_of(t.current()) == [("a", 3)]
