@@ -62,3 +62,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sporeline`` importable by the session's Python workers (once per application).
+
+    Jobs send Python kernels to executors by reference, so the workers must be able
+    to import the package; when it is not installed there, the package's modules are
+    zipped and added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="sporeline-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)

@@ -83,6 +83,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, with its declared schema when it has one."""
+    from sporeline.session import ship_package
+    ship_package(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

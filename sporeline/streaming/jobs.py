@@ -21,6 +21,8 @@ from sporeline.streaming.keyed import KeyedTable
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, file_name: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
+    from sporeline.session import ship_package
+    ship_package(spark)
     reader = spark.readStream.schema(schema)
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
