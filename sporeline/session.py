@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to shared storage; jobs write their
     intermediate tables and stream checkpoints below it. A scratch folder is
-    only chosen here when the setting is absent (local runs and tests).
+    chosen only when the setting is absent and the session is local.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        import tempfile
-
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sporeline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
@@ -74,7 +74,6 @@ def ship_package(spark: SparkSession) -> None:
     to import the package; when it is not installed there, the package's modules are
     zipped and added with ``addPyFile``, which Spark distributes to every executor.
     """
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
