@@ -103,14 +103,19 @@ def _whole_sets(size: int):
     return sets
 
 
+def _may_reach(percent: int, a: str, b: str, na: str, nb: str) -> str:
+    """Condition that two sketches allow the threshold: sets differ in at least as many items as sketches in bits."""
+    differ = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_BITS // 64))
+    return f"100 * ({na} + {nb} - ({differ})) >= {percent} * ({na} + {nb} + ({differ}))"
+
+
 def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
     sketches = units.select("unit", "n", "sketch")
     near = (pairs.distinct()
             .join(sketches.select(F.col("unit").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa")), "a")
             .join(sketches.select(F.col("unit").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb")), "b")
-            .withColumn("differ", F.expr("aggregate(zip_with(sa, sb, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"))
-            .where(f"100 * (na + nb - differ) >= {percent} * (na + nb + differ)")
+            .where(_may_reach(percent, "sa", "sb", "na", "nb"))
             .select("a", "b", "na", "nb"))
     near = stored(near, "near-pairs")
     wanted = near.select(F.col("a").alias("doc_id")).unionByName(near.select(F.col("b").alias("doc_id"))).distinct()
@@ -162,16 +167,17 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # Lists whose groups are not all in one component yet, and groups with members apart.
     member = (units.join(parts, units["unit"] == parts["node"], "left")
-              .select("unit", "group_key", "n", F.coalesce("component", "unit").alias("part")))
+              .select("unit", "group_key", "n", "sketch", F.coalesce("component", "unit").alias("part")))
     rows = (lists.where("groups > 2 or members > 1").select("token", "group_key").join(member, "group_key")
             .unionByName(groups.where("members > 2").select(F.col("group_key").alias("token"), "group_key")
                          .join(member, "group_key"), allowMissingColumns=True))
     sizes = rows.groupBy("token", "part").agg(F.count("*").alias("c"))
     main = sizes.groupBy("token").agg(F.max_by("part", "c").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = stored(rows.join(main, "token").select("token", "unit", "n", "part", "main"), "lists-apart")
+    rows = stored(rows.join(main, "token").select("token", "unit", "n", "sketch", "part", "main"), "lists-apart")
     left, right = rows.where("part <> main").alias("l"), rows.alias("r")
     rest = (left.join(right, F.expr(f"l.token = r.token and l.part <> r.part and 100 * l.n >= {percent} * r.n "
-                                    f"and 100 * r.n >= {percent} * l.n and (r.part = r.main or l.unit < r.unit)"))
+                                    f"and 100 * r.n >= {percent} * l.n and (r.part = r.main or l.unit < r.unit) "
+                                    f"and {_may_reach(percent, 'l.sketch', 'r.sketch', 'l.n', 'r.n')}"))
             .select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b")))
     if not rows.isEmpty():
         late = stored(_linked(rest, units, texts, id_type, size, percent), "links-found-late")
