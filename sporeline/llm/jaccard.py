@@ -156,7 +156,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     groups = units.groupBy("group_key").agg(F.min("unit").alias("g"), F.first("n").alias("n"),
                                             F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     lists = groups.select("g", "group_key", "n", "members", F.explode("prefix").alias("token"))
-    shared = lists.groupBy("token").agg(F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"))
+    shared = lists.groupBy("token").agg(F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"),
+                                         F.sum("members").alias("units"))
     lists = stored(lists.join(shared.where("groups > 1"), "token"), "shared-prefixes")
 
     stars = lists.where(f"g <> pivot.g and 100 * pivot.n >= {percent} * n").select(F.col("g").alias("a"), F.col("pivot.g").alias("b"))
@@ -168,7 +169,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Lists whose groups are not all in one component yet, and groups with members apart.
     member = (units.join(parts, units["unit"] == parts["node"], "left")
               .select("unit", "group_key", "n", "sketch", F.coalesce("component", "unit").alias("part")))
-    rows = (lists.where("groups > 2 or members > 1").select("token", "group_key").join(member, "group_key")
+    rows = (lists.where("units > 2").select("token", "group_key").join(member, "group_key")
             .unionByName(groups.where("members > 2").select(F.col("group_key").alias("token"), "group_key")
                          .join(member, "group_key"), allowMissingColumns=True))
     sizes = rows.groupBy("token", "part").agg(F.count("*").alias("c"))
