@@ -26,7 +26,11 @@ from sporeline.llm.words import LOWER, mix, shingle_hashes, span_hashes, text_sl
 
 #: Counters for the frequency of n-grams; they only decide the order, so collisions are harmless.
 SLOTS = 1 << 20
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
+#: Sets beyond this size would fill the sketch, so they carry a wider one as well.
+WIDE_FROM, WIDE_BITS = 2000, 1 << 14
+#: Slots of the filter that picks the documents whose whole sets are needed.
+PICK_SLOTS = 1 << 22
 
 
 def _shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -50,6 +54,18 @@ def _shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np
         yield row, out[keep], np.concatenate([[0], np.cumsum(keep)])[first]
 
 
+def _parity(items: np.ndarray, bits: int) -> np.ndarray:
+    """A bit per slot: whether an odd number of items fall into it."""
+    return np.packbits((np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
+def _lists(rows: list[np.ndarray], kind) -> pa.Array:
+    """A column of 64-bit lists."""
+    flat = np.concatenate([np.zeros(0, kind), *rows]).view(np.int64)
+    ends = np.cumsum([0] + [r.nbytes // 8 for r in rows])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def _frequent_slots(size: int):
     """Count n-grams by hash slot; each task reports the slots that stand out from its mean."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +83,7 @@ def _signatures(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = classes.value
         for batch in batches:
-            sizes, keys, prefixes, sketches = [], [], [], []
+            sizes, keys, prefixes, sketches, wide = [], [], [], [], []
             for _, hashes, bounds in _shingles(batch.column(1), size):
                 for a, b in zip(bounds, bounds[1:]):
                     own = np.unique(hashes[a:b])
@@ -77,28 +93,23 @@ def _signatures(classes, size: int, percent: int):
                     sizes.append(n)
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     prefixes.append(np.sort(np.partition(order, length - 1)[:length]) if length else order)
-                    parity = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                    sketches.append(np.packbits(parity.astype(np.uint8)))
-            ends = np.cumsum([0] + [len(p) for p in prefixes])
-            words = SKETCH_BITS // 64
+                    sketches.append(_parity(own, SKETCH_BITS))
+                    wide.append(_parity(own, WIDE_BITS) if n > WIDE_FROM else np.zeros(0, np.uint8))
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
-                "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                   pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64))),
-                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * words, pa.int32()),
-                                                   pa.array(np.concatenate([np.zeros(0, np.uint8), *sketches]).view(np.int64)))})
+                "prefix": _lists(prefixes, np.uint64), "sketch": _lists(sketches, np.uint8), "wide": _lists(wide, np.uint8)})
     return sign
 
 
-def _whole_sets(size: int):
+def _whole_sets(picked, size: int):
+    """The whole sets of the documents whose slot is picked."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(picked.value[batch.column(2).to_numpy()]))
             row = 0
             for _, hashes, bounds in _shingles(batch.column(1), size):
                 own = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-                ends = np.cumsum([0] + [len(x) for x in own])
-                yield pa.record_batch({"unit": batch.column(0).slice(row, len(own)), "items": pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))})
+                yield pa.record_batch({"unit": batch.column(0).slice(row, len(own)), "items": _lists(own, np.uint64)})
                 row += len(own)
     return sets
 
@@ -111,16 +122,24 @@ def _may_reach(percent: int, a: str, b: str, na: str, nb: str) -> str:
 
 def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
-    sketches = units.select("unit", "n", "sketch")
+    side = "unit as {0}, n as n{0}, sketch as s{0}, wide as w{0}"
     near = (pairs.distinct()
-            .join(sketches.select(F.col("unit").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa")), "a")
-            .join(sketches.select(F.col("unit").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb")), "b")
+            .join(units.selectExpr(*side.format("a").split(", ")), "a")
+            .join(units.selectExpr(*side.format("b").split(", ")), "b")
             .where(_may_reach(percent, "sa", "sb", "na", "nb"))
+            .withColumn("differ", F.expr("if(size(wa) = size(wb), aggregate(zip_with(wa, wb, (x, y) -> bit_count(x ^ y)), "
+                                         "0, (s, x) -> s + x), 0)"))
+            .where(f"100 * (na + nb - differ) >= {percent} * (na + nb + differ)")
             .select("a", "b", "na", "nb"))
     near = stored(near, "near-pairs")
-    wanted = near.select(F.col("a").alias("doc_id")).unionByName(near.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_whole_sets(size), f"unit {id_type}, items array<bigint>"), "whole-sets")
+    wanted = near.select(F.col("a").alias("unit")).unionByName(near.select(F.col("b").alias("unit"))).distinct()
+    slot = f"cast(pmod(xxhash64({{}}), {PICK_SLOTS}) as int)"
+    picked = np.zeros(PICK_SLOTS, bool)
+    picked[wanted.select(F.expr(slot.format("unit")).alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
+    picks = texts.sparkSession.sparkContext.broadcast(picked)
+    sets = stored(texts.withColumn("slot", F.expr(slot.format("doc_id")))
+                  .mapInArrow(_whole_sets(picks, size), f"unit {id_type}, items array<bigint>")
+                  .join(wanted, "unit", "left_semi"), "whole-sets")
     return (near.join(sets.select(F.col("unit").alias("a"), F.col("items").alias("ia")), "a")
             .join(sets.select(F.col("unit").alias("b"), F.col("items").alias("ib")), "b")
             .withColumn("both", F.size(F.array_intersect("ia", "ib")))
@@ -148,10 +167,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     ranks = spark.sparkContext.broadcast(classes)
     signed = stored(texts.mapInArrow(_signatures(ranks, size, percent),
                                      f"doc_id {id_type}, n bigint, set_key binary, prefix array<bigint>, "
-                                     "sketch array<bigint>"), "signatures")
+                                     "sketch array<bigint>, wide array<bigint>"), "signatures")
     units = stored(signed.where("n > 0 and doc_id is not null").groupBy("set_key")
                    .agg(F.min("doc_id").alias("unit"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-                        F.first("sketch").alias("sketch"))
+                        F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
                    .withColumn("group_key", F.xxhash64("n", "prefix")), "units")
     groups = units.groupBy("group_key").agg(F.min("unit").alias("g"), F.first("n").alias("n"),
                                             F.first("prefix").alias("prefix"), F.count("*").alias("members"))
