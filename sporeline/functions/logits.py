@@ -18,7 +18,7 @@ def _fold(col: str, finish: str) -> Column:
     return F.expr(
         f"aggregate(`{col}`, named_struct('m', CAST('-Infinity' AS DOUBLE), 's', CAST(0 AS DOUBLE)), "
         f"(a, x) -> IF({x} > a.m, named_struct('m', {x}, 's', a.s * exp(a.m - {x}) + 1), "
-        f"named_struct('m', a.m, 's', a.s + exp({x} - a.m))), a -> {finish})")
+        f"IF({x} = CAST('-Infinity' AS DOUBLE), a, named_struct('m', a.m, 's', a.s + exp({x} - a.m)))), a -> {finish})")
 
 
 def cross_entropy(col: str, label: str) -> Column:

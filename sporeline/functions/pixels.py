@@ -214,15 +214,35 @@ def is_complete_image(body: bytes | None) -> bool:
     if kind == "png":
         return png_is_complete(body)
     if kind == "jpeg":
-        return try_decode(body) is not None
+        return jpeg_is_complete(body)
+    return False
+
+
+def jpeg_is_complete(body: bytes) -> bool:
+    """Whether a JPEG has a frame header, a scan and, after it, the end marker.
+
+    Walks the segments by their lengths, so a thumbnail inside one does not count.
+    """
+    at, framed = 2, False
+    while at + 4 <= len(body) and body[at] == 0xFF:
+        marker = body[at + 1]
+        if marker == 0xFF:
+            at += 1
+            continue
+        if marker == 0xDA:
+            return framed and body.find(b"\xff\xd9", at) > 0
+        framed |= 0xC0 <= marker <= 0xCF and marker not in (0xC4, 0xC8, 0xCC)
+        at += 2 + int.from_bytes(body[at + 2:at + 4], "big")
     return False
 
 
 def decode_jpeg(body: bytes) -> np.ndarray:
+    if not jpeg_is_complete(body):
+        raise DecodeError("incomplete JPEG")
     try:
         from PIL import Image
     except ImportError as exc:
-        raise DecodeError("no JPEG decoder installed") from exc
+        raise RuntimeError("Reading the pixels of JPEG images needs Pillow; install it on all workers") from exc
     import io
     try:
         with Image.open(io.BytesIO(body)) as im:
@@ -242,9 +262,10 @@ def decode_image(body: bytes | None) -> np.ndarray:
 
 
 def try_decode(body: bytes | None) -> np.ndarray | None:
+    """The pixels, or None for anything that is not a whole, well-formed image."""
     try:
         return decode_image(body)
-    except DecodeError:
+    except (DecodeError, ValueError, IndexError, struct.error, zlib.error):
         return None
 
 

@@ -88,7 +88,8 @@ def approx_distinct_urls(multimedia: DataFrame, rsd: float = 0.007, exact_below:
     little after map-side dedup).
     """
     mapped = map_null_tokens(multimedia.select("type", "gbifID", "identifier"), ["gbifID", "identifier"])
-    rows = mapped.where(F.col("identifier").isNotNull())
+    # rows without a URL stay as nulls, which no count includes, so that their type keeps its row
+    rows = mapped.withColumn("gbifID", F.when(F.col("identifier").isNotNull(), F.col("gbifID")))
     # one sketch per (type, kind) instead of two sketch columns: half the buffer work
     stacked = rows.select("type", F.explode(F.array(
         F.struct(F.lit("url").alias("kind"), F.col("identifier").alias("value")),

@@ -56,12 +56,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path`` (any file system Spark can read)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether ``path`` exists on any file system Spark can read; a failing file system raises its error."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 _SHIPPED: set = set()

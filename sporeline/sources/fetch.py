@@ -10,6 +10,7 @@ fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -36,18 +37,35 @@ def http_transport(timeout: float = 30.0) -> Transport:
 
 
 def fetch_urls(urls: DataFrame, transport: Transport | None = None, partitions: int = 16,
-               attempt: int = 1, url_col: str = "identifier") -> DataFrame:
-    """One fetch_responses row per distinct URL of ``urls``."""
+               attempt: int = 1, url_col: str = "identifier", pause: float = 0.0,
+               batch_bytes: int = 32 << 20) -> DataFrame:
+    """One fetch_responses row per distinct URL of ``urls``.
+
+    Each of the ``partitions`` workers waits ``pause`` seconds between requests and passes its
+    rows on once their bodies reach ``batch_bytes``. Whatever a transport raises becomes a failure row.
+    """
     get = transport or http_transport()
 
+    def frame(rows):
+        return pd.DataFrame(rows, columns=FETCH_RESPONSES_SCHEMA.fieldNames()).astype(
+            {"attempt": "int32", "status_code": "Int32"})
+
     def run(frames):
         for pdf in frames:
-            out = []
+            out, held = [], 0
             for url in pdf["url"]:
-                status, ctype, body, error = get(url)
+                try:
+                    status, ctype, body, error = get(url)
+                except Exception as exc:
+                    status, ctype, body, error = None, None, None, type(exc).__name__
                 out.append((url, attempt, status, ctype, body, dt.datetime.now(dt.timezone.utc), error))
-            yield pd.DataFrame(out, columns=FETCH_RESPONSES_SCHEMA.fieldNames()).astype(
-                {"attempt": "int32", "status_code": "Int32"})
+                held += len(body or b"")
+                if held >= batch_bytes:
+                    yield frame(out)
+                    out, held = [], 0
+                if pause:
+                    time.sleep(pause)
+            yield frame(out)
 
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     return distinct.repartition(partitions, "url").mapInPandas(run, FETCH_RESPONSES_SCHEMA)
