@@ -298,6 +298,25 @@ def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT
                           F.lit(3).alias("d2"), values.alias("tensor"))
 
 
+def retry_candidates(fetch_responses: DataFrame, budget: int = 3) -> DataFrame:
+    """URLs to fetch again: the last attempt timed out or met a server error, and fewer than
+    ``budget`` attempts were made. No image body is read."""
+    last = fetch_responses.groupBy("url").agg(F.max(F.struct("attempt", "status_code", "error")).alias("last"))
+    reason = (F.when(F.col("last.status_code").between(500, 599), F.lit("server_error"))
+              .when(F.col("last.status_code").isNull() & (F.col("last.error") == "timeout"), F.lit("timeout")))
+    return (last.withColumn("reason", reason).where(F.col("reason").isNotNull() & (F.col("last.attempt") < budget))
+            .select("url", "reason", (F.col("last.attempt") + 1).cast("int").alias("next_attempt")))
+
+
+RETRY_CANDIDATES_SQL = """
+SELECT url, CASE WHEN status_code IS NULL THEN 'timeout' ELSE 'server_error' END AS reason,
+       CAST(attempt + 1 AS INTEGER) AS next_attempt
+FROM (SELECT DISTINCT url, attempt, status_code, error FROM fetch_responses
+      QUALIFY rank() OVER (PARTITION BY url ORDER BY attempt DESC) = 1)
+WHERE attempt < 3 AND (status_code BETWEEN 500 AND 599 OR status_code IS NULL AND error = 'timeout')
+"""
+
+
 def fetch_retry_report(fetch_responses: DataFrame) -> DataFrame:
     """Per URL: distinct attempts made, the final attempt, its outcome, and seconds from the
     first response to the final one (to size retry budgets and timeouts)."""

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporeline.operators.curate import MANIFEST_SQL
+from sporeline.functions.hashing import url_id
+from sporeline.operators.curate import FIRST_MEDIA_PER_URL_SQL, MANIFEST_SQL
 from sporeline.operators.picking import pick_exactly
 
 STORE_ROOT = "/data/imagesets"
@@ -149,6 +150,17 @@ def python_holdout_count(n: int, ratio: float = HOLDOUT_RATIO, cap: int = CAP) -
 
 _PARTS = "string_split(substr(path, length('/data/imagesets/') + 1), '/')"
 
+def observation_split_leaks(index: DataFrame, media: DataFrame) -> DataFrame:
+    """Observations with stored images in both the train and the test split of one dataset.
+
+    ``media`` holds one row per image URL with its record; the URL's id names the stored file.
+    """
+    shown = index.join(media.select("gbifID", url_id("identifier").alias("uniqueID")), "uniqueID")
+    count = {s: F.countDistinct(F.when(F.col("split") == s, F.col("uniqueID"))).alias(f"n_{s}") for s in ("train", "test")}
+    return (shown.where(F.col("split").isin("train", "test")).groupBy("dataset", "gbifID").agg(*count.values())
+            .where("n_train > 0 and n_test > 0"))
+
+
 INDEX_STORED_IMAGES_SQL = f"""
 SELECT path, p[1] AS dataset, p[2] AS split, p[3] AS species, substr(p[4], 1, length(p[4]) - 4) AS uniqueID, length
 FROM (SELECT path, length, {_PARTS} AS p FROM stored_files WHERE starts_with(path, '/data/imagesets/'))
@@ -156,6 +168,13 @@ WHERE len(p) = 4 AND NOT starts_with(p[4], '.') AND ends_with(p[4], '.jpg')
   AND length(p[1]) > 0 AND length(p[2]) > 0 AND length(p[3]) > 0
 """
 
+OBSERVATION_SPLIT_LEAKS_SQL = f"""
+SELECT dataset, gbifID, count(DISTINCT uniqueID) FILTER (split = 'train') AS n_train,
+       count(DISTINCT uniqueID) FILTER (split = 'test') AS n_test
+FROM ({INDEX_STORED_IMAGES_SQL}) i JOIN ({FIRST_MEDIA_PER_URL_SQL}) m ON md5(m.identifier) = i.uniqueID
+GROUP BY dataset, gbifID HAVING n_train > 0 AND n_test > 0
+"""
+
 REPORT_IMAGE_SET_SQL = f"""
 WITH listed AS (SELECT {_PARTS} AS p FROM stored_files WHERE starts_with(path, '/data/imagesets/')),
 splits AS (SELECT DISTINCT p[1] AS dataset, p[2] AS split FROM listed WHERE len(p) >= 3),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sporeline.operators import sampling, store
+from sporeline.operators import curate, sampling, store
 from sporeline.sources.tables import read_table
 
 
@@ -63,3 +63,7 @@ def assign_minibatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.assign_minibatches(read_table(spark, data_dir, "image_features"))
 
 
+def observation_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations shown in both the training and the test folders of a dataset."""
+    return store.observation_split_leaks(_index(spark, data_dir),
+                                         curate.dedup_media_urls(read_table(spark, data_dir, "multimedia")))

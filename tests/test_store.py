@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sporeline.operators import curate, sampling, store
+from sporeline.operators import curate, images, sampling, store
 from sporeline.sources.tables import read_table
 from tests.conftest import assert_same, duck_views, rows_of
 
@@ -101,3 +101,12 @@ def test_sample_and_minibatches(ctx, spark):
         e1 = dict((r.uniqueID, r.batch) for r in mb.where("split = 'train' AND epoch = 1").collect())
         e2 = dict((r.uniqueID, r.batch) for r in mb.where("split = 'train' AND epoch = 2").collect())
         assert sum(e1[k] == e2[k] for k in e1) < len(e1) * 0.5
+
+
+def test_observation_split_leaks_and_retries(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, name)
+        con, media = duck_views(folder), curate.dedup_media_urls(read_table(spark, folder, "multimedia"))
+        index = store.index_stored_images(read_table(spark, folder, "stored_files"))
+        assert_same(store.observation_split_leaks(index, media), con, store.OBSERVATION_SPLIT_LEAKS_SQL)
+        assert_same(images.retry_candidates(read_table(spark, folder, "fetch_responses")), con, images.RETRY_CANDIDATES_SQL)
