@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from sporeline.llm.words import SPACE, span_hashes, text_slices
 
 #: A worker forgets its segments once it holds this many, or this many of their ids.
-MAX_SEGMENTS = 2_000_000
-MAX_SEGMENT_IDS = 16_000_000
+MAX_SEGMENTS = 700_000
+MAX_SEGMENT_IDS = 6_000_000
 #: New segments that go to the library in one text.
 JOINED = 50
 _WIDE_LEAD = np.zeros(256, bool)
