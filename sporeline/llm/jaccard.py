@@ -120,6 +120,21 @@ def _may_reach(percent: int, a: str, b: str, na: str, nb: str) -> str:
     return f"100 * ({na} + {nb} - ({differ})) >= {percent} * ({na} + {nb} + ({differ}))"
 
 
+def _size_bit(percent: int) -> str:
+    """One of 64 bits for the size ``n``; sizes close enough for the threshold have equal or neighbouring bits."""
+    return f"shiftleft(1L, cast(pmod(floor(ln(n) / ln(101 / {percent})), 64) as int))"
+
+
+def _has_partner(bit: str) -> str:
+    """Condition that another group under the same n-gram may have a close enough size.
+
+    ``sizes`` has the bits of all groups, ``odd_sizes`` those held by an odd number of groups. A bit
+    held by three or more leaves at least two groups beyond one for each bit.
+    """
+    return (f"(sizes & (shiftleft({bit}, 1) | shiftrightunsigned({bit}, 63) | shiftrightunsigned({bit}, 1) "
+            f"| shiftleft({bit}, 63))) <> 0 or (odd_sizes & {bit}) = 0 or groups >= bit_count(sizes) + 2")
+
+
 def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
     side = "unit as {0}, n as n{0}, sketch as s{0}, wide as w{0}"
@@ -175,9 +190,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     groups = units.groupBy("group_key").agg(F.min("unit").alias("g"), F.first("n").alias("n"),
                                             F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     lists = groups.select("g", "group_key", "n", "members", F.explode("prefix").alias("token"))
-    shared = lists.groupBy("token").agg(F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"),
-                                         F.sum("members").alias("units"))
-    lists = stored(lists.join(shared.where("groups > 1"), "token"), "shared-prefixes")
+    own_size = _size_bit(percent)
+    shared = lists.groupBy("token").agg(
+        F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"), F.sum("members").alias("units"),
+        F.expr(f"bit_or({own_size})").alias("sizes"), F.expr(f"bit_xor({own_size})").alias("odd_sizes"))
+    lists = stored(lists.join(shared.where("groups > 1"), "token").where(_has_partner(own_size))
+                   .drop("sizes", "odd_sizes"), "shared-prefixes")
 
     stars = lists.where(f"g <> pivot.g and 100 * pivot.n >= {percent} * n").select(F.col("g").alias("a"), F.col("pivot.g").alias("b"))
     inner = (units.join(groups.where("members > 1").select("group_key", "g"), "group_key")
