@@ -27,8 +27,6 @@ from sporeline.llm.words import LOWER, mix, shingle_hashes, span_hashes, text_sl
 #: Counters for the frequency of n-grams; they only decide the order, so collisions are harmless.
 SLOTS = 1 << 20
 SKETCH_BITS = 512
-#: Sets beyond this size would fill the sketch, so they carry a wider one as well.
-WIDE_FROM, WIDE_BITS = 2000, 1 << 14
 #: Slots of the filter that picks the documents whose whole sets are needed.
 PICK_SLOTS = 1 << 22
 
@@ -59,6 +57,13 @@ def _parity(items: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits((np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
 
 
+def _wide_parity(items: np.ndarray, percent: int) -> np.ndarray:
+    """A wider sketch for a set that would fill the usual one; unrelated sets then differ in half as
+    many bits again as the threshold allows."""
+    needed = 6 * (100 - percent) * len(items) // (100 + percent)
+    return _parity(items, 1 << needed.bit_length()) if needed > SKETCH_BITS else np.zeros(0, np.uint8)
+
+
 def _lists(rows: list[np.ndarray], kind) -> pa.Array:
     """A column of 64-bit lists."""
     flat = np.concatenate([np.zeros(0, kind), *rows]).view(np.int64)
@@ -83,21 +88,22 @@ def _signatures(classes, size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = classes.value
         for batch in batches:
-            sizes, keys, prefixes, sketches, wide = [], [], [], [], []
-            for _, hashes, bounds in _shingles(batch.column(1), size):
+            for row, hashes, bounds in _shingles(batch.column(1), size):
+                sizes, keys, prefixes, sketches, wide = [], [], [], [], []
                 for a, b in zip(bounds, bounds[1:]):
                     own = np.unique(hashes[a:b])
                     n = len(own)
-                    order = (rank[(own >> np.uint64(44)).astype(np.int64)] << np.uint64(57)) | (own >> np.uint64(7))
+                    order = (rank[(own >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)) | (own >> np.uint64(7))
                     length = n - (percent * n + 99) // 100 + 1 if n else 0
                     sizes.append(n)
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     prefixes.append(np.sort(np.partition(order, length - 1)[:length]) if length else order)
                     sketches.append(_parity(own, SKETCH_BITS))
-                    wide.append(_parity(own, WIDE_BITS) if n > WIDE_FROM else np.zeros(0, np.uint8))
-            yield pa.record_batch({
-                "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
-                "prefix": _lists(prefixes, np.uint64), "sketch": _lists(sketches, np.uint8), "wide": _lists(wide, np.uint8)})
+                    wide.append(_wide_parity(own, percent))
+                yield pa.record_batch({
+                    "doc_id": batch.column(0).slice(row, len(sizes)), "n": pa.array(sizes, pa.int64()),
+                    "set_key": pa.array(keys, pa.binary()), "prefix": _lists(prefixes, np.uint64),
+                    "sketch": _lists(sketches, np.uint8), "wide": _lists(wide, np.uint8)})
     return sign
 
 
@@ -135,6 +141,13 @@ def _has_partner(bit: str) -> str:
             f"| shiftleft({bit}, 63))) <> 0 or (odd_sizes & {bit}) = 0 or groups >= bit_count(sizes) + 2")
 
 
+def _folded(wide: str, other: str) -> str:
+    """The sketch ``wide``, halved if ``other`` has half its length: slots are remainders, so halves add up."""
+    half = f"size({wide}) div 2"
+    return (f"if(size({other}) > 0 and size({wide}) = 2 * size({other}), "
+            f"zip_with(slice({wide}, 1, {half}), slice({wide}, {half} + 1, {half}), (x, y) -> x ^ y), {wide})")
+
+
 def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
     side = "unit as {0}, n as n{0}, sketch as s{0}, wide as w{0}"
@@ -142,6 +155,7 @@ def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str,
             .join(units.selectExpr(*side.format("a").split(", ")), "a")
             .join(units.selectExpr(*side.format("b").split(", ")), "b")
             .where(_may_reach(percent, "sa", "sb", "na", "nb"))
+            .withColumns({"wa": F.expr(_folded("wa", "wb")), "wb": F.expr(_folded("wb", "wa"))})
             .withColumn("differ", F.expr("if(size(wa) = size(wb), aggregate(zip_with(wa, wb, (x, y) -> bit_count(x ^ y)), "
                                          "0, (s, x) -> s + x), 0)"))
             .where(f"100 * (na + nb - differ) >= {percent} * (na + nb + differ)")
@@ -176,9 +190,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     slots = (texts.select("text").mapInArrow(_frequent_slots(size), "slot bigint, n bigint")
              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    classes = np.zeros(SLOTS, np.uint64)
+    classes = np.zeros(SLOTS, np.uint8)
     if len(slots):
-        classes[slots["slot"]] = np.minimum(np.log2(slots["n"].to_numpy()), 62).astype(np.uint64)
+        classes[slots["slot"]] = np.minimum(np.log2(slots["n"].to_numpy()), 62).astype(np.uint8)
     ranks = spark.sparkContext.broadcast(classes)
     signed = stored(texts.mapInArrow(_signatures(ranks, size, percent),
                                      f"doc_id {id_type}, n bigint, set_key binary, prefix array<bigint>, "

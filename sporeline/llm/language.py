@@ -26,6 +26,8 @@ TRAINING_DOCS = 1200
 #: Longest codeword; up to five languages get every distinct split of the languages instead.
 CODE_BITS = 31
 AMBIGUOUS = 0.6
+#: Texts whose features are held at once.
+BLOCK = 200
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
@@ -33,7 +35,7 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 def ngram_features(column: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed one- to three-byte runs, in lower case."""
     rows = [np.zeros((0, FEATURES), np.float32)]
-    for _, data, offsets in text_slices(pc.utf8_lower(column), 1 << 19):
+    for _, data, offsets in text_slices(pc.utf8_lower(column), 1 << 17):
         n = len(offsets) - 1
         row = np.repeat(np.arange(n), np.diff(offsets)) * FEATURES
         code, counts = np.zeros(len(data), np.uint32), np.zeros(n * FEATURES)
@@ -131,15 +133,15 @@ def _predict(model):
         for batch in batches:
             texts = batch.column(1)
             has_letter = np.array([bool(t.is_valid and _LETTER.search(t.as_py())) for t in texts], bool)
-            for at in range(0, len(texts), 1000):
-                part = has_letter[at:at + 1000]
+            for at in range(0, len(texts), BLOCK):
+                part = has_letter[at:at + BLOCK]
                 lang, score, close = ["und"] * len(part), np.zeros(len(part)), np.ones(len(part), bool)
                 if known.languages and part.any():
-                    p = known.probabilities(ngram_features(texts.slice(at, 1000)))
+                    p = known.probabilities(ngram_features(texts.slice(at, BLOCK)))
                     lang = [known.languages[k] if ok else "und" for k, ok in zip(p.argmax(1), part)]
                     score = np.where(part, p.max(1), 0.0)
                     close = score < AMBIGUOUS
-                yield pa.record_batch({"doc_id": batch.column(0).slice(at, 1000), "lang_pred": pa.array(lang, pa.string()),
+                yield pa.record_batch({"doc_id": batch.column(0).slice(at, BLOCK), "lang_pred": pa.array(lang, pa.string()),
                                        "score": pa.array(score, pa.float64()), "ambiguous": pa.array(close)})
     return predict
 
