@@ -53,30 +53,17 @@ def _name_array(names: list[str]):
     return F.array(*[F.lit(n) for n in names])
 
 
-def _linear_parts(model: LinearHeads, theta: np.ndarray) -> dict:
-    p = model.unpack(theta)
-    heads = {"species": (p["W"], p["b"])}
-    if model.n_genera:
-        heads["genus"] = (p["Wg"], p["bg"])
-    return heads
-
-
-def _save_fit(prep: Prepared, root: str, run_id: str, model, result: H.FitResult, heads: dict | None = None):
+def _save_fit(prep: Prepared, root: str, run_id: str, model, result: H.FitResult):
     spark = prep.spark
-    if heads is None and isinstance(model, LinearHeads):
-        heads = _linear_parts(model, result.theta)
-    if heads is None:
-        weights = spark.createDataFrame([("flat", 0, [float(v) for v in result.theta], 0.0)], MT.WEIGHTS_SCHEMA)
-    else:
-        weights = MT.weights_frame(spark, heads)
+    weights = MT.weights_frame(spark, model.layers(result.theta))
     label_map = prep.species_index.select(F.lit("species").alias("head"), F.col("species").alias("name"),
                                           F.col("species_id").alias("id"))
     if prep.genus_index is not None:
         label_map = label_map.unionByName(prep.genus_index.select(
             F.lit("genus").alias("head"), F.col("genus").alias("name"), F.col("genus_id").alias("id")))
-    last = result.history[-1] if result.history else {}
+    kept = next((h for h in result.history if h["epoch"] == result.best_epoch), result.history[-1])
     metrics = {"best_epoch": result.best_epoch or 0, "epochs_run": len(result.history),
-               **{k: v for k, v in last.items() if k.startswith("val_")}}
+               **{k: v for k, v in kept.items() if k.startswith("val_")}}
     MT.save_run(spark, root, run_id, weights, label_map, result.settings, metrics, result.history)
 
 
@@ -149,16 +136,20 @@ def fit_mlp_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from(spark: SparkSession, prep: Prepared, root: str, run_id: str,
-                settings: H.FitSettings = STAGE_TWO) -> tuple[LinearHeads, H.FitResult, str]:
-    """Stage two from a saved species head, with a fresh optimizer; saved as its own run."""
+                settings: H.FitSettings = STAGE_TWO, model: LinearHeads | MlpHead | None = None,
+                ) -> tuple[LinearHeads | MlpHead, H.FitResult, str]:
+    """Stage two from a run's saved weights, with a fresh optimizer; saved as its own run.
+
+    ``model`` is the shape of the saved head: a plain species head unless given.
+    """
     labels = MT.load_table(spark, root, "label_map", run_id).where(F.col("head") == "species")
     saved_map = labels.select(F.col("name").alias("species"), F.col("id").alias("species_id"))
     current = prep.species_index.select("species", "species_id")
     if saved_map.exceptAll(current).limit(1).count() or current.exceptAll(saved_map).limit(1).count():
         raise ValueError(f"label map of run {run_id!r} differs from the image set's species ids")
-    w, b = MT.load_heads(spark, root, run_id)["species"]
-    model = LinearHeads(prep.n_features, prep.n_classes)
-    result = H.fit_head(spark, prep.rows, model, settings, init_theta=np.concatenate([w.reshape(-1), b]))
+    model = model or LinearHeads(prep.n_features, prep.n_classes)
+    result = H.fit_head(spark, prep.rows, model, settings,
+                        init_theta=model.from_layers(MT.load_heads(spark, root, run_id)))
     stage_two = f"{run_id}-finetune"
     _save_fit(prep, root, stage_two, model, result)
     return model, result, stage_two
@@ -190,12 +181,13 @@ def model_tables_round_trip(spark: SparkSession, data_dir: str, steps: int = 3,
     """Save a gradient-step head with its label map and settings, read it back by run id."""
     prep = Prepared(spark, data_dir)
     w, b = _gradient_head(prep, steps, rate)
+    model = LinearHeads(prep.n_features, prep.n_classes)
     root = models_root(spark)
     run_id = f"gd-{uuid.uuid4().hex[:8]}"
     label_map = prep.species_index.select(F.lit("species").alias("head"), F.col("species").alias("name"),
                                           F.col("species_id").alias("id"))
     MT.save_run(spark, root, run_id, MT.weights_frame(spark, {"species": (w, b)}), label_map,
-                {"steps": steps, "rate": rate})
+                {"steps": steps, "rate": rate}, {"train_loss": H.mean_loss(spark, prep.rows, model, model.from_layers({"species": (w, b)}))})
     weights = MT.load_table(spark, root, "weights", run_id).where(F.col("head") == "species")
     labels = MT.load_table(spark, root, "label_map", run_id).where(F.col("head") == "species")
     return weights.join(labels.select(F.col("id").alias("row"), F.col("name").alias("species")), "row").select(

@@ -121,3 +121,23 @@ def test_resume_refuses_a_different_label_map(spark, data_root, tmp_path):
                 {"epochs": 1})
     with pytest.raises(ValueError):
         TR.resume_from(spark, prep, root, "r1")
+
+
+@pytest.mark.parametrize("model", [LinearHeads(8, 5), MlpHead(8, 5, hidden=16)])
+def test_fit_does_not_depend_on_input_partitions(spark, model):
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 5, 1500)
+    x = rng.normal(scale=2, size=(5, 8))[y] + rng.normal(size=(1500, 8))
+    split = ["val" if i % 5 == 0 else "train" for i in range(1500)]
+    settings = H.FitSettings(epochs=3, batch_size=128, lr=0.01)
+    few, many = (H.fit_head(spark, _frame(spark, x, y, split, parts), model, settings) for parts in (4, 48))
+    assert np.allclose(few.theta, many.theta) and few.best_epoch == many.best_epoch
+
+
+def test_saved_layers_load_again(spark, tmp_path):
+    root = str(tmp_path / "models")
+    labels = spark.createDataFrame([("species", "a", 0)], "head string, name string, id int")
+    for run, model in (("two", LinearHeads(4, 3, n_genera=2)), ("mlp", MlpHead(4, 3, hidden=6))):
+        theta = np.random.default_rng(1).normal(size=model.size)
+        MT.save_run(spark, root, run, MT.weights_frame(spark, model.layers(theta)), labels, {})
+        assert (model.from_layers(MT.load_heads(spark, root, run)) == theta).all()
