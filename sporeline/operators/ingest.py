@@ -44,7 +44,9 @@ def ingest_fetched_images(plan: DataFrame, fetch_responses: DataFrame, size: int
     spread = plan.repartition(kernel_partitions(plan.sparkSession), "identifier")
     joined = spread.join(final, "identifier", "left")
     decoded = _decode_resize_udf(size)(F.when(F.col("status") == "ok", F.col("body")))
-    rows = joined.select("uniqueID", "species", F.element_at(F.split("path", "/"), -3).alias("split"),
+    # the path ends in <split>/<species>/<uniqueID>.jpg, and a species name may itself hold a '/'
+    folder = F.expr("left(path, char_length(path) - char_length(species) - char_length(uniqueID) - 6)")
+    rows = joined.select("uniqueID", "species", F.element_at(F.split(folder, "/"), -1).alias("split"),
                          F.coalesce("status", F.lit("download_error")).alias("status"), decoded.alias("d"))
     status = F.when((F.col("status") == "ok") & F.col("d.pixels").isNull(), F.lit("decode_error")).otherwise(
         F.col("status"))
@@ -57,20 +59,28 @@ def ingest_fetched_images(plan: DataFrame, fetch_responses: DataFrame, size: int
 def write_image_set(spark: SparkSession, images: DataFrame, path: str) -> DataFrame:
     """Store 'ok' images partitioned by split and species, replacing rows with the same uniqueID.
 
-    Only the touched (split, species) partitions are rewritten; their other
-    rows are carried over from the stored set (materialized first, since the
-    write replaces what is being read).
+    Only the touched (split, species) partitions are rewritten, those that an image leaves
+    included; their other rows are carried over from the stored set (materialized first, since
+    the write replaces what is being read). A partition that an image leaves also gets a row
+    without a uniqueID, so that it is replaced even when nothing else remains in it; the
+    returned table, like ``read_image_set``, leaves such rows out.
     """
     new = images.where(F.col("status") == "ok").select("uniqueID", "split", "species", "height", "width", "image")
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = new.select("split", "species").distinct()
+        stored = read_image_set(spark, path)
+        left = stored.join(new.select("uniqueID"), "uniqueID", "left_semi").select("split", "species").distinct()
+        touched = new.select("split", "species").union(left).distinct()
         kept = (stored.join(touched, ["split", "species"], "left_semi")
                 .join(new.select("uniqueID"), "uniqueID", "left_anti")).select(*new.columns)
-        new = kept.unionByName(new).checkpoint()
+        new = kept.unionByName(new).unionByName(left, allowMissingColumns=True).checkpoint()
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("split", "species").parquet(path))
-    return spark.read.parquet(path)
+    return read_image_set(spark, path)
+
+
+def read_image_set(spark: SparkSession, path: str) -> DataFrame:
+    """The images stored by ``write_image_set``."""
+    return spark.read.parquet(path).where(F.col("uniqueID").isNotNull())
 
 
 def class_counts(image_set: DataFrame) -> DataFrame:

@@ -147,3 +147,26 @@ def test_move_holdout_and_copy_exemplars(spark, tmp_path):
                                "species string, source_path string, exemplar_name string")
     copied = ingest.copy_exemplars(ex, str(tmp_path / "exemplars")).collect()
     assert copied[0].copied and (tmp_path / "exemplars" / "Amanita muscaria.jpg").read_bytes() == b"a"
+
+
+def test_image_whose_species_changed_is_stored_once(spark, tmp_path):
+    from sporeline.operators.ingest import write_image_set
+    schema = "uniqueID string, split string, species string, status string, height int, width int, image binary"
+    path = str(tmp_path / "images")
+    # made-up images of one pixel; species "b/c" is a name that holds a path separator
+    first = [("1", "train", "a", "ok", 1, 1, b"abc"), ("2", "train", "b/c", "ok", 1, 1, b"abc")]
+    write_image_set(spark, spark.createDataFrame(first, schema), path)
+    moved = [("1", "train", "b/c", "ok", 1, 1, b"xyz")]
+    for _ in range(2):
+        stored = write_image_set(spark, spark.createDataFrame(moved, schema), path)
+        assert sorted((r.uniqueID, r.species, bytes(r.image)) for r in stored.collect()) == [
+            ("1", "b/c", b"xyz"), ("2", "b/c", b"abc")]
+
+
+def test_split_of_a_species_with_a_separator(spark):
+    from sporeline.operators.ingest import ingest_fetched_images
+    plan = spark.createDataFrame([("7", "x/y", "u", "store/set/train/x/y/7.jpg")],
+                                 "uniqueID string, species string, identifier string, path string")
+    fetched = spark.createDataFrame([], "url string, attempt int, status_code int, body binary, fetched_at timestamp")
+    row = ingest_fetched_images(plan, fetched).first()
+    assert (row["split"], row["status"]) == ("train", "download_error")
