@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sporeline.llm.stages import id_and_text
+from sporeline.llm.stages import bound_text_batches, id_and_text
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGNED = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -141,6 +141,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret
 
     Overlapping secrets become one mask. Texts without secrets, nulls included, stay as they are.
     """
+    bound_text_batches(docs.sparkSession)
     columns = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text_col)
     columns[at] = "text"

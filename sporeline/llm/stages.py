@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporeline.session import scratch_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_PER_BATCH = 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
@@ -18,8 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Send at most ROWS_PER_BATCH texts to a Python worker at once, unless the session sets its own number.
+
+    Spark's default of 10,000 rows can put a whole file split of texts into one batch, which the
+    executor and the worker both hold.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, str(ROWS_PER_BATCH))
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns a text job needs, under fixed names; other columns cannot clash."""
+    bound_text_batches(docs.sparkSession)
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
 
 
