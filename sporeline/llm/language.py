@@ -109,8 +109,13 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     """
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"), docs[lang_col].alias("lang"))
     rows = rows.where("lang is not null and text is not null and text <> ''")
+    # Hashes spread evenly, so the lowest of a language lie in a known share of their range; only
+    # those rows are ranked. The totals have a row per language, as the model does.
+    totals = rows.groupBy("lang").agg(F.count("*").alias("total"))
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("k", F.row_number().over(draw))
+    chosen = (rows.select("doc_id", "lang").join(F.broadcast(totals), "lang")
+              .where(f"xxhash64(doc_id) / pow(2, 64) + 0.5 <= {2 * docs_per_language} / total")
+              .withColumn("k", F.row_number().over(draw))
               .where(F.col("k") <= docs_per_language).select("doc_id", "lang"))
     sample = (rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
               .mapInArrow(_features_of, "lang string, x binary").toPandas())
