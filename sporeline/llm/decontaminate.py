@@ -1,8 +1,8 @@
 """Find benchmark items in training texts, also when the copies were edited.
 
-Rare runs of words seed the search: of every few consecutive runs of an item the one found in the
-fewest documents is kept, so an item stays findable however often its passage was copied. Around
-each seed, a Smith-Waterman alignment on words scores the passage against the whole item.
+Every run of three words of an item seeds the search, so a copy is found wherever edits left three
+words in a row. Around the seeds, a Smith-Waterman alignment on words scores the passage against the
+whole item; passages that hold too few of the item's words to reach the score are not aligned.
 
 The items are the query set. They are sent to the tasks in blocks of bounded size and the
 documents are scanned in place, so no text is shuffled and a hot passage cannot pile up anywhere.
@@ -22,8 +22,6 @@ from sporeline.llm.stages import id_and_text
 from sporeline.llm.words import shingle_hashes, span_hashes, text_slices, word_spans
 
 SEED_WORDS = 3
-#: One of this many consecutive runs of an item is a seed.
-SEED_WINDOW = 4
 BLOCK_BYTES = 8 << 20
 MISMATCH, GAP = 0.5, 0.5
 _SPLIT = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
@@ -51,10 +49,7 @@ class SeedIndex:
         flat = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(flat, kind="stable")
         self.item, self.place = self.item[order], self.place[order]
-        self._index(flat[order])
-
-    def _index(self, flat: np.ndarray) -> None:
-        self.grams, self.first = np.unique(flat, return_index=True)
+        self.grams, self.first = np.unique(flat[order], return_index=True)
         self.first = np.append(self.first, len(flat))
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         self.present[(self.grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
@@ -68,19 +63,6 @@ class SeedIndex:
         same = self.grams[slot] == hashes[at]
         return at[same], slot[same]
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Keep, of every SEED_WINDOW consecutive n-grams of an item, the one in the fewest documents."""
-        flat = np.repeat(np.arange(len(self.grams)), np.diff(self.first))
-        kept = np.zeros(len(flat), bool)
-        order = np.lexsort((self.place, self.item))
-        bounds = np.searchsorted(self.item[order], np.arange(len(self.items) + 1))
-        for a, b in zip(bounds, bounds[1:]):
-            counts = frequency[flat[order[a:b]]]
-            for k in range(max(1, b - a - SEED_WINDOW + 1) if b > a else 0):
-                kept[order[a + k + int(np.argmin(counts[k:k + SEED_WINDOW]))]] = True
-        self.item, self.place = self.item[kept], self.place[kept]
-        self._index(self.grams[flat[kept]])
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Smith-Waterman on words: best local score, and where the aligned part starts and ends in ``passage``.
@@ -104,20 +86,6 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return score, end - length, end
 
 
-def _document_frequency(index):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = index.value
-        total = np.zeros(len(seeds.grams), np.int64)
-        for batch in batches:
-            for _, _, _, _, words, first in _words(batch.column(1)):
-                at, slot = seeds.find(shingle_hashes(words, SEED_WORDS))
-                row = np.searchsorted(first, at, "right")
-                total += np.bincount(np.unique(row * len(total) + slot) % max(1, len(total)), minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.record_batch({"slot": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
-    return count
-
-
 def _passages(seeds: SeedIndex, words: np.ndarray, at: np.ndarray, slot: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Item, first and last word of each stretch of one document that a seed makes worth aligning."""
     size = seeds.first[slot + 1] - seeds.first[slot]
@@ -154,6 +122,9 @@ def _aligned(index, min_score: float):
                     own = words[base:first[doc[a] + 1]]
                     best: dict[int, tuple[float, int, int]] = {}
                     for i, low, high in _passages(seeds, own, at[a:b] - base, slot[a:b]):
+                        # No alignment scores more than the item's words that occur in the passage.
+                        if np.isin(seeds.items[i], own[low:high]).sum() / len(seeds.items[i]) < min_score:
+                            continue
                         score, start, end = align(seeds.items[i], own[low:high])
                         score /= len(seeds.items[i])
                         if score >= min_score and score > best.get(i, (0,))[0]:
@@ -175,8 +146,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     One row per document and item: both ids, ``score`` (aligned words less the edits, as a share of
     the item's words; 1 for a whole copy) and the ``passage`` found, in lower case. Case and
-    punctuation are ignored. Null texts and items of fewer than three words match nothing;
-    items with equal texts are each reported.
+    punctuation are ignored. A copy needs three unchanged words in a row. Null texts and items of
+    fewer than three words match nothing; items with equal texts are each reported.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
@@ -191,12 +162,6 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         for item in items.where(F.pmod(F.xxhash64("item_text"), F.lit(blocks)) == block).collect():
             by_text.setdefault(item["item_text"], []).append(item["item_id"])
         seeds = SeedIndex(list(by_text), list(range(len(by_text))))
-        grams = spark.sparkContext.broadcast(seeds)
-        counted = (texts.mapInArrow(_document_frequency(grams), "slot bigint, n bigint")
-                   .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-        frequency = np.zeros(len(seeds.grams), np.int64)
-        frequency[counted["slot"]] = counted["n"]
-        seeds.keep_rare(frequency)
         index = spark.sparkContext.broadcast(seeds)
         names = spark.createDataFrame([(k, i) for k, same in enumerate(by_text.values()) for i in same],
                                       f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
