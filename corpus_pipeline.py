@@ -18,9 +18,16 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no recognisable language."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id")
+    """Drop documents without letters and those in no recognisable language.
+
+    If no document names its language, none can be recognised, and all texts with letters stay.
+    """
+    model = language.fit_languages(docs)
+    if model.languages:
+        found = language.identify_languages(docs, model)
+        rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id")
+    else:
+        rejected = docs.where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")).select("doc_id")
     return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
