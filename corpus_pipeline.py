@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = jaccard.near_duplicate_components(docs)
+    groups = jaccard.near_duplicate_components(docs, size=5, percent=80)
     surplus = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(stored(surplus, "surplus"), "doc_id", "left_anti").select(docs.columns)
 
