@@ -19,9 +19,12 @@ ASSIGNED_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 
-#: A candidate for the entropy test is a run of key characters of this length or more with a digit in it.
+#: A candidate for the entropy test is a run of key characters of this length or more, with a digit in it or of letters alone.
 WINDOW = 20
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}|[A-Za-z]{20,}(?![A-Za-z0-9+/_-]))")
+#: Letters alone need this many bits per character, and at least this share of capitals and of small
+#: letters: joined words such as NamesInCode have fewer capitals than random keys.
+LETTER_BITS, LEAST_CASE_SHARE = 3.6, 0.3
 #: Character classes, the narrowest first, with the bits per character that a window needs.
 CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
            (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.6), (re.compile(r"[0-9A-Za-z]+"), 3.8), (re.compile(r".+"), 3.9))
@@ -71,7 +74,13 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         run = m.group()
         if allowed.fullmatch(run):
             continue
-        bits = next(bits for form, bits in CLASSES if form.fullmatch(run))
+        if run.isalpha():
+            capitals = sum(map(str.isupper, run)) / len(run)
+            if not LEAST_CASE_SHARE <= capitals <= 1 - LEAST_CASE_SHARE:
+                continue
+            bits = LETTER_BITS
+        else:
+            bits = next(bits for form, bits in CLASSES if form.fullmatch(run))
         for a, b in dense_windows(run, bits):
             a, b = a + m.start(), b + m.start()
             if not any(a < end and start < b for start, _, end in known):
