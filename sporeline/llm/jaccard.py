@@ -71,18 +71,28 @@ def _lists(rows: list[np.ndarray], kind) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _frequent_slots(size: int):
-    """Count n-grams by hash slot; each task reports the slots that stand out from its mean."""
+def _slot_counts(size: int):
+    """Count n-grams by hash slot."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for _, hashes, _ in _shingles(batch.column(0), size):
                 counts += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(counts > 4 * counts.mean() + 16)
-        yield pa.record_batch({"slot": pa.array(slots, pa.int64()), "n": pa.array(counts[slots], pa.int64())})
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch({"slot": pa.array(slots, pa.int32()), "n": pa.array(counts[slots], pa.int64())})
     return count
 
 
+def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
+    """Per hash slot, 0 or the binary logarithm of its n-grams in all texts if they stand out from the mean."""
+    found = (texts.select("text").mapInArrow(_slot_counts(size), "slot int, n bigint")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    frequent = counts > 4 * counts.mean() + 16
+    return np.where(frequent, np.log2(np.maximum(counts, 1)), 0).astype(np.uint8)
+
+
 def _signatures(classes, size: int, percent: int):
     """Per document: set size, key of the whole set, prefix in rare-first order, parity sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +198,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    slots = (texts.select("text").mapInArrow(_frequent_slots(size), "slot bigint, n bigint")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    classes = np.zeros(SLOTS, np.uint8)
-    if len(slots):
-        classes[slots["slot"]] = np.minimum(np.log2(slots["n"].to_numpy()), 62).astype(np.uint8)
-    ranks = spark.sparkContext.broadcast(classes)
+    ranks = spark.sparkContext.broadcast(frequency_classes(texts, size))
     signed = stored(texts.mapInArrow(_signatures(ranks, size, percent),
                                      f"doc_id {id_type}, n bigint, set_key binary, prefix array<bigint>, "
                                      "sketch array<bigint>, wide array<bigint>"), "signatures")
