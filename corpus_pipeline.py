@@ -17,31 +17,47 @@ from sporeline.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a ``row_key`` each, as ids can be missing or repeated; written, so the keys stay the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The rows whose key is not among the rejected ones, without their keys."""
+    return rows.join(stored(rejected, name), "row_key", "left_anti").drop("row_key")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in no recognisable language.
 
     If no document names its language, none can be recognised, and all texts with letters stay.
     """
-    model = language.fit_languages(docs)
-    if model.languages:
-        found = language.identify_languages(docs, model)
-        rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id")
-    else:
-        rejected = docs.where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")).select("doc_id")
-    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    model = language.fit_languages(rows, id_col="row_key")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(rows, model, id_col="row_key")
+    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    return without(rows, rejected.select(F.col("doc_id").alias("row_key")), "rejected").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = jaccard.near_duplicate_components(docs, size=5, percent=80)
-    surplus = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(stored(surplus, "surplus"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = jaccard.near_duplicate_components(rows, id_col="row_key", size=5, percent=80)
+    linked = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_key"), "component_id"), "linked")
+    linked = linked.unionByName(linked.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (linked.join(rows.select("row_key", "doc_id"), "row_key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
+    return without(rows, linked.select("row_key").join(kept, "row_key", "left_anti"), "surplus").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
-    leaks = decontaminate.find_benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    leaks = decontaminate.find_benchmark_leaks(rows, read_table(spark, data_dir, "benchmark"), id_col="row_key")
+    return without(rows, leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaks").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
