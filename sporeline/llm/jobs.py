@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.llm import (chunk_digests, decontaminate, jaccard, language, packing, prefix_counts, quality, records,
-                           secrets, shards)
+from sporeline.llm import (chunk_digests, decontaminate, exact_copies, jaccard, language, packing, prefix_counts, quality,
+                           records, secrets, shards)
 from sporeline.llm.encode import tokenizer_path
 from sporeline.llm.stages import fold
 from sporeline.session import scratch_path
@@ -73,3 +73,8 @@ def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "token-records")
     records.write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer_path("byte_bpe_50k.json"))
     return records.read_token_records(spark, folder, with_ids=False)
+
+
+def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row of each group of documents with equal texts stays."""
+    return exact_copies.find_exact_copies(read_table(spark, data_dir, "documents"))
