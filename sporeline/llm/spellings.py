@@ -56,6 +56,16 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount(at.ravel(), minlength=rows * AXES), 255).reshape(rows, AXES).astype(np.int16)
 
 
+def _by_counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct letter counts of some words, the words in their order, and where those of each begin."""
+    points = letter_counts(codes)
+    packed = points.astype(np.uint8).view(np.uint64)
+    order = np.lexsort(packed.T)
+    packed = packed[order]
+    first = np.flatnonzero(np.append(True, (packed[1:] != packed[:-1]).any(axis=1)))
+    return points[order[first]], order, np.append(first, len(order))
+
+
 def _codes(words: list[str]) -> np.ndarray:
     """Words of one length as rows of Latin-1 codes."""
     return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
@@ -166,13 +176,9 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _near_pairs(words: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of pairs (row of ``others``, row of ``words``) that are one edit apart; a pair within ``words`` comes twice."""
-    points, of = np.unique(letter_counts(words), axis=0, return_inverse=True)
-    by_point = np.argsort(of, kind="stable")
-    first = np.searchsorted(of[by_point], np.arange(len(points) + 1))
+    points, by_point, first = _by_counts(words)
     tree = Tree(points)
-    searched, asks = np.unique(letter_counts(others), axis=0, return_inverse=True)
-    by_search = np.argsort(asks, kind="stable")
-    first_ask = np.searchsorted(asks[by_search], np.arange(len(searched) + 1))
+    searched, by_search, first_ask = _by_counts(others)
     for at in range(0, len(searched), BLOCK):
         query, point = tree.within(searched[at:at + BLOCK], 2)
         pair, word = _spread(np.arange(len(point)), first[point], first[point + 1])
