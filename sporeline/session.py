@@ -65,6 +65,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job, deleted as soon as nothing needs them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``; a table under the same name is deleted once the new one is written."""
+        before, path = self.paths.get(name), scratch_path(self.spark, name)
+        df.write.parquet(path)
+        self.paths[name] = path
+        self._delete(before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._delete(self.paths.pop(name, None))
+
+    def keep_only(self, name: str) -> None:
+        """Delete all tables but one, such as the job's result."""
+        self.drop(*[n for n in self.paths if n != name])
+
+    def _delete(self, path: str | None) -> None:
+        """Delete a folder that ``store`` made."""
+        if path:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on any file system Spark can read; a failing file system raises its error."""
     jvm = spark.sparkContext._jvm
