@@ -1,7 +1,7 @@
 """Find benchmark items in training texts, also when the copies were edited.
 
-Every run of three words of an item seeds the search, so a copy is found wherever edits left three
-words in a row. Around the seeds, a Smith-Waterman alignment on words scores the passage against the
+An item's rare runs of three words seed the search, so a copy is found wherever edits left such words in
+a row; phrases that many items share are no seeds. Around the seeds, a Smith-Waterman alignment on words scores the passage against the
 whole item; passages that hold too few of the item's words to reach the score are not aligned.
 
 The items are the query set. They are sent to the tasks in blocks of bounded size and the
@@ -22,21 +22,43 @@ from sporeline.llm.stages import id_and_text
 from sporeline.llm.words import shingle_hashes, span_hashes, text_slices, word_spans
 
 SEED_WORDS = 3
+#: A run in more items than this is no seed, unless it takes away more than a third of an item's runs.
+COMMON_ITEMS, LEAST_SEEDS = 20, 2 / 3
 BLOCK_BYTES = 8 << 20
 MISMATCH, GAP = 0.5, 0.5
 _SPLIT = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _FILTER_BITS = 22
 
 
+def _split_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Make each Chinese or Japanese character a word of its own, as these texts have no spaces."""
+    lead = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(lead):
+        return starts, ends
+    cuts = np.unique(np.concatenate([starts, lead, lead + 3]))
+    word = np.searchsorted(starts, cuts, "right") - 1
+    inside = cuts < ends[word]
+    cuts, word = cuts[inside], word[inside]
+    return cuts, np.minimum(np.append(cuts[1:], len(data)), ends[word])
+
+
 def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice: first row, bytes, word starts, ends, hashes, and the rows' bounds among the words."""
     for row, data, offsets in text_slices(pc.utf8_lower(column)):
-        starts, ends, first = word_spans(data, offsets, _SPLIT)
-        yield row, data, starts, ends, span_hashes(data, starts, ends), first
+        starts, ends = _split_characters(data, *word_spans(data, offsets, _SPLIT)[:2])
+        yield row, data, starts, ends, span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def _is_seed(grams: list[np.ndarray]) -> list[np.ndarray]:
+    """Per item, which of its n-grams are rare among the items; all, if too few are."""
+    found, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, grams)]), return_counts=True)
+    common = found[items > COMMON_ITEMS]
+    rare = [~np.isin(g, common) for g in grams]
+    return [r if r.sum() >= LEAST_SEEDS * len(r) else np.ones(len(r), bool) for r in rare]
 
 
 class SeedIndex:
-    """The n-grams of a block of items, looked up by hash."""
+    """The rare n-grams of a block of items, looked up by hash."""
 
     def __init__(self, texts: list[str], ids: list):
         hashes, first = [], [0]
@@ -46,7 +68,8 @@ class SeedIndex:
         grams = [shingle_hashes(h, SEED_WORDS) for h in hashes]
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         self.place = np.concatenate([np.zeros(0, np.int64)] + [np.arange(len(g)) for g in grams])
-        flat = np.concatenate([np.zeros(0, np.uint64), *grams])
+        flat, seed = np.concatenate([np.zeros(0, np.uint64), *grams]), np.concatenate([np.zeros(0, bool), *_is_seed(grams)])
+        flat, self.item, self.place = flat[seed], self.item[seed], self.place[seed]
         order = np.argsort(flat, kind="stable")
         self.item, self.place = self.item[order], self.place[order]
         self.grams, self.first = np.unique(flat[order], return_index=True)
@@ -146,7 +169,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     One row per document and item: both ids, ``score`` (aligned words less the edits, as a share of
     the item's words; 1 for a whole copy) and the ``passage`` found, in lower case. Case and
-    punctuation are ignored. A copy needs three unchanged words in a row. Null texts and items of
+    punctuation are ignored. A copy needs three unchanged words in a row that few other items have.
+    Chinese and Japanese characters count as words. Null texts and items of
     fewer than three words match nothing; items with equal texts are each reported.
     """
     spark = docs.sparkSession

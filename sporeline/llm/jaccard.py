@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sporeline.llm.stages import connected_components, id_and_text, stored
+from sporeline.llm.stages import connected_components, id_and_text
 from sporeline.llm.words import LOWER, mix, shingle_hashes, span_hashes, text_slices, word_spans
+from sporeline.session import Scratch
 
 #: Counters for the frequency of n-grams; they only decide the order, so collisions are harmless.
 SLOTS = 1 << 20
@@ -158,8 +159,9 @@ def _folded(wide: str, other: str) -> str:
             f"zip_with(slice({wide}, 1, {half}), slice({wide}, {half} + 1, {half}), (x, y) -> x ^ y), {wide})")
 
 
-def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
+def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int,
+            scratch: Scratch, name: str) -> DataFrame:
+    """The pairs (a, b) of units that reach the threshold, checked on their whole sets; stored as ``name``."""
     side = "unit as {0}, n as n{0}, sketch as s{0}, wide as w{0}"
     near = (pairs.distinct()
             .join(units.selectExpr(*side.format("a").split(", ")), "a")
@@ -170,20 +172,23 @@ def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str,
                                          "0, (s, x) -> s + x), 0)"))
             .where(f"100 * (na + nb - differ) >= {percent} * (na + nb + differ)")
             .select("a", "b", "na", "nb"))
-    near = stored(near, "near-pairs")
+    near = scratch.store(near, "near-pairs")
     wanted = near.select(F.col("a").alias("unit")).unionByName(near.select(F.col("b").alias("unit"))).distinct()
     slot = f"cast(pmod(xxhash64({{}}), {PICK_SLOTS}) as int)"
     picked = np.zeros(PICK_SLOTS, bool)
     picked[wanted.select(F.expr(slot.format("unit")).alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
     picks = texts.sparkSession.sparkContext.broadcast(picked)
-    sets = stored(texts.withColumn("slot", F.expr(slot.format("doc_id")))
+    sets = scratch.store(texts.withColumn("slot", F.expr(slot.format("doc_id")))
                   .mapInArrow(_whole_sets(picks, size), f"unit {id_type}, items array<bigint>")
                   .join(wanted, "unit", "left_semi"), "whole-sets")
-    return (near.join(sets.select(F.col("unit").alias("a"), F.col("items").alias("ia")), "a")
-            .join(sets.select(F.col("unit").alias("b"), F.col("items").alias("ib")), "b")
-            .withColumn("both", F.size(F.array_intersect("ia", "ib")))
-            .where(f"100 * both >= {percent} * (na + nb - both)")
-            .select("a", "b"))
+    found = (near.join(sets.select(F.col("unit").alias("a"), F.col("items").alias("ia")), "a")
+             .join(sets.select(F.col("unit").alias("b"), F.col("items").alias("ib")), "b")
+             .withColumn("both", F.size(F.array_intersect("ia", "ib")))
+             .where(f"100 * both >= {percent} * (na + nb - both)")
+             .select("a", "b"))
+    found = scratch.store(found, name)
+    scratch.drop("near-pairs", "whole-sets")
+    return found
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -198,14 +203,17 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     texts = id_and_text(docs, id_col, text_col)
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    scratch = Scratch(spark)
     ranks = spark.sparkContext.broadcast(frequency_classes(texts, size))
-    signed = stored(texts.mapInArrow(_signatures(ranks, size, percent),
+    signed = scratch.store(texts.mapInArrow(_signatures(ranks, size, percent),
                                      f"doc_id {id_type}, n bigint, set_key binary, prefix array<bigint>, "
                                      "sketch array<bigint>, wide array<bigint>"), "signatures")
-    units = stored(signed.where("n > 0 and doc_id is not null").groupBy("set_key")
+    units = scratch.store(signed.where("n > 0 and doc_id is not null").groupBy("set_key")
                    .agg(F.min("doc_id").alias("unit"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
                         F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
                    .withColumn("group_key", F.xxhash64("n", "prefix")), "units")
+    sets = scratch.store(signed.select("doc_id", "n", "set_key"), "documents")
+    scratch.drop("signatures")
     groups = units.groupBy("group_key").agg(F.min("unit").alias("g"), F.first("n").alias("n"),
                                             F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     lists = groups.select("g", "group_key", "n", "members", F.explode("prefix").alias("token"))
@@ -213,14 +221,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     shared = lists.groupBy("token").agg(
         F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"), F.sum("members").alias("units"),
         F.expr(f"bit_or({own_size})").alias("sizes"), F.expr(f"bit_xor({own_size})").alias("odd_sizes"))
-    lists = stored(lists.join(shared.where("groups > 1"), "token").where(_has_partner(own_size))
+    lists = scratch.store(lists.join(shared.where("groups > 1"), "token").where(_has_partner(own_size))
                    .drop("sizes", "odd_sizes"), "shared-prefixes")
 
     stars = lists.where(f"g <> pivot.g and 100 * pivot.n >= {percent} * n").select(F.col("g").alias("a"), F.col("pivot.g").alias("b"))
     inner = (units.join(groups.where("members > 1").select("group_key", "g"), "group_key")
              .where("unit <> g").select(F.col("unit").alias("a"), F.col("g").alias("b")))
-    links = stored(_linked(stars.unionByName(inner), units, texts, id_type, size, percent), "links-found")
-    parts = connected_components(links)
+    links = _linked(stars.unionByName(inner), units, texts, id_type, size, percent, scratch, "links-found")
+    parts = connected_components(links, scratch)
 
     # Lists whose groups are not all in one component yet, and groups with members apart.
     member = (units.join(parts, units["unit"] == parts["node"], "left")
@@ -230,18 +238,20 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                          .join(member, "group_key"), allowMissingColumns=True))
     sizes = rows.groupBy("token", "part").agg(F.count("*").alias("c"))
     main = sizes.groupBy("token").agg(F.max_by("part", "c").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = stored(rows.join(main, "token").select("token", "unit", "n", "sketch", "part", "main"), "lists-apart")
+    rows = scratch.store(rows.join(main, "token").select("token", "unit", "n", "sketch", "part", "main"), "lists-apart")
     left, right = rows.where("part <> main").alias("l"), rows.alias("r")
     rest = (left.join(right, F.expr(f"l.token = r.token and l.part <> r.part and 100 * l.n >= {percent} * r.n "
                                     f"and 100 * r.n >= {percent} * l.n and (r.part = r.main or l.unit < r.unit) "
                                     f"and {_may_reach(percent, 'l.sketch', 'r.sketch', 'l.n', 'r.n')}"))
             .select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b")))
     if not rows.isEmpty():
-        late = stored(_linked(rest, units, texts, id_type, size, percent), "links-found-late")
+        late = _linked(rest, units, texts, id_type, size, percent, scratch, "links-found-late")
         if not late.isEmpty():
-            parts = connected_components(links.unionByName(late))
+            parts = connected_components(links.unionByName(late), scratch, "all-components")
 
     label = (units.join(parts, units["unit"] == parts["node"], "left")
              .select("set_key", F.coalesce("component", "unit").alias("part")))
-    return (signed.join(label, "set_key", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("part", "doc_id").alias("component_id")))
+    found = scratch.store(sets.join(label, "set_key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("part", "doc_id").alias("component_id")), "near-duplicates")
+    scratch.keep_only("near-duplicates")
+    return found

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -38,6 +39,11 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
 
 
+def _normal(text: str) -> str:
+    """The form that the vocabulary's normaliser gives a text: composed, then lower case letter by letter."""
+    return "".join([c.lower() for c in unicodedata.normalize("NFC", text)])
+
+
 class PrefixCounter(SegmentEncoder):
     """Holds, instead of a segment's ids, the change of the token count at each of its characters."""
 
@@ -106,10 +112,21 @@ class PrefixCounter(SegmentEncoder):
 
         Goes on from the prefix shared with the piece before, so pieces should come in order.
         """
-        text = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
+        text = self._lettered(piece)
         before, last, count, whole = self.latest
-        at = len(os.path.commonprefix((text, before)))
+        at = len(before) if text.startswith(before) else len(os.path.commonprefix((text, before)))
         del last[at + 1:], count[at + 1:], whole[at:]
+        self._extend(text, at, last, count, whole)
+        self.latest = text, last, count, whole
+        if len(text) == len(piece):
+            return whole[:]
+        return [whole[k - 1] for k in accumulate(len(c.encode()) for c in piece)]
+
+    def _lettered(self, piece: str) -> str:
+        return piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
+
+    def _extend(self, text: str, at: int, last: list[str], count: list[int], whole: list[int]) -> None:
+        """Carry the tables of a text's first ``at`` letters on to its end."""
         inner, final, apart = self.inner, self.final, self.apart
         for at in range(at + 1, len(text) + 1):
             closing = n = 0
@@ -131,17 +148,57 @@ class PrefixCounter(SegmentEncoder):
             last.append(new)
             count.append(n)
             whole.append(closing)
-        self.latest = text, last, count, whole
-        if len(text) == len(piece):
-            return whole[:]
-        return [whole[k - 1] for k in accumulate(len(c.encode()) for c in piece)]
+
+    def _ending(self, tables: tuple[str, list[str], list[int]], letters: int, tail: str) -> int:
+        """Token count of a piece's first letters with another tail, from the piece's tables."""
+        text, last, count = tables
+        low, tail, whole = max(0, letters - self.longest), self._lettered(tail), []
+        self._extend(text[low:letters] + tail, letters - low, last[low:letters + 1], count[low:letters + 1], whole)
+        return whole[-1]
 
     def _word(self, word: str) -> list[int]:
         """Token counts of all prefixes of one segment."""
-        plain = word.lower() if word.isascii() else "".join([c.lower() for c in word])
-        if not word.isascii() and (len(plain) != len(word) or not unicodedata.is_normalized("NFC", word) or not unicodedata.is_normalized("NFC", plain)):
-            texts = [word[:k] for k in range(1, len(word) + 1)]
-            return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = word.lower() if word.isascii() else _normal(word)
+        if word.isascii() or len(plain) == len(word) and unicodedata.is_normalized("NFC", word) and unicodedata.is_normalized("NFC", plain):
+            return self._counts(plain)
+        return self._composed(word)
+
+    def _composed(self, word: str) -> list[int]:
+        """Token counts of the prefixes of a segment whose characters combine to others, such as a letter and its accent.
+
+        Only a prefix that ends inside such a character differs from the whole, and only since the start of its last piece.
+        """
+        units = regex.findall(r"\X", word)
+        plain = "".join(map(_normal, units))
+        whole, pieces = [0, *self._counts(plain)], PIECE.finditer(plain)
+        counts, at, start, end, tables = [], 0, 0, 0, None
+        for unit in units:
+            own = _normal(unit)
+            while end < at:
+                start, end = next(pieces).span()
+                tables, letters, done = None, 0, start
+            for k in range(1, len(unit) + 1):
+                part = _normal(unit[:k])
+                if own.startswith(part):
+                    counts.append(whole[at + len(part)])
+                elif at - start <= 3:
+                    counts.append(whole[start] + self._counts(plain[start:at] + part)[-1])
+                else:
+                    # A piece this long has letters alone or signs alone; the part may go on with it.
+                    joined = 0 if plain[at - 1] == "'" else PIECE.match(plain[at - 1] + part).end() - 1
+                    n = whole[at]
+                    if joined:
+                        if not tables:
+                            self._piece(plain[start:end])
+                            tables = self.latest[0], self.latest[1][:], self.latest[2][:]
+                        letters, done = letters + len(self._lettered(plain[done:at])), at
+                        n = whole[start] + self._ending(tables, letters, part[:joined])
+                    counts.append(n + (self._counts(part[joined:])[-1] if part[joined:] else 0))
+            at += len(own)
+        return counts
+
+    def _counts(self, plain: str) -> list[int]:
+        """Token counts of all prefixes of a segment in normal form."""
         counts, before = [], 0
         for piece in PIECE.findall(plain):
             if piece.isspace():

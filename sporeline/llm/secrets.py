@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +30,9 @@ LETTER_BITS, LEAST_CASE_SHARE = 3.6, 0.3
 #: Character classes, the narrowest first, with the bits per character that a window needs.
 CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
            (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.6), (re.compile(r"[0-9A-Za-z]+"), 3.8), (re.compile(r".+"), 3.9))
-#: High-entropy strings that are not secrets: UUIDs, dates and times, paths and words joined by signs.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*",
-           r"(/?[A-Za-z]+|/?[0-9]+)([/_+-]([A-Za-z]+|[0-9]+))+/?", r".*example.*")
+#: High-entropy strings that are not secrets: UUIDs, dates and times, paths and words joined by signs, keys made for documentation.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-]?[0-9]+)*Z?",
+           r"(/?[A-Za-z]+|/?[0-9]+)([/_+-]([A-Za-z]+|[0-9]+))+/?", r"[A-Z0-9+/]*(?-i:EXAMPLE(KEY)?)")
 _C_LOG_C = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
@@ -69,7 +71,9 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_ID.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
-    known = list(found)
+    # The furthest end of the spans so far, by start: a later part is free if it lies beyond those that start before its end.
+    known = sorted((start, end) for start, _, end in found)
+    starts, ends = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in CANDIDATE.finditer(text):
         run = m.group()
         if allowed.fullmatch(run):
@@ -83,7 +87,8 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
             bits = next(bits for form, bits in CLASSES if form.fullmatch(run))
         for a, b in dense_windows(run, bits):
             a, b = a + m.start(), b + m.start()
-            if not any(a < end and start < b for start, _, end in known):
+            before = bisect_left(starts, b)
+            if not before or ends[before - 1] <= a:
                 found.append((a, 3, b))
     return sorted(found)
 

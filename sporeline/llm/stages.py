@@ -5,22 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.session import scratch_path
+from sporeline.session import Scratch
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ROWS_PER_BATCH = 1000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor costs no more than one stage.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound_text_batches(spark: SparkSession) -> None:
     """Send at most ROWS_PER_BATCH texts to a Python worker at once, unless the session sets its own number.
 
@@ -42,15 +32,15 @@ def fold(column: str, buckets: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % F.lit(buckets)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (a, b), as (node, component).
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours. Both aggregate before they shuffle; the number of
-    rounds grows with the logarithm of the longest path.
+    rounds grows with the logarithm of the longest path. The result is stored as ``name``.
     """
-    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                   "links")
+    links = scratch.store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                          name)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -59,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        links = stored(small.select("a", F.col("m").alias("b"))
-                       .unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-                       .distinct(), "links")
+        links = scratch.store(small.select("a", F.col("m").alias("b"))
+                              .unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+                              .distinct(), name)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
