@@ -7,8 +7,9 @@ Rare n-grams come first here, so texts that only share a common passage do not m
 1. Documents with equal sets count as one unit; units with equal prefixes and sizes form a group.
 2. Each prefix n-gram links its groups to one of them: a star, not all pairs. The pairs are
    checked against a parity sketch, which never rejects a true pair, then against the whole sets.
-3. What the links found so far leave apart under a shared n-gram is compared member by member,
-   so no link between two components is missed, while pairs inside a component are never listed.
+3. What the links found so far leave apart under a shared n-gram is compared with a few members of
+   its largest component, and what is still apart then member by member. So no link between two
+   components is missed, while pairs inside a component are never listed.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SLOTS = 1 << 20
 SKETCH_BITS = 512
 #: Slots of the filter that picks the documents whose whole sets are needed.
 PICK_SLOTS = 1 << 22
+#: Members of a large component that the others under an n-gram are compared with first, and how often.
+HUBS, HUB_ROUNDS = 8, 2
 
 
 def _shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -191,6 +194,35 @@ def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str,
     return found
 
 
+def _may_link(percent: int) -> str:
+    """Condition that the sizes and sketches of ``l`` and ``r`` allow the threshold."""
+    return f"100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n and {_may_reach(percent, 'l.sketch', 'r.sketch', 'l.n', 'r.n')}"
+
+
+def _lists_apart(lists: DataFrame, groups: DataFrame, units: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The units under each shared n-gram, and of each group, that are not all in one component yet.
+
+    ``part`` is a unit's component, ``main`` the largest under the n-gram (``token``).
+    """
+    member = (units.join(parts, units["unit"] == parts["node"], "left")
+              .select("unit", "group_key", "n", "sketch", F.coalesce("component", "unit").alias("part")))
+    rows = (lists.where("units > 2").select("token", "group_key").join(member, "group_key")
+            .unionByName(groups.where("members > 2").select(F.col("group_key").alias("token"), "group_key")
+                         .join(member, "group_key"), allowMissingColumns=True))
+    sizes = rows.groupBy("token", "part").agg(F.count("*").alias("c"))
+    main = sizes.groupBy("token").agg(F.max_by("part", "c").alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    return scratch.store(rows.join(main, "token").select("token", "unit", "n", "sketch", "part", "main"), "lists-apart")
+
+
+def _pairs_with_hubs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of the units outside a list's main component with a few random members of it."""
+    draws = [F.min(F.struct(F.xxhash64("unit", F.lit(HUBS * turn + k)).alias("draw"), F.struct("unit", "n", "sketch").alias("unit")))["unit"]
+             for k in range(HUBS)]
+    hubs = rows.where("part = main").groupBy("token").agg(F.array_distinct(F.array(*draws)).alias("hubs"))
+    pairs = rows.where("part <> main").alias("l").join(hubs.select("token", F.explode("hubs").alias("r")), "token")
+    return pairs.where(_may_link(percent)).select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               size: int = 3, percent: int = 90) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -230,19 +262,22 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     links = _linked(stars.unionByName(inner), units, texts, id_type, size, percent, scratch, "links-found")
     parts = connected_components(links, scratch)
 
-    # Lists whose groups are not all in one component yet, and groups with members apart.
-    member = (units.join(parts, units["unit"] == parts["node"], "left")
-              .select("unit", "group_key", "n", "sketch", F.coalesce("component", "unit").alias("part")))
-    rows = (lists.where("units > 2").select("token", "group_key").join(member, "group_key")
-            .unionByName(groups.where("members > 2").select(F.col("group_key").alias("token"), "group_key")
-                         .join(member, "group_key"), allowMissingColumns=True))
-    sizes = rows.groupBy("token", "part").agg(F.count("*").alias("c"))
-    main = sizes.groupBy("token").agg(F.max_by("part", "c").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = scratch.store(rows.join(main, "token").select("token", "unit", "n", "sketch", "part", "main"), "lists-apart")
+    # A few members of a list's largest component, drawn anew each round, find most of the links that
+    # its other members have. Only what is still apart then is compared with the whole list.
+    rows = _lists_apart(lists, groups, units, parts, scratch)
+    for turn in range(HUB_ROUNDS):
+        if rows.isEmpty():
+            break
+        near = _pairs_with_hubs(rows, turn, percent)
+        late = _linked(near, units, texts, id_type, size, percent, scratch, f"links-of-hubs-{turn}")
+        if late.isEmpty():
+            break
+        links = links.unionByName(late)
+        parts = connected_components(links, scratch)
+        rows = _lists_apart(lists, groups, units, parts, scratch)
     left, right = rows.where("part <> main").alias("l"), rows.alias("r")
-    rest = (left.join(right, F.expr(f"l.token = r.token and l.part <> r.part and 100 * l.n >= {percent} * r.n "
-                                    f"and 100 * r.n >= {percent} * l.n and (r.part = r.main or l.unit < r.unit) "
-                                    f"and {_may_reach(percent, 'l.sketch', 'r.sketch', 'l.n', 'r.n')}"))
+    rest = (left.join(right, F.expr(f"l.token = r.token and l.part <> r.part and (r.part = r.main or l.unit < r.unit) "
+                                    f"and {_may_link(percent)}"))
             .select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b")))
     if not rows.isEmpty():
         late = _linked(rest, units, texts, id_type, size, percent, scratch, "links-found-late")
