@@ -2,8 +2,8 @@
 
 Images travel between stages as ``(height, width, pixels)`` with ``pixels`` the
 row-major RGB bytes, so every kernel is a small function of one image. PNG is
-decoded here (zlib inflate plus scanline unfiltering); JPEG needs Pillow,
-which is used when it is installed.
+decoded here (zlib inflate plus scanline unfiltering); JPEG files are read by
+Spark's own image source (``sporeline.sources.photos``).
 """
 
 from __future__ import annotations
@@ -144,6 +144,8 @@ def decode_png(body: bytes) -> np.ndarray:
             raise DecodeError("short image data")
         samples = _samples(_unfilter(raw, height, stride, bpp), width, channels, depth)
     else:
+        if raw.size * 8 < height * width * channels * depth:
+            raise DecodeError("short image data")
         samples = np.zeros((height, width, channels), dtype=np.int32)
         pos = 0
         for y0, x0, dy, dx in _ADAM7:
@@ -236,35 +238,36 @@ def jpeg_is_complete(body: bytes) -> bool:
     return False
 
 
-def decode_jpeg(body: bytes) -> np.ndarray:
-    if not jpeg_is_complete(body):
-        raise DecodeError("incomplete JPEG")
-    try:
-        from PIL import Image
-    except ImportError as exc:
-        raise RuntimeError("Reading the pixels of JPEG images needs Pillow; install it on all workers") from exc
-    import io
-    try:
-        with Image.open(io.BytesIO(body)) as im:
-            im.load()
-            return np.asarray(im.convert("RGB"), dtype=np.uint8)
-    except Exception as exc:
-        raise DecodeError("bad JPEG") from exc
-
-
-def decode_image(body: bytes | None) -> np.ndarray:
+def image_header(body: bytes | None) -> tuple[str, int, int] | None:
+    """Format, height and width of a complete image, as stored; None for anything else."""
     kind = sniff(body)
-    if kind == "png":
-        return decode_png(body)
-    if kind == "jpeg":
-        return decode_jpeg(body)
-    raise DecodeError(kind)
+    if kind == "png" and png_is_complete(body):
+        width, height = struct.unpack(">II", body[16:24])
+        return kind, height, width
+    if kind == "jpeg" and jpeg_is_complete(body):
+        at = 2
+        while True:
+            marker = body[at + 1]
+            if 0xC0 <= marker <= 0xCF and marker not in (0xC4, 0xC8, 0xCC):
+                return kind, *struct.unpack(">HH", body[at + 5:at + 9])
+            at += 1 if marker == 0xFF else 2 + int.from_bytes(body[at + 2:at + 4], "big")
+    return None
+
+
+def cell_means(values: np.ndarray, cells: int = 8) -> np.ndarray:
+    """Means of a plane over ``cells`` x ``cells`` equal parts; pixels on a border count by their share."""
+    def shares(size: int) -> np.ndarray:
+        cuts = np.arange(cells + 1) * size / cells
+        pixel = np.arange(size)
+        inside = np.minimum(cuts[1:, None], pixel + 1) - np.maximum(cuts[:-1, None], pixel)
+        return np.maximum(inside, 0) * cells / size
+    return shares(values.shape[0]) @ values @ shares(values.shape[1]).T
 
 
 def try_decode(body: bytes | None) -> np.ndarray | None:
-    """The pixels, or None for anything that is not a whole, well-formed image."""
+    """The pixels of a PNG, or None for anything that is not a whole, well-formed one."""
     try:
-        return decode_image(body)
+        return decode_png(body or b"")
     except (DecodeError, ValueError, IndexError, struct.error, zlib.error):
         return None
 

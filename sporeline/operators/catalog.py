@@ -126,6 +126,22 @@ def catalog_genus_gaps(image_features: DataFrame, catalog: DataFrame) -> DataFra
     return counts.join(catalog.select("species"), "species", "left_anti")
 
 
+RANKS = ("phylum", "class", "order", "family", "genus")
+
+
+def catalog_coverage(image_features: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per taxon of each rank, how many image-set species have a common name and a description.
+
+    Species without a catalog entry count under a null name in every rank.
+    """
+    known = enriched.select("species", *RANKS, (F.col("commonName") != "").alias("named"), (F.col("desc") != "").alias("described"))
+    taxa = F.explode(F.array(*[F.struct(F.lit(r).alias("rank"), F.col(r).alias("name")) for r in RANKS])).alias("taxon")
+    rows = image_features.select("species").distinct().join(known, "species", "left").select("named", "described", taxa)
+    return rows.groupBy("taxon.rank", "taxon.name").agg(
+        F.count("*").alias("n_classes"), F.count_if("named").alias("n_common_name"), F.count_if("described").alias("n_desc"),
+        F.count_if(F.col("named") & F.col("described")).alias("n_both"))
+
+
 def dataset_summary(image_features: DataFrame, compare_split: str = "train") -> DataFrame:
     """Samples and classes per split, flagging splits whose class set differs from train's."""
     pairs = image_features.select("split", "species").distinct()

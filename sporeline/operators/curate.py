@@ -167,6 +167,16 @@ def curate_manifest(occurrence: DataFrame, multimedia: DataFrame, k: int = TOP_K
     return curate_manifest_with_lines(occurrence, multimedia, k, holdout_years, phyla, tokens).drop("line_no")
 
 
+def manifest_release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Images that a newer manifest adds, removes, or gives another species or split."""
+    def side(manifest: DataFrame, name: str) -> DataFrame:
+        return manifest.select("uniqueID", F.struct("species", "split").alias(name))
+
+    both = side(old, "old").join(side(new, "new"), "uniqueID", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed")).otherwise(F.lit("changed"))
+    return both.select("uniqueID", change.alias("change"), *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("old", "new") for c in ("species", "split")])
+
+
 def manifest_split_summary(manifest: DataFrame) -> DataFrame:
     """Images and distinct classes per split."""
     return manifest.groupBy("split").agg(F.count(F.lit(1)).alias("n_images"),
@@ -263,3 +273,14 @@ SELECT gbifID, line_no,
 FROM (SELECT line_no, {_MAPPED_KEPT} FROM ({CURRENT_OCCURRENCES_SQL}))
 WHERE NOT (coalesce(phylum IN ('Basidiomycota', 'Ascomycota'), false) AND {_ALL_FILLED})
 """
+
+RELEASE_DIFF_SQL = f"""
+WITH o AS (WITH occurrence AS (SELECT * FROM main.occurrence WHERE lastInterpreted < TIMESTAMP '2025-01-01')
+           SELECT uniqueID, species, split FROM ({MANIFEST_SQL})),
+n AS (SELECT uniqueID, species, split FROM ({MANIFEST_SQL}))
+SELECT coalesce(o.uniqueID, n.uniqueID) AS uniqueID,
+       CASE WHEN o.uniqueID IS NULL THEN 'added' WHEN n.uniqueID IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.species AS old_species, o.split AS old_split, n.species AS new_species, n.split AS new_split
+FROM o FULL JOIN n ON o.uniqueID = n.uniqueID
+WHERE o.species IS DISTINCT FROM n.species OR o.split IS DISTINCT FROM n.split
+"""

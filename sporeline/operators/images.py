@@ -10,8 +10,11 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sporeline.functions import pixels as P
 from sporeline.functions.hashing import draw_u32
+from sporeline.sources.photos import decode_pngs, in_batches, is_jpeg, read_jpegs
 
 DECODED = T.StructType([
     T.StructField("height", T.IntegerType()),
@@ -49,11 +53,6 @@ def complete_image_udf(body: pd.Series) -> pd.Series:
     return body.map(lambda b: P.is_complete_image(None if b is None else bytes(b)))
 
 
-@pandas_udf(DECODED)
-def decode_udf(body: pd.Series) -> pd.DataFrame:
-    return _decoded_frame(P.try_decode(None if b is None else bytes(b)) for b in body)
-
-
 def _images(h: pd.Series, w: pd.Series, px: pd.Series):
     for hh, ww, p in zip(h, w, px):
         yield None if p is None else P.from_bytes(int(hh), int(ww), bytes(p))
@@ -133,9 +132,11 @@ def fetch_status(status_code: Column, body: Column) -> Column:
 
 
 def classify_fetches(fetch_responses: DataFrame) -> DataFrame:
-    final = final_responses(fetch_responses)
-    return final.select("url", F.col("attempt").alias("final_attempt"),
-                        fetch_status(F.col("status_code"), F.col("body")).alias("status"), "body")
+    """Outcome of each URL's last attempt; bodies are judged where they are read and never shuffled."""
+    status = fetch_status(F.col("status_code"), F.col("body")).alias("status")
+    last = F.max(F.struct("attempt", "fetched_at", status, "error")).alias("last")
+    return fetch_responses.groupBy("url").agg(last).select(
+        "url", F.col("last.attempt").alias("final_attempt"), "last.status", "last.error", "last.fetched_at")
 
 
 def fetch_status_counts(fetch_responses: DataFrame) -> DataFrame:
@@ -143,19 +144,24 @@ def fetch_status_counts(fetch_responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_urls")))
 
 
-def decode_fetched_images(fetch_responses: DataFrame) -> DataFrame:
-    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise.
+def decode_fetched_images(fetch_responses: DataFrame, side: int | None = None) -> DataFrame:
+    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise; ``side`` resizes it to a square.
 
-    The body of a 200 response is decoded once; a body that decodes is 'ok' and
-    one that does not is a 'decode_error', the same rule as the status check.
+    Each body of a 200 response is decoded once; one that decodes is 'ok' and one that does not
+    is a 'decode_error', the same rule as the status check.
     """
+    fetched = F.coalesce(F.col("status_code") == 200, F.lit(False))
+    photo = fetched & F.coalesce(is_jpeg("body"), F.lit(False))
     final = final_responses(fetch_responses)
-    fetched = F.col("status_code").isNotNull() & (F.col("status_code") == 200)
-    decoded = final.select("url", fetched.alias("_200"), decode_udf(F.when(fetched, F.col("body"))).alias("d"))
-    status = (F.when(~F.col("_200"), F.lit("download_error"))
-              .when(F.col("d.pixels").isNotNull(), F.lit("ok")).otherwise(F.lit("decode_error")))
-    return decoded.select("url", status.alias("status"), F.col("d.height").alias("height"),
-                          F.col("d.width").alias("width"), F.col("d.pixels").alias("pixels"))
+    plain = final.where(~photo).select(F.struct("url", fetched.alias("fetched")).alias("key"), F.when(fetched, F.col("body")).alias("body"))
+    plain = decode_pngs(plain, side).select("key.*", "height", "width", "pixels")
+    # Equal bodies are one file for the reader.
+    bodies = fetch_responses.where(photo).select(F.md5("body").alias("key"), "body").dropDuplicates(["key"])
+    photos = (final.where(photo).select("url", F.lit(True).alias("fetched"), F.md5("body").alias("key"))
+              .join(read_jpegs(bodies, side), "key", "left").drop("key"))
+    status = (F.when(~F.col("fetched"), F.lit("download_error"))
+              .when(F.col("pixels").isNotNull(), F.lit("ok")).otherwise(F.lit("decode_error")))
+    return plain.unionByName(photos).select("url", status.alias("status"), "height", "width", "pixels")
 
 
 def ok_images(fetch_responses: DataFrame) -> DataFrame:
@@ -217,15 +223,9 @@ SCALE_PRESETS = {
 
 def scale_pixels(images: DataFrame, presets: tuple[str, ...] = ("symmetric", "export")) -> DataFrame:
     """x * scale + bias per value (HWC layout kept), one row per image and preset."""
-    parts = []
-    for name in presets:
-        scale, bias = SCALE_PRESETS[name]
-        parts.append(images.select("url", F.lit(name).alias("preset"),
-                                   _scale_udf(scale, bias)("height", "width", "pixels").alias("values")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scaled = [F.struct(F.lit(name).alias("preset"), _scale_udf(*SCALE_PRESETS[name])("height", "width", "pixels").alias("values"))
+              for name in presets]
+    return images.select("url", F.explode(F.array(*scaled)).alias("scaled")).select("url", "scaled.*")
 
 
 def denormalize(normalized: DataFrame) -> DataFrame:
@@ -240,46 +240,35 @@ def denormalize(normalized: DataFrame) -> DataFrame:
 
 TENSOR_COLUMNS = ["url", "layout", "d0", "d1", "d2", "tensor"]
 
+def _with_tensors(flagged: DataFrame, make, layout: str, shape: tuple[int, int, int]) -> DataFrame:
+    """The draws of each image and its tensor, in batches of bounded size."""
+    draws = [c for c in flagged.columns if c not in ("height", "width", "pixels")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([*(batch.schema.field(c) for c in draws), pa.field("tensor", pa.binary())])
+            rows = ({**{c: row[c] for c in draws},
+                     "tensor": None if row["pixels"] is None else make(P.from_bytes(row["height"], row["width"], row["pixels"]), row)}
+                    for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)))
+            yield from in_batches(rows, schema, "tensor")
+
+    types = ", ".join(f"{c} {flagged.schema[c].dataType.simpleString()}" for c in draws)
+    sizes = [F.lit(n).alias(f"d{i}") for i, n in enumerate(shape)]
+    return flagged.mapInArrow(run, f"{types}, tensor binary").select(*draws, F.lit(layout).alias("layout"), *sizes, "tensor")
+
+
 def prepare_model_inputs(images: DataFrame, side: int = 224, seed: int = DEFAULT_SEED, epoch: int = 1,
                          train: Column | None = None) -> DataFrame:
     """Resize (antialiased) → random flips for training rows → channel standardization."""
     train = F.lit(True) if train is None else train
     hf, vf = flip_flags(seed, epoch)
-    flagged = images.withColumn("h_flip", hf & train).withColumn("v_flip", vf & train)
-    side_col = F.lit(side).cast("int")
-    return flagged.select("url", "h_flip", "v_flip", F.lit("CHW").alias("layout"), F.lit(3).alias("d0"),
-                          side_col.alias("d1"), side_col.alias("d2"),
-                          _prepare_udf(side)("height", "width", "pixels", "h_flip", "v_flip").alias("tensor"))
-
-
-def _prepare_udf(side: int):
-    @pandas_udf(T.BinaryType())
-    def prepare(h: pd.Series, w: pd.Series, px: pd.Series, hf: pd.Series, vf: pd.Series) -> pd.Series:
-        out = []
-        for img, a, b in zip(_images(h, w, px), hf, vf):
-            if img is None:
-                out.append(None)
-                continue
-            x = P.flip(P.resize_bytes(img, side, antialias=True), bool(a), bool(b))
-            out.append(P.normalize_chw(x).astype("<f4").tobytes())
-        return pd.Series(out, dtype=object)
-    return prepare
-
-
-def _augment_udf(side: int):
-    @pandas_udf(T.BinaryType())
-    def augment(h: pd.Series, w: pd.Series, px: pd.Series, hf: pd.Series, vf: pd.Series, k: pd.Series) -> pd.Series:
-        out = []
-        for img, a, b, kk in zip(_images(h, w, px), hf, vf, k):
-            if img is None:
-                out.append(None)
-                continue
-            x = P.scale_hwc(img, 1.0 / 127.5, -1.0)
-            x = P.resize(x, side, side, antialias=False)
-            x = P.rot90(P.flip(x, bool(a), bool(b)), int(kk))
-            out.append(np.ascontiguousarray(x, dtype="<f4").tobytes())
-        return pd.Series(out, dtype=object)
-    return augment
+    flagged = images.select("url", (hf & train).alias("h_flip"), (vf & train).alias("v_flip"), "height", "width", "pixels")
+
+    def make(image: np.ndarray, row: dict) -> bytes:
+        x = P.flip(P.resize_bytes(image, side, antialias=True), row["h_flip"], row["v_flip"])
+        return P.normalize_chw(x).astype("<f4").tobytes()
+
+    return _with_tensors(flagged, make, "CHW", (3, side, side))
 
 
 def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT_SEED, epoch: int = 1,
@@ -289,13 +278,14 @@ def augment_train_images(images: DataFrame, side: int = 224, seed: int = DEFAULT
     train = F.lit(True) if train is None else train
     hf, vf = flip_flags(seed, epoch)
     k = (F.pmod(draw_u32(seed, "rot90", F.lit(epoch), "url"), F.lit(4)) + 1).cast("int")
-    flagged = (images.withColumn("h_flip", hf & train).withColumn("v_flip", vf & train)
-               .withColumn("k", F.when(train, k).otherwise(F.lit(4))))
-    values = _augment_udf(side)("height", "width", "pixels", "h_flip", "v_flip", "k")
-    side_after = F.lit(side).cast("int")
-    return flagged.select("url", "h_flip", "v_flip", "k", F.lit("HWC").alias("layout"), side_after.alias("d0"),
-                          side_after.alias("d1"),
-                          F.lit(3).alias("d2"), values.alias("tensor"))
+    flagged = images.select("url", (hf & train).alias("h_flip"), (vf & train).alias("v_flip"), F.when(train, k).otherwise(F.lit(4)).alias("k"),
+                            "height", "width", "pixels")
+
+    def make(image: np.ndarray, row: dict) -> bytes:
+        x = P.resize(P.scale_hwc(image, 1.0 / 127.5, -1.0), side, side, antialias=False)
+        return np.ascontiguousarray(P.rot90(P.flip(x, row["h_flip"], row["v_flip"]), row["k"]), dtype="<f4").tobytes()
+
+    return _with_tensors(flagged, make, "HWC", (side, side, 3))
 
 
 def retry_candidates(fetch_responses: DataFrame, budget: int = 3) -> DataFrame:
@@ -322,9 +312,7 @@ def fetch_retry_report(fetch_responses: DataFrame) -> DataFrame:
     first response to the final one (to size retry budgets and timeouts)."""
     spans = (fetch_responses.groupBy("url")
              .agg(F.countDistinct("attempt").alias("n_attempts"), F.min("fetched_at").alias("_first")))
-    final = final_responses(fetch_responses).select(
-        "url", F.col("attempt").alias("final_attempt"), "fetched_at",
-        fetch_status(F.col("status_code"), F.col("body")).alias("status"), "error")
+    final = classify_fetches(fetch_responses)
     return final.join(spans, "url").select(
         "url", "n_attempts", "final_attempt", "status", "error",
         (F.unix_micros("fetched_at") - F.unix_micros("_first")).cast("double").alias("_us")).select(

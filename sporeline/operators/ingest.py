@@ -1,6 +1,6 @@
 """Ingest: planned downloads plus their fetch responses become stored RGB images.
 
-Decoding and resizing happen in one kernel so full-size rasters never become
+Decoding and resizing happen in one step so full-size rasters never become
 a column. The image set is written partitioned by split and species; writes
 are idempotent by uniqueID (a rewritten image replaces the stored one).
 """
@@ -14,46 +14,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from sporeline.functions import pixels as P
 from sporeline.functions.jpeg import encode_jpeg
 from sporeline.session import table_exists
-from sporeline.operators.images import DECODED, _decoded_frame, classify_fetches, kernel_partitions
+from sporeline.operators.images import decode_fetched_images
 
 INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "image"]
 
 
-def _decode_resize_udf(side: int):
-    @pandas_udf(DECODED)
-    def decode_resize(body: pd.Series) -> pd.DataFrame:
-        out = []
-        for b in body:
-            img = None if b is None else P.try_decode(bytes(b))
-            out.append(None if img is None else P.resize_bytes(img, side, antialias=True))
-        return _decoded_frame(out)
-    return decode_resize
-
-
 def ingest_fetched_images(plan: DataFrame, fetch_responses: DataFrame, size: int = 256) -> DataFrame:
     """One row per planned image: status of its URL's final response and, when 'ok', the
     image resized to size x size as RGB bytes."""
-    final = classify_fetches(fetch_responses).select(F.col("url").alias("identifier"), "status", "body")
-    # plan rows carry no image bytes: spreading them by URL sets the parallelism of the
-    # decode kernels whichever side the join broadcasts, without moving bodies again
-    spread = plan.repartition(kernel_partitions(plan.sparkSession), "identifier")
-    joined = spread.join(final, "identifier", "left")
-    decoded = _decode_resize_udf(size)(F.when(F.col("status") == "ok", F.col("body")))
+    final = decode_fetched_images(fetch_responses, size).withColumnsRenamed({"url": "identifier", "pixels": "image"})
     # the path ends in <split>/<species>/<uniqueID>.jpg, and a species name may itself hold a '/'
     folder = F.expr("left(path, char_length(path) - char_length(species) - char_length(uniqueID) - 6)")
-    rows = joined.select("uniqueID", "species", F.element_at(F.split(folder, "/"), -1).alias("split"),
-                         F.coalesce("status", F.lit("download_error")).alias("status"), decoded.alias("d"))
-    status = F.when((F.col("status") == "ok") & F.col("d.pixels").isNull(), F.lit("decode_error")).otherwise(
-        F.col("status"))
-    ok = status == "ok"
-    return rows.select("uniqueID", "species", "split", status.alias("status"),
-                       F.when(ok, F.col("d.height")).alias("height"), F.when(ok, F.col("d.width")).alias("width"),
-                       F.when(ok, F.col("d.pixels")).alias("image"))
+    rows = plan.withColumn("split", F.element_at(F.split(folder, "/"), -1)).join(final, "identifier", "left")
+    return rows.withColumn("status", F.coalesce("status", F.lit("download_error"))).select(INGEST_COLUMNS)
 
 
 def write_image_set(spark: SparkSession, images: DataFrame, path: str) -> DataFrame:

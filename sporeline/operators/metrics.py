@@ -10,6 +10,8 @@ training settings, so the fold never holds more than one run's epoch list.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,48 @@ def evaluate_topk_accuracy(logits: DataFrame, max_k: int = 5) -> DataFrame:
                                         F.avg("_loss").alias("mean_loss"))
 
 
+def class_error_report(logits: DataFrame) -> DataFrame:
+    """Per run and class: recall, precision, and the class that its images are most often mistaken for.
+
+    Everything follows from the counts of (label, prediction) pairs, which are as few as the mistakes' kinds.
+    """
+    pred = F.get(ranked_ids("species_logits", 1), 0).cast("int")
+    pairs = logits.select("run_id", "label", pred.alias("pred")).groupBy("run_id", "label", "pred").agg(F.count("*").alias("n"))
+    wrong = F.when(F.col("label") != F.col("pred"), F.struct((-F.col("n")).alias("n"), "pred"))
+    right = F.when(F.col("label") == F.col("pred"), F.col("n")).otherwise(F.lit(0))
+    sides = F.explode(F.array(F.struct(F.col("label").alias("class_id"), F.col("n").alias("images"), F.lit(0).cast("long").alias("predicted"),
+                                       right.alias("correct"), wrong.alias("mistake")),
+                              F.struct(F.col("pred").alias("class_id"), F.lit(0).cast("long").alias("images"), F.col("n").alias("predicted"),
+                                       F.lit(0).cast("long").alias("correct"), F.lit(None).cast("struct<n:bigint,pred:int>").alias("mistake"))))
+    found = pairs.select("run_id", sides.alias("s")).select("run_id", "s.*").groupBy("run_id", "class_id").agg(
+        F.sum("images").alias("n_images"), F.sum("predicted").alias("n_predicted"), F.sum("correct").alias("n_correct"),
+        F.min("mistake").alias("worst"))
+    return found.select("run_id", "class_id", "n_images", "n_predicted", "n_correct",
+                        F.expr("n_correct / nullif(n_images, 0)").alias("recall"),
+                        F.expr("n_correct / nullif(n_predicted, 0)").alias("precision"),
+                        F.col("worst.pred").alias("mistaken_for"), F.coalesce(-F.col("worst.n"), F.lit(0)).alias("n_mistaken"))
+
+
+def confidence_cutoffs(logits: DataFrame, targets: Sequence[float] = (0.8, 0.9, 0.95)) -> DataFrame:
+    """Per run and wanted accuracy, the lowest confidence from which on the named images reach it.
+
+    Confidences have six decimals, so a run has at most a million of them to add up, however many images it has.
+    """
+    sure = F.round(F.array_max(softmax("species_logits")), 6).alias("confidence")
+    right = (F.get(ranked_ids("species_logits", 1), 0) == F.col("label")).cast("long")
+    steps = (logits.select("run_id", sure, right.alias("right")).groupBy("run_id", "confidence")
+             .agg(F.count("*").alias("n"), F.sum("right").alias("right")))
+    run = Window.partitionBy("run_id")
+    down = run.orderBy(F.desc("confidence"))
+    steps = steps.select("run_id", "confidence", F.sum("n").over(down).alias("n_named"), F.sum("right").over(down).alias("n_right"),
+                         F.sum("n").over(run).alias("n_all"), F.explode(F.array(*map(F.lit, targets))).alias("target"))
+    reached = F.when(F.col("n_right") / F.col("n_named") >= F.col("target"), F.struct("confidence", "n_named", "n_right"))
+    best = steps.groupBy("run_id", "target").agg(F.min(reached).alias("best"), F.first("n_all").alias("n_all"))
+    return best.select("run_id", "target", F.col("best.confidence").alias("cutoff"), F.coalesce("best.n_named", F.lit(0)).alias("n_named"),
+                       (F.coalesce("best.n_named", F.lit(0)) / F.col("n_all")).alias("share_named"),
+                       (F.col("best.n_right") / F.col("best.n_named")).alias("accuracy"))
+
+
 # ---------------------------------------------------------------- per epoch
 
 def epoch_metrics(batch_log: DataFrame) -> DataFrame:
@@ -250,3 +294,17 @@ SELECT k.run_id, k.stage, CAST(CASE WHEN w.acc > 0 THEN w.epoch END AS INTEGER)
        CASE WHEN w.acc > 0 THEN w.acc END AS best_acc
 FROM (SELECT DISTINCT run_id, stage FROM v) k LEFT JOIN w USING (run_id, stage)
 """
+
+CLASS_ERROR_SQL = f"""
+WITH p AS (SELECT run_id, label, pred_id AS pred, count(*) AS n
+           FROM eval_logits JOIN ({TOPK_PREDICTIONS_SQL}) USING (eval_id) GROUP BY ALL),
+m AS (SELECT run_id, label, pred, n FROM p WHERE label <> pred
+      QUALIFY row_number() OVER (PARTITION BY run_id, label ORDER BY n DESC, pred) = 1),
+c AS (SELECT run_id, label AS class_id, n AS images, 0 AS predicted, CASE WHEN label = pred THEN n ELSE 0 END AS correct FROM p
+      UNION ALL SELECT run_id, pred, 0, n, 0 FROM p),
+s AS (SELECT run_id, class_id, CAST(sum(images) AS BIGINT) AS n_images, CAST(sum(predicted) AS BIGINT) AS n_predicted,
+             CAST(sum(correct) AS BIGINT) AS n_correct FROM c GROUP BY ALL)
+SELECT s.run_id, class_id, n_images, n_predicted, n_correct, n_correct / nullif(n_images, 0) AS recall,
+       n_correct / nullif(n_predicted, 0) AS precision, m.pred AS mistaken_for, coalesce(m.n, 0) AS n_mistaken
+FROM s LEFT JOIN m ON m.run_id = s.run_id AND m.label = s.class_id
+"""

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporeline.functions.hashing import url_id
+from sporeline.functions.hashing import draw_hex, url_id
 from sporeline.operators.curate import FIRST_MEDIA_PER_URL_SQL, MANIFEST_SQL
+from sporeline.operators.numbering import number_rows
 from sporeline.operators.picking import pick_exactly
 
 STORE_ROOT = "/data/imagesets"
@@ -93,6 +94,55 @@ def plan_image_downloads(manifest: DataFrame, index: DataFrame, split: str = "tr
     return picked.select("uniqueID", "species", "identifier", path.alias("path"))
 
 
+def schedule_image_fetches(plan: DataFrame, workers: int = 10, pause: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A worker and a start second for every planned image.
+
+    Each worker waits ``pause`` seconds between requests, and no slot before the last is left empty.
+    Images are dealt in a random order, so that one site's images don't follow each other.
+    """
+    drawn = plan.select("uniqueID", "identifier", draw_hex(seed, "schedule", "uniqueID").alias("draw"))
+    slots = number_rows(drawn, ["draw", "uniqueID"])
+    return slots.select("uniqueID", "identifier", (F.col("position") % workers).cast("int").alias("worker"),
+                        (F.floor(F.col("position") / workers) * pause).cast("long").alias("start_second"))
+
+
+def reconcile_image_store(index: DataFrame, manifest: DataFrame, root: str = STORE_ROOT) -> DataFrame:
+    """What to do with every stored image now that the manifest has changed: keep, move, refetch or remove it.
+
+    Of several files of one image in a dataset, one stays: a non-empty one first, then one in the right
+    folder, then the smallest path. ``new_path`` is where the image belongs; no two rows share one.
+    """
+    now = manifest.select("uniqueID", F.col("species").alias("_species")).distinct()
+    rows = index.join(now, "uniqueID", "left")
+    is_empty = F.coalesce("length", F.lit(0)) == 0
+    misplaced = ~F.col("species").eqNullSafe(F.col("_species"))
+    copies = Window.partitionBy("dataset", "uniqueID")
+    stays = F.min(F.struct(is_empty.alias("empty"), misplaced.alias("misplaced"), "path")).over(copies)["path"] == F.col("path")
+    action = (F.when(F.col("_species").isNull() | ~stays, F.lit("remove")).when(is_empty, F.lit("refetch"))
+              .when(misplaced, F.lit("move")).otherwise(F.lit("keep")))
+    target = F.concat_ws("/", F.lit(root.rstrip("/")), "dataset", "split", "_species", F.concat("uniqueID", F.lit(".jpg")))
+    return (rows.select("path", action.alias("action"), target.alias("target"))
+            .select("path", "action", F.when(F.col("action") != "remove", F.col("target")).alias("new_path")))
+
+
+def compile_image_credits(index: DataFrame, multimedia: DataFrame, dataset: str = TARGET_DATASET) -> DataFrame:
+    """Licences, creators and source pages of each non-empty image of a dataset, as sorted lists without repeats.
+
+    All media rows of an image's URL count. A row without a creator gives its rights holder.
+    """
+    images = index.where((F.col("dataset") == dataset) & (F.col("length") > 0)).select("uniqueID").distinct()
+    creator = F.coalesce(F.nullif("creator", F.lit("")), F.nullif("rightsHolder", F.lit("")))
+    stated = multimedia.select(url_id("identifier").alias("uniqueID"), F.explode(F.array(
+        F.struct(F.lit("licenses").alias("kind"), F.col("license").alias("text")),
+        F.struct(F.lit("creators").alias("kind"), creator.alias("text")),
+        F.struct(F.lit("pages").alias("kind"), F.col("references").alias("text")))).alias("s")).select("uniqueID", "s.*")
+    stated = stated.where("text <> ''").join(images, "uniqueID", "left_semi").distinct()
+    lists = [F.sort_array(F.collect_list(F.when(F.col("kind") == k, F.col("text")))).alias(k) for k in ("licenses", "creators", "pages")]
+    none = F.array().cast("array<string>")
+    found = images.join(stated.groupBy("uniqueID").agg(*lists), "uniqueID", "left")
+    return found.select("uniqueID", *[F.coalesce(k, none).alias(k) for k in ("licenses", "creators", "pages")])
+
+
 def quota_fill_report(manifest: DataFrame, index: DataFrame, split: str = "train", cap: int = CAP,
                       target: str = TARGET_DATASET, excluded: Sequence[str] = EXCLUDED_DATASETS) -> DataFrame:
     """Per species: candidates, eligible, stored, planned and the shortfall to the cap."""
@@ -212,3 +262,22 @@ SELECT path, dataset, species, uniqueID FROM ({INDEX_STORED_IMAGES_SQL})
 WHERE split = 'train' AND uniqueID IN (SELECT uniqueID FROM ({MANIFEST_SQL}) WHERE split = 'test')
 """
 
+RECONCILE_STORE_SQL = f"""
+WITH r AS (SELECT i.*, m.species AS now, coalesce(length, 0) = 0 AS empty, m.species IS DISTINCT FROM i.species AS misplaced
+           FROM ({INDEX_STORED_IMAGES_SQL}) i LEFT JOIN (SELECT DISTINCT uniqueID, species FROM ({MANIFEST_SQL})) m USING (uniqueID)),
+k AS (SELECT *, row_number() OVER (PARTITION BY dataset, uniqueID ORDER BY empty, misplaced, path) AS place FROM r),
+a AS (SELECT *, CASE WHEN now IS NULL OR place > 1 THEN 'remove' WHEN empty THEN 'refetch' WHEN misplaced THEN 'move'
+                     ELSE 'keep' END AS action FROM k)
+SELECT path, action, CASE WHEN action <> 'remove'
+       THEN '/data/imagesets/' || dataset || '/' || split || '/' || now || '/' || uniqueID || '.jpg' END AS new_path FROM a
+"""
+
+IMAGE_CREDITS_SQL = f"""
+WITH i AS (SELECT DISTINCT uniqueID FROM ({INDEX_STORED_IMAGES_SQL}) WHERE dataset = 'fungi_2024' AND length > 0),
+m AS (SELECT md5(identifier) AS uniqueID, nullif(license, '') AS license, nullif("references", '') AS page,
+             coalesce(nullif(creator, ''), nullif(rightsHolder, '')) AS creator FROM multimedia)
+SELECT uniqueID, coalesce(list_sort(list(DISTINCT license) FILTER (license IS NOT NULL)), []) AS licenses,
+       coalesce(list_sort(list(DISTINCT creator) FILTER (creator IS NOT NULL)), []) AS creators,
+       coalesce(list_sort(list(DISTINCT page) FILTER (page IS NOT NULL)), []) AS pages
+FROM i LEFT JOIN m USING (uniqueID) GROUP BY uniqueID
+"""

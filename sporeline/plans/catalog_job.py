@@ -115,3 +115,8 @@ def class_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, train images by observation year and their share."""
     from sporeline.plans.curation import curate_manifest
     return cat.class_drift_report(curate_manifest(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image-set species with a common name and a description, per taxon of each rank."""
+    return cat.catalog_coverage(_features(spark, data_dir), enrich_species_catalog(spark, data_dir))

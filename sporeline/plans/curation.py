@@ -6,6 +6,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sporeline.operators import curate
 from sporeline.sources.manifest_tsv import read_manifest_tsv, write_manifest_tsv
@@ -109,3 +110,10 @@ def orphan_media_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Media rows pointing to records absent from the observation export."""
     occ, mm = _exports(spark, data_dir)
     return curate.orphan_media_rows(mm, occ)
+
+
+def manifest_release_diff(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00 UTC") -> DataFrame:
+    """What records processed since the cutoff changed in the manifest."""
+    occ, mm = _exports(spark, data_dir)
+    before = occ.where(F.col("lastInterpreted") < F.lit(cutoff).cast("timestamp"))
+    return curate.manifest_release_diff(curate.curate_manifest(before, mm), curate.curate_manifest(occ, mm))

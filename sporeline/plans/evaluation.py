@@ -74,3 +74,13 @@ def save_topk_accuracy(spark: SparkSession, data_dir: str, models_root: str) ->
     cols = ["n_rows", *[f"top_{k}_acc" for k in range(1, 6)], "mean_loss"]
     save_run_metrics(per_run, models_root, cols)
     return spark.read.parquet(f"{models_root}/metrics")
+
+
+def class_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall, precision and the most frequent mistake per run and species class."""
+    return metrics.class_error_report(_logits(spark, data_dir))
+
+
+def confidence_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each run must be before its answers reach the wanted accuracies."""
+    return metrics.confidence_cutoffs(_logits(spark, data_dir))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sporeline.operators import curate, sampling, store
+from sporeline.session import scratch_path
 from sporeline.sources.tables import read_table
 
 
@@ -67,3 +68,21 @@ def observation_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations shown in both the training and the test folders of a dataset."""
     return store.observation_split_leaks(_index(spark, data_dir),
                                          curate.dedup_media_urls(read_table(spark, data_dir, "multimedia")))
+
+
+def schedule_image_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which worker requests each planned image, and when."""
+    return store.schedule_image_fetches(plan_image_downloads(spark, data_dir))
+
+
+def reconcile_image_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored images to keep, move, fetch again or remove."""
+    return store.reconcile_image_store(_index(spark, data_dir), _manifest(spark, data_dir))
+
+
+def compile_image_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits of every image of the stored dataset, written as JSON lines to publish with it."""
+    found = store.compile_image_credits(_index(spark, data_dir), read_table(spark, data_dir, "multimedia"))
+    folder = scratch_path(spark, "image-credits")
+    found.write.json(folder)
+    return spark.read.schema(found.schema).json(folder)

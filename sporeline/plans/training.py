@@ -7,6 +7,7 @@ session's shared checkpoint folder unless a folder is passed in.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from sporeline.sources.tables import read_table
 STAGE_TWO = H.FitSettings(epochs=40, batch_size=512, lr=1e-5)
 MLP_SETTINGS = H.FitSettings(epochs=20, batch_size=1024, lr=1e-3, rms_alpha=0.9, rms_eps=1e-7,
                              stop_rule="accuracy", stop_patience=10, stop_gain=0.005)
+#: The second stage has a lower rate and smaller batches, with the optimizer and stopping rule of the first.
+MLP_STAGE_TWO = replace(MLP_SETTINGS, epochs=40, batch_size=512, lr=5e-5)
 
 
 class Prepared:
@@ -53,14 +56,20 @@ def _name_array(names: list[str]):
     return F.array(*[F.lit(n) for n in names])
 
 
+def _label_map(prep: Prepared) -> DataFrame:
+    """Names and ids of the species, and of the genera if the model has a genus head."""
+    label_map = prep.species_index.select(F.lit("species").alias("head"), F.col("species").alias("name"),
+                                          F.col("species_id").alias("id"))
+    if prep.genus_index is None:
+        return label_map
+    return label_map.unionByName(prep.genus_index.select(
+        F.lit("genus").alias("head"), F.col("genus").alias("name"), F.col("genus_id").alias("id")))
+
+
 def _save_fit(prep: Prepared, root: str, run_id: str, model, result: H.FitResult):
     spark = prep.spark
     weights = MT.weights_frame(spark, model.layers(result.theta))
-    label_map = prep.species_index.select(F.lit("species").alias("head"), F.col("species").alias("name"),
-                                          F.col("species_id").alias("id"))
-    if prep.genus_index is not None:
-        label_map = label_map.unionByName(prep.genus_index.select(
-            F.lit("genus").alias("head"), F.col("genus").alias("name"), F.col("genus_id").alias("id")))
+    label_map = _label_map(prep)
     kept = next((h for h in result.history if h["epoch"] == result.best_epoch), result.history[-1])
     metrics = {"best_epoch": result.best_epoch or 0, "epochs_run": len(result.history),
                **{k: v for k, v in kept.items() if k.startswith("val_")}}
@@ -112,26 +121,65 @@ def classify_val_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("uniqueID", "species", top5[0].alias("predicted"), top5.alias("top5"))
 
 
-def fit_species_genus_heads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit species and genus heads together; predicted species and genus per val image."""
+def run_species_genus_heads(spark: SparkSession, data_dir: str, root: str | None = None,
+                            settings: H.FitSettings | None = None):
+    """Fit both heads on the images whose genus is known, and save them."""
     prep = Prepared(spark, data_dir, with_genus=True)
+    prep.rows = prep.rows.where(F.col("genus_label").isNotNull() | (F.col("split") != "train"))
     model = LinearHeads(prep.n_features, prep.n_classes, prep.n_genera)
-    train_rows = prep.rows.where(F.col("genus_label").isNotNull() | (F.col("split") != "train"))
-    result = H.fit_head(spark, train_rows, model)
-    root = models_root(spark)
-    _save_fit(prep, root, f"multitask-{uuid.uuid4().hex[:8]}", model, result)
-    preds = _val_predictions(prep, model, result.theta)
+    result = H.fit_head(spark, prep.rows, model, settings)
+    root = models_root(spark, root)
+    run_id = f"multitask-{uuid.uuid4().hex[:8]}"
+    _save_fit(prep, root, run_id, model, result)
+    return prep, model, result, root, run_id
+
+
+def _species_and_genus(prep: Prepared, model: LinearHeads, theta: np.ndarray) -> DataFrame:
+    preds = _val_predictions(prep, model, theta)
     genera = _name_array(prep.names(prep.genus_index, "genus", "genus_id"))
     return preds.select("uniqueID", "species", F.col("predicted").alias("predicted_species"),
                         F.element_at(genera, F.col("genus_pred") + 1).alias("predicted_genus"))
 
 
-def fit_mlp_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the two-hidden-layer head; predicted species per val image."""
+def fit_species_genus_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit species and genus heads together; predicted species and genus per val image."""
+    prep, model, result, _, _ = run_species_genus_heads(spark, data_dir)
+    return _species_and_genus(prep, model, result.theta)
+
+
+def resume_species_genus_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both heads' second stage from their saved weights; what they predict per val image before and after it."""
+    prep, model, _, root, run_id = run_species_genus_heads(spark, data_dir)
+    saved = model.from_layers(MT.load_heads(spark, root, run_id))
+    before = _species_and_genus(prep, model, saved).select("uniqueID", F.col("predicted_species").alias("before_species"),
+                                                           F.col("predicted_genus").alias("before_genus"))
+    _, result, _ = resume_from(spark, prep, root, run_id, model=model)
+    return _species_and_genus(prep, model, result.theta).join(before, "uniqueID").select(
+        "uniqueID", "species", "before_species", "before_genus", "predicted_species", "predicted_genus")
+
+
+def run_mlp_head(spark: SparkSession, data_dir: str, root: str | None = None, settings: H.FitSettings = MLP_SETTINGS):
     prep = Prepared(spark, data_dir)
     model = MlpHead(prep.n_features, prep.n_classes)
-    result = H.fit_head(spark, prep.rows, model, MLP_SETTINGS)
-    _save_fit(prep, models_root(spark), f"mlp-{uuid.uuid4().hex[:8]}", model, result)
+    result = H.fit_head(spark, prep.rows, model, settings)
+    root = models_root(spark, root)
+    run_id = f"mlp-{uuid.uuid4().hex[:8]}"
+    _save_fit(prep, root, run_id, model, result)
+    return prep, model, result, root, run_id
+
+
+def resume_mlp_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-hidden-layer head's second stage from its saved weights; predicted species before and after it."""
+    prep, model, _, root, run_id = run_mlp_head(spark, data_dir)
+    saved = model.from_layers(MT.load_heads(spark, root, run_id))
+    before = _val_predictions(prep, model, saved).select("uniqueID", F.col("predicted").alias("before"))
+    _, result, _ = resume_from(spark, prep, root, run_id, MLP_STAGE_TWO, model)
+    return _val_predictions(prep, model, result.theta).join(before, "uniqueID").select("uniqueID", "species", "before", "predicted")
+
+
+def fit_mlp_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the two-hidden-layer head; predicted species per val image."""
+    prep, model, result, _, _ = run_mlp_head(spark, data_dir)
     return _val_predictions(prep, model, result.theta).select("uniqueID", "species", "predicted")
 
 
@@ -142,11 +190,10 @@ def resume_from(spark: SparkSession, prep: Prepared, root: str, run_id: str,
 
     ``model`` is the shape of the saved head: a plain species head unless given.
     """
-    labels = MT.load_table(spark, root, "label_map", run_id).where(F.col("head") == "species")
-    saved_map = labels.select(F.col("name").alias("species"), F.col("id").alias("species_id"))
-    current = prep.species_index.select("species", "species_id")
+    saved_map = MT.load_table(spark, root, "label_map", run_id).select("head", "name", "id")
+    current = _label_map(prep)
     if saved_map.exceptAll(current).limit(1).count() or current.exceptAll(saved_map).limit(1).count():
-        raise ValueError(f"label map of run {run_id!r} differs from the image set's species ids")
+        raise ValueError(f"label map of run {run_id!r} differs from the image set's species or genus ids")
     model = model or LinearHeads(prep.n_features, prep.n_classes)
     result = H.fit_head(spark, prep.rows, model, settings,
                         init_theta=model.from_layers(MT.load_heads(spark, root, run_id)))
