@@ -86,7 +86,9 @@ def confidence_cutoffs(logits: DataFrame, targets: Sequence[float] = (0.8, 0.9,
     run = Window.partitionBy("run_id")
     down = run.orderBy(F.desc("confidence"))
     steps = steps.select("run_id", "confidence", F.sum("n").over(down).alias("n_named"), F.sum("right").over(down).alias("n_right"),
-                         F.sum("n").over(run).alias("n_all"), F.explode(F.array(*map(F.lit, targets))).alias("target"))
+                         F.sum("n").over(run).alias("n_all"))
+    # A select of its own: next to a window, explode would multiply the rows that the window adds up.
+    steps = steps.select("*", F.explode(F.array(*map(F.lit, targets))).alias("target"))
     reached = F.when(F.col("n_right") / F.col("n_named") >= F.col("target"), F.struct("confidence", "n_named", "n_right"))
     best = steps.groupBy("run_id", "target").agg(F.min(reached).alias("best"), F.first("n_all").alias("n_all"))
     return best.select("run_id", "target", F.col("best.confidence").alias("cutoff"), F.coalesce("best.n_named", F.lit(0)).alias("n_named"),

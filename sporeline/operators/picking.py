@@ -1,53 +1,27 @@
 """Exact, reproducible random picks per group that stay balanced under skew.
 
-Choosing exactly ``q`` random rows of a group is normally a window ranked over
-the whole group, so one hot group lands in one task. Here every group is first
-cut into buckets of at most ``rows_per_bucket`` rows by a hash of the row, the
-bucket sizes are counted, and a row's rank in its group is the number of rows
-in earlier buckets plus its rank inside its own bucket. Rows are ordered by
-(bucket, draw), which is a uniformly random order because every row's draw is
-independent. Only bucket-sized windows are sorted, whatever the group size.
-The input is checkpointed to the shared checkpoint folder first, since three
-branches read it.
+A row's draw depends on its id alone, so the same rows are picked however large a group is and
+however the input is partitioned. Ranks come from ``number_rows``, which spreads a hot group over
+many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sporeline.functions.hashing import draw_u32
-from sporeline.session import checkpoint_root
-
-
-def rank_randomly(df: DataFrame, group_cols: Sequence[str], seed: int | str, purpose: str,
-                  id_cols: Sequence[str], rows_per_bucket: int = 100_000) -> DataFrame:
-    """Add ``_rank``: a 1-based, uniformly random rank of each row within its group."""
-    group_cols = list(group_cols)
-    # the input feeds three branches (group sizes, bucket offsets, ranks): compute it once
-    checkpoint_root(df.sparkSession)
-    drawn = df.withColumn("_u", draw_u32(seed, purpose, *id_cols)).checkpoint()
-    sizes = drawn.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_gn")).select(
-        *group_cols, F.greatest(F.lit(1), F.ceil(F.col("_gn") / F.lit(rows_per_bucket))).cast("long").alias("_nb"))
-    bucketed = drawn.join(sizes, group_cols, "inner").withColumn("_b", F.pmod(F.col("_u"), F.col("_nb")))
-    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-               .withColumn("_start", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
-               .drop("_bn"))
-    inside = Window.partitionBy(*group_cols, "_b").orderBy("_u", *id_cols)
-    ranked = (bucketed.join(offsets, group_cols + ["_b"], "inner")
-              .withColumn("_rank", F.col("_start") + F.row_number().over(inside)))
-    return ranked.drop("_u", "_nb", "_b", "_start")
+from sporeline.operators.numbering import number_rows
 
 
 def pick_exactly(df: DataFrame, group_cols: Sequence[str], quota: Column, seed: int | str,
-                 purpose: str, id_cols: Sequence[str], rows_per_bucket: int = 100_000) -> DataFrame:
+                 purpose: str, id_cols: Sequence[str]) -> DataFrame:
     """Add boolean ``picked``: exactly min(quota, group size) random rows of each group.
 
-    ``quota`` must have the same value on every row of a group.
+    ``quota`` must have the same value on every row of a group; it may use ``group_rows``, the group's size.
     """
-    with_quota = df.withColumn("_q", quota)
-    ranked = rank_randomly(with_quota, group_cols, seed, purpose, id_cols, rows_per_bucket)
-    return ranked.withColumn("picked", F.col("_rank") <= F.col("_q")).drop("_rank", "_q")
+    drawn = df.withColumn("_draw", draw_u32(seed, purpose, *id_cols))
+    ranked = number_rows(drawn, ["_draw", *id_cols], group_cols)
+    return ranked.withColumn("picked", F.col("position") < quota).drop("_draw", "position", "group_rows")

@@ -2,43 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sporeline.functions.hashing import draw_u32
-from sporeline.operators.picking import pick_exactly
+from sporeline.operators.numbering import number_rows
 
-# Samples up to this size are taken as an ordered top-n; larger ones by the bucketed exact pick.
+# Up to this size the first n draws are merged in one task; larger samples are numbered over many. Both take the same rows.
 TOP_N_SAMPLE_LIMIT = 100_000
 
 
 def sample_images(image_features: DataFrame, split: str = "train", n: int = 16, seed: int = 42) -> DataFrame:
     """Exactly n distinct random images of one split (all when fewer), reproducible by seed."""
     rows = image_features.where(F.col("split") == split).select("uniqueID", "species")
+    drawn = rows.withColumn("_u", draw_u32(seed, "sample", "uniqueID"))
     if n <= TOP_N_SAMPLE_LIMIT:
-        drawn = rows.withColumn("_u", draw_u32(seed, "sample", "uniqueID"))
-        return drawn.orderBy("_u", "uniqueID").limit(n).select("uniqueID", "species")
-    picked = pick_exactly(rows.withColumn("_g", F.lit(1)), ["_g"], F.lit(n), seed, "sample", ["uniqueID"])
-    return picked.where("picked").select("uniqueID", "species")
-
-
-def _ordered_positions(rows: DataFrame, key: str, prefix_len: int) -> DataFrame:
-    """0-based position of each row in ``key`` order without a single-partition sort.
-
-    Rows are bucketed by a key prefix (which preserves order), bucket sizes give
-    each bucket's offset, and rows are ranked inside their bucket only.
-    """
-    bucketed = rows.withColumn("_pfx", F.substring(key, 1, prefix_len))
-    sizes = bucketed.groupBy("_pfx").agg(F.count(F.lit(1)).alias("_bn"))
-    before = Window.orderBy("_pfx").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_start", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    inside = Window.partitionBy("_pfx").orderBy(key)
-    return (bucketed.join(offsets, "_pfx").withColumn("_pos", F.col("_start") + F.row_number().over(inside) - 1)
-            .drop("_pfx", "_start"))
+        picked = drawn.orderBy("_u", "uniqueID").limit(n)
+    else:
+        picked = number_rows(drawn, ["_u", "uniqueID"]).where(F.col("position") < n)
+    return picked.select("uniqueID", "species")
 
 
 def assign_minibatches(image_features: DataFrame, epochs: int = 3, size: int = 1024, seed: int = 42,
-                       train_split: str = "train", prefix_len: int = 3) -> DataFrame:
+                       train_split: str = "train") -> DataFrame:
     """One row per (epoch, image): train rows get a fresh random batch each epoch, val rows
     (every other split) fill batches in uniqueID order, the same every epoch.
 
@@ -52,7 +38,6 @@ def assign_minibatches(image_features: DataFrame, epochs: int = 3, size: int = 1
     train = (base.where(F.col("split") == train_split).select(epoch_list, "uniqueID", "split")
              .withColumn("batch", F.pmod(draw_u32(seed, "batch", F.col("epoch"), "uniqueID"),
                                          F.lit(n_batches)).cast("int")))
-    val_pos = _ordered_positions(base.where(F.col("split") != train_split), "uniqueID", prefix_len)
-    val = (val_pos.select(epoch_list, "uniqueID", "split",
-                          F.floor(F.col("_pos") / F.lit(size)).cast("int").alias("batch")))
+    val = (number_rows(base.where(F.col("split") != train_split), ["uniqueID"]).select(epoch_list, "uniqueID", "split",
+                          F.floor(F.col("position") / F.lit(size)).cast("int").alias("batch")))
     return train.unionByName(val).select("epoch", "uniqueID", "split", "batch")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporeline.functions.hashing import draw_hex, url_id
+from sporeline.functions.hashing import draw_hex, draw_u32, url_id
 from sporeline.operators.curate import FIRST_MEDIA_PER_URL_SQL, MANIFEST_SQL
 from sporeline.operators.numbering import number_rows
 from sporeline.operators.picking import pick_exactly
@@ -84,11 +84,17 @@ def _planning_inputs(manifest: DataFrame, index: DataFrame, split: str, target:
 def plan_image_downloads(manifest: DataFrame, index: DataFrame, split: str = "train", cap: int = CAP,
                          target: str = TARGET_DATASET, excluded: Sequence[str] = EXCLUDED_DATASETS,
                          seed: int = DEFAULT_SEED, root: str = STORE_ROOT) -> DataFrame:
-    """Manifest images to fetch: per species min(max(cap - have, 0), eligible) random rows."""
+    """Manifest images to fetch: per species min(max(cap - have, 0), eligible) random rows.
+
+    No species needs more than ``cap`` rows, so each task ranks its own rows first and sends on no
+    more than that.
+    """
     _, eligible, have = _planning_inputs(manifest, index, split, target, excluded)
     with_have = eligible.join(have, "species", "left").withColumn("have", F.coalesce("have", F.lit(0)))
     quota = F.greatest(F.lit(cap) - F.col("have"), F.lit(0))
-    picked = pick_exactly(with_have, ["species"], quota, seed, "plan", ["uniqueID"]).where("picked")
+    drawn = with_have.select("uniqueID", "species", "identifier", quota.alias("quota"), draw_u32(seed, "plan", "uniqueID").alias("draw"))
+    rank = F.row_number().over(Window.partitionBy("species").orderBy("draw", "uniqueID"))
+    picked = drawn.withColumn("rank", rank).where(F.col("rank") <= cap).where("rank <= quota")
     path = F.concat_ws("/", F.lit(root.rstrip("/")), F.lit(target), F.lit(split), F.col("species"),
                        F.concat(F.col("uniqueID"), F.lit(".jpg")))
     return picked.select("uniqueID", "species", "identifier", path.alias("path"))
@@ -175,10 +181,7 @@ def holdout_image_set(index: DataFrame, dataset: str = TARGET_DATASET, ratio: fl
                       cap: int = CAP, seed: int = DEFAULT_SEED) -> DataFrame:
     """Move each class's surplus over ratio x cap from train to test, chosen at random."""
     rows = index.where((F.col("dataset") == dataset) & (F.col("split") == "train"))
-    sizes = rows.groupBy("species").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = rows.join(sizes, "species", "inner")
-    picked = pick_exactly(with_n, ["species"], holdout_count(F.col("_n"), ratio, cap), seed, "holdout",
-                          ["path"])
+    picked = pick_exactly(rows, ["species"], holdout_count(F.col("group_rows"), ratio, cap), seed, "holdout", ["path"])
     return picked.select("path", "uniqueID", "species",
                          F.when(F.col("picked"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 

@@ -184,7 +184,7 @@ def fit_mlp_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from(spark: SparkSession, prep: Prepared, root: str, run_id: str,
-                settings: H.FitSettings = STAGE_TWO, model: LinearHeads | MlpHead | None = None,
+                settings: H.FitSettings | None = None, model: LinearHeads | MlpHead | None = None,
                 ) -> tuple[LinearHeads | MlpHead, H.FitResult, str]:
     """Stage two from a run's saved weights, with a fresh optimizer; saved as its own run.
 
@@ -195,7 +195,7 @@ def resume_from(spark: SparkSession, prep: Prepared, root: str, run_id: str,
     if saved_map.exceptAll(current).limit(1).count() or current.exceptAll(saved_map).limit(1).count():
         raise ValueError(f"label map of run {run_id!r} differs from the image set's species or genus ids")
     model = model or LinearHeads(prep.n_features, prep.n_classes)
-    result = H.fit_head(spark, prep.rows, model, settings,
+    result = H.fit_head(spark, prep.rows, model, settings or STAGE_TWO,
                         init_theta=model.from_layers(MT.load_heads(spark, root, run_id)))
     stage_two = f"{run_id}-finetune"
     _save_fit(prep, root, stage_two, model, result)

@@ -1,4 +1,5 @@
 import html
+import json
 import os
 import re
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from sporeline.operators import catalog as cat
 from sporeline.operators import curate
 from sporeline.plans.catalog_job import catalog_round_trip
+from sporeline.sources.catalog_json import (read_catalog_keyed, read_catalog_records, write_catalog_keyed,
+                                            write_catalog_records)
 from sporeline.sources.tables import read_table
 from tests.conftest import assert_same, duck_views, rows_of
 
@@ -82,6 +85,41 @@ def test_enrich_and_json_round_trip(ctx, spark, tmp_path):
     assert rows_of(back) == rows_of(ctx["catalog"])
 
 
+def test_coverage_adds_up_in_each_rank(ctx, spark):
+    pages, summaries = (read_table(spark, ctx["folder"], t) for t in ("taxon_pages", "species_summaries"))
+    enriched = cat.enrich_species_catalog(ctx["catalog"], cat.parse_common_names(pages), summaries).cache()
+    known = {r["species"]: r for r in enriched.collect()}
+    want = {}
+    for r in ctx["features"].select("species").distinct().collect():
+        record = known.get(r["species"])
+        for rank in cat.RANKS:
+            counts = want.setdefault((rank, record and record[rank]), [0, 0, 0, 0])
+            named, described = (bool(record and record[c] != "") for c in ("commonName", "desc"))
+            for k, holds in enumerate((True, named, described, named and described)):
+                counts[k] += holds
+    found = cat.catalog_coverage(ctx["features"], enriched).collect()
+    assert {(r["rank"], r["name"]): list(r)[2:] for r in found} == want
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_catalog_files_form_one_json_object(spark, tmp_path, files):
+    # Made-up species with signs that JSON has to escape.
+    names = [f'Species "{i:04d}"\n é' for i in range(500)]
+    table = spark.createDataFrame([(n, i, None, i, "p", "c", None, "f", "g") for i, n in enumerate(names)],
+                                  "species string, gbifOccID long, gbifSpeciesID long, inatSpeciesID long, phylum string, "
+                                  "`class` string, `order` string, family string, genus string")
+    for rows in (table, table.limit(0)):
+        folder = tmp_path / f"{files}-{rows.count()}"
+        write_catalog_keyed(rows, str(folder / "keyed"), files=files)
+        write_catalog_records(rows, str(folder / "records"), files=files)
+        parts = sorted((folder / "keyed").glob("part-*"))
+        whole = json.loads("".join(p.read_text() for p in parts))
+        assert len(whole) == rows.count() and (not whole or len(parts) == files and whole[names[3]]["gbifOccID"] == 3)
+        assert len(json.loads("".join(p.read_text() for p in sorted((folder / "records").glob("part-*"))))) == rows.count()
+        assert rows_of(read_catalog_keyed(spark, str(folder / "keyed"))) == rows_of(rows)
+        assert rows_of(read_catalog_records(spark, str(folder / "records"), table.schema)) == rows_of(rows)
+
+
 def test_genus_index_example(spark):
     catalog = spark.createDataFrame([("a", "Russula"), ("b", "Amanita"), ("c", "Boletus"), ("d", None)],
                                     "species string, genus string")

@@ -93,3 +93,17 @@ def test_manifest_tsv_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     back = manifest_round_trip(spark, df, str(tmp_path / "m"))
     assert rows_of(back) == rows_of(df)
+
+
+def test_release_diff_matches_sql_and_turns_one_manifest_into_the_other(tables):
+    occ, mm, con = tables
+    old, new = (curate.curate_manifest(o, mm) for o in (occ.where("lastInterpreted < '2025-01-01'"), occ))
+    changes = curate.manifest_release_diff(old, new)
+    assert_same(changes, con, curate.RELEASE_DIFF_SQL)
+    result = {r["uniqueID"]: (r["species"], r["split"]) for r in old.collect()}
+    for r in changes.collect():
+        result.pop(r["uniqueID"], None)
+        if r["change"] != "removed":
+            result[r["uniqueID"]] = (r["new_species"], r["new_split"])
+    assert result == {r["uniqueID"]: (r["species"], r["split"]) for r in new.collect()}
+    assert curate.manifest_release_diff(new, new).count() == 0

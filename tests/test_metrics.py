@@ -126,3 +126,25 @@ def test_save_topk_accuracy(spark, data_root, tmp_path):
     got = {(r.run_id, r.name): r.value for r in saved.collect()}
     for run, r in per_run.items():
         assert got[(run, "top_1_acc")] == pytest.approx(r.top_1_acc) and got[(run, "n_rows")] == r.n_rows
+
+
+def test_class_errors_match_sql(ctx):
+    assert_same(M.class_error_report(ctx["logits"]), ctx["con"], M.CLASS_ERROR_SQL)
+
+
+def test_confidence_cutoffs_against_python(ctx):
+    scores = {r["eval_id"]: round(max(r["probs"]), 6) for r in M.softmax_scores(ctx["logits"]).collect()}
+    named = {r["eval_id"]: r["pred_id"] for r in M.topk_predictions(ctx["logits"]).collect()}
+    runs = {}
+    for r in ctx["logits"].select("run_id", "eval_id", "label").collect():
+        runs.setdefault(r["run_id"], []).append((scores[r["eval_id"]], named[r["eval_id"]] == r["label"]))
+    want = set()
+    for run, images in runs.items():
+        for target in (0.3, 0.8, 0.95, 1.1):
+            best = (run, target, None, 0, 0.0, None)
+            for cutoff in sorted({c for c, _ in images}, reverse=True):
+                right = [ok for c, ok in images if c >= cutoff]
+                if sum(right) / len(right) >= target:
+                    best = (run, target, cutoff, len(right), len(right) / len(images), sum(right) / len(right))
+            want.add(best)
+    assert {tuple(r) for r in M.confidence_cutoffs(ctx["logits"], (0.3, 0.8, 0.95, 1.1)).collect()} == want

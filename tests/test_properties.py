@@ -40,15 +40,15 @@ def test_merge_is_idempotent_and_order_free(spark, first, second):
 
 @SLOW
 @given(sizes=st.lists(st.integers(1, 60), min_size=1, max_size=4), quota=st.integers(0, 70),
-       bucket=st.integers(3, 50), parts=st.integers(1, 5))
-def test_exact_pick_counts_and_partitioning(spark, sizes, quota, bucket, parts):
+       parts=st.integers(1, 5))
+def test_exact_pick_counts_and_partitioning(spark, sizes, quota, parts):
     rows = [(f"g{g}", f"g{g}-{i}") for g, n in enumerate(sizes) for i in range(n)]
     df = spark.createDataFrame(rows, "g string, id string")
-    picked = pick_exactly(df.repartition(parts), ["g"], F.lit(quota), 11, "p", ["id"], rows_per_bucket=bucket)
+    picked = pick_exactly(df.repartition(parts), ["g"], F.lit(quota), 11, "p", ["id"])
     got = dict(rows_of(picked.where("picked").groupBy("g").count()))
     want = {f"g{g}": min(quota, n) for g, n in enumerate(sizes) if min(quota, n) > 0}
     assert got == want
-    again = pick_exactly(df.repartition(parts + 2), ["g"], F.lit(quota), 11, "p", ["id"], rows_per_bucket=bucket)
+    again = pick_exactly(df.repartition(parts + 2), ["g"], F.lit(quota), 11, "p", ["id"])
     assert rows_of(picked) == rows_of(again)
 
 

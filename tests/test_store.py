@@ -15,7 +15,7 @@ def ctx(request, spark, data_root):
     manifest = curate.curate_manifest(read_table(spark, folder, "occurrence"),
                                       read_table(spark, folder, "multimedia")).cache()
     return {"files": files, "index": store.index_stored_images(files).cache(), "manifest": manifest,
-            "features": read_table(spark, folder, "image_features"), "con": duck_views(folder)}
+            "features": read_table(spark, folder, "image_features"), "media": read_table(spark, folder, "multimedia"), "con": duck_views(folder)}
 
 
 def test_index_report_exemplars(ctx):
@@ -76,11 +76,11 @@ def test_holdout_counts(spark):
     assert store.python_holdout_count(100, 0.57, 100) == 44
 
 
-def test_holdout_counts_with_many_buckets(spark):
-    # a large class split over several buckets still moves exactly n_test rows
+def test_exact_picks_of_a_class_spread_over_tasks(spark):
+    # a large class split over several ranges still moves exactly n_test rows
     from sporeline.operators.picking import pick_exactly
     df = spark.range(5000).select(F.col("id").cast("string").alias("id"), F.lit("g").alias("g"))
-    picked = pick_exactly(df, ["g"], F.lit(1234), 7, "t", ["id"], rows_per_bucket=300)
+    picked = pick_exactly(df, ["g"], F.lit(1234), 7, "t", ["id"])
     assert picked.where("picked").count() == 1234
     assert picked.count() == 5000
 
@@ -90,7 +90,7 @@ def test_sample_and_minibatches(ctx, spark):
     s2 = sampling.sample_images(ctx["features"], n=16, seed=3)
     n_train = ctx["features"].where(F.col("split") == "train").count()
     assert s1.count() == min(16, n_train) and rows_of(s1) == rows_of(s2)
-    mb = sampling.assign_minibatches(ctx["features"], epochs=3, size=100, prefix_len=2).cache()
+    mb = sampling.assign_minibatches(ctx["features"], epochs=3, size=100).cache()
     assert mb.count() == 3 * ctx["features"].count()
     b = -(-n_train // 100)
     assert mb.where((F.col("split") == "train") & ((F.col("batch") < 0) | (F.col("batch") >= b))).count() == 0
@@ -103,6 +103,43 @@ def test_sample_and_minibatches(ctx, spark):
         assert sum(e1[k] == e2[k] for k in e1) < len(e1) * 0.5
 
 
+def test_samples_take_the_same_rows_on_both_sides_of_the_limit(ctx, monkeypatch):
+    one_task = rows_of(sampling.sample_images(ctx["features"], n=50))
+    monkeypatch.setattr(sampling, "TOP_N_SAMPLE_LIMIT", 10)
+    assert rows_of(sampling.sample_images(ctx["features"], n=50)) == one_task
+
+
+def test_plan_limits_each_class_before_the_exchange(ctx, spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = store.plan_image_downloads(ctx["manifest"], ctx["index"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The tree lists parents first: what runs before an exchange comes after it.
+    limit = plan.find("WindowGroupLimit")
+    assert "200, Final" in plan[limit:] and "200, Partial" in plan[limit:]
+
+
+def test_fetch_schedule_leaves_no_gap(ctx):
+    plan = store.plan_image_downloads(ctx["manifest"], ctx["index"]).cache()
+    found = store.schedule_image_fetches(plan, workers=7, pause=3)
+    slots = sorted((r["start_second"], r["worker"]) for r in found.collect())
+    assert slots == [(i // 7 * 3, i % 7) for i in range(plan.count())]
+    assert rows_of(found) == rows_of(store.schedule_image_fetches(plan.repartition(3), workers=7, pause=3))
+
+
+def test_credits_and_reconciliation(ctx):
+    assert_same(store.reconcile_image_store(ctx["index"], ctx["manifest"]), ctx["con"], store.RECONCILE_STORE_SQL)
+    assert_same(store.compile_image_credits(ctx["index"], ctx["media"]), ctx["con"], store.IMAGE_CREDITS_SQL)
+
+
+def test_reconciled_store_needs_no_further_action(ctx):
+    done = store.reconcile_image_store(ctx["index"], ctx["manifest"]).where("action <> 'remove'")
+    assert done.select("new_path").distinct().count() == done.count()
+    after = store.index_stored_images(done.select(F.col("new_path").alias("path"), F.lit(1).cast("long").alias("length")))
+    assert {r["action"] for r in store.reconcile_image_store(after, ctx["manifest"]).collect()} <= {"keep"}
+
+
 def test_observation_split_leaks_and_retries(spark, data_root):
     for name in ("sf0.01", "odd"):
         folder = os.path.join(data_root, name)

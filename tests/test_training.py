@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -141,3 +142,48 @@ def test_saved_layers_load_again(spark, tmp_path):
         theta = np.random.default_rng(1).normal(size=model.size)
         MT.save_run(spark, root, run, MT.weights_frame(spark, model.layers(theta)), labels, {})
         assert (model.from_layers(MT.load_heads(spark, root, run)) == theta).all()
+
+
+def accuracy(rows, named, label="species"):
+    return sum(r[named] == r[label] for r in rows) / len(rows)
+
+
+def test_second_stage_of_both_heads_keeps_their_accuracy(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.01")
+    monkeypatch.setattr(TR, "STAGE_TWO", H.FitSettings(epochs=3, batch_size=512, lr=1e-5))
+    rows = TR.resume_species_genus_heads(spark, folder).collect()
+    prep = TR.Prepared(spark, folder, with_genus=True)
+    val = prep.rows.where("split = 'val'")
+    assert len(rows) == val.count()
+    assert accuracy(rows, "predicted_species") >= accuracy(rows, "before_species") - 0.01
+    genera = dict(enumerate(prep.names(prep.genus_index, "genus", "genus_id")))
+    true = {r["uniqueID"]: genera.get(r["genus_label"]) for r in val.collect()}
+    known = [{**r.asDict(), "genus": true[r["uniqueID"]]} for r in rows if true[r["uniqueID"]]]
+    common = max(sum(r["genus"] == g for r in known) for g in genera.values()) / len(known)
+    assert accuracy(known, "predicted_genus", "genus") >= accuracy(known, "before_genus", "genus") - 0.01
+    assert accuracy(known, "predicted_genus", "genus") > common
+
+
+def test_second_stage_of_the_mlp_head_keeps_its_accuracy(spark, data_root, monkeypatch):
+    monkeypatch.setattr(TR, "MLP_STAGE_TWO", replace(TR.MLP_STAGE_TWO, epochs=2))
+    rows = TR.resume_mlp_head(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows and accuracy(rows, "predicted") >= accuracy(rows, "before") - 0.01
+
+
+def test_scores_are_the_logits_of_the_saved_heads(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 6)).astype(np.float32)
+    species, genus = ((rng.normal(size=(n, 6)), rng.normal(size=n)) for n in (5, 2))
+    rows = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(x)] + [("none", None)], "uniqueID string, features array<float>")
+    found = H.apply_heads(rows, species, genus).collect()
+    assert len(found) == 30
+    for r in found:
+        for (w, b), logits in ((species, r["species_logits"]), (genus, r["genus_logits"])):
+            assert np.allclose(w @ x[int(r["uniqueID"])] + b, logits, atol=1e-4)
+
+
+def test_named_val_images_are_often_right(spark, data_root):
+    rows = TR.classify_val_images(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert all(r["predicted"] == r["top5"][0] and len(set(r["top5"])) == 5 for r in rows)
+    assert accuracy(rows, "predicted") >= 0.25
+    assert sum(r["species"] in r["top5"] for r in rows) > accuracy(rows, "predicted") * len(rows)
