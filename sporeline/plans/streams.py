@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sporeline.session import checkpoint_root, scratch_path
+from sporeline.session import scratch_path
 from sporeline.sources.tables import SCHEMAS
 from sporeline.streaming import jobs as S
 
@@ -15,23 +15,22 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest kept current from observation and media streams."""
-    checkpoint_root(spark)
-    job = S.ManifestRefresh(spark, scratch_path(spark, "stream-manifest"))
-    return job.run(_stream(spark, data_dir, "occurrence"), _stream(spark, data_dir, "multimedia"))
+    return S.stream_manifest_refresh(_stream(spark, data_dir, "occurrence"), _stream(spark, data_dir, "multimedia"),
+                                     scratch_path(spark, "stream-manifest"))
 
 
 def stream_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch metrics maintained from a batch-log stream."""
-    return S.stream_epoch_metrics(spark, _stream(spark, data_dir, "batch_log"), scratch_path(spark, "stream-epochs"))
+    return S.stream_epoch_metrics(_stream(spark, data_dir, "batch_log"), scratch_path(spark, "stream-epochs"))
 
 
 def stream_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current outcome per fetched URL from a stream of attempts."""
-    return S.stream_fetch_status(spark, _stream(spark, data_dir, "fetch_responses"),
+    return S.stream_fetch_status(_stream(spark, data_dir, "fetch_responses"),
                                  scratch_path(spark, "stream-fetch"))
 
 
 def stream_image_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class image counts of the store from a stream of file listings."""
-    return S.stream_image_inventory(spark, _stream(spark, data_dir, "stored_files"),
+    return S.stream_image_inventory(_stream(spark, data_dir, "stored_files"),
                                     scratch_path(spark, "stream-inventory"))

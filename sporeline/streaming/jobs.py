@@ -2,21 +2,21 @@
 (``availableNow``) and can be stopped and restarted from its checkpoint.
 
 Sources are folders of Parquet files read with declared schemas; a single
-table file can serve as the source through ``pathGlobFilter``.
+table file can serve as the source through ``pathGlobFilter``. Sums and latest
+rows live in Spark's state store.
 """
 
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from sporeline.operators import curate, images, store
 from sporeline.operators.metrics import EPOCH_KEYS
-from sporeline.streaming.keyed import KeyedTable
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, file_name: str | None = None,
@@ -31,23 +31,29 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, file_nam
     return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-# ---------------------------------------------------------------- epoch metrics
-
-def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: str,
-                         compact_every: int = 16) -> DataFrame:
-    """Per-epoch sums from a stream of batch-log lines; copies count once, late lines update.
+def _keep_current(groups: DataFrame, out_dir: str) -> DataFrame:
+    """The table of all groups of a streaming aggregation, replaced after each micro-batch.
 
-    Copies are dropped by streaming de-duplication on the line key, sums are a
-    stateful streaming aggregation, and each micro-batch upserts the groups it
-    changed into a keyed table.
+    A micro-batch that failed is run again after a restart and replaces the table then. Larger
+    micro-batches (``files_per_trigger``) replace it less often.
     """
+    table = os.path.join(out_dir, "table")
+
+    def replace(batch: DataFrame, _: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    _run(groups.writeStream.outputMode("complete").foreachBatch(replace), os.path.join(out_dir, "checkpoint"))
+    return groups.sparkSession.read.schema(groups.schema).parquet(table)
+
+
+# ---------------------------------------------------------------- epoch metrics
+
+def stream_epoch_metrics(log_stream: DataFrame, out_dir: str) -> DataFrame:
+    """Per-epoch metrics from a stream of batch-log lines; copies count once, late lines update their epoch."""
     once = log_stream.dropDuplicates([*EPOCH_KEYS, "step"])
     sums = once.groupBy(*EPOCH_KEYS).agg(
         F.sum("batch_size").cast("long").alias("n_samples"),
@@ -57,30 +63,21 @@ def stream_epoch_metrics(spark: SparkSession, log_stream: DataFrame, out_dir: st
         F.count("genus_loss").alias("genus_n"),
         F.sum("n_correct").alias("correct"),
         F.max_by("lr", "step").alias("lr"))
-    table = KeyedTable(spark, os.path.join(out_dir, "table"), EPOCH_KEYS)
-    _run(sums.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
-         os.path.join(out_dir, "checkpoint"))
-    cur = table.current()
     n = F.col("n_samples")
-    return cur.select(*EPOCH_KEYS, "n_samples", (F.col("loss_sum") / n).alias("loss"),
-                      (F.col("species_sum") / n).alias("species_loss"),
-                      F.when(F.col("genus_n") == 0, F.lit(0.0)).otherwise(F.col("genus_sum") / n).alias("genus_loss"),
-                      (F.col("correct") / n).alias("acc"), "lr")
+    return _keep_current(sums, out_dir).select(
+        *EPOCH_KEYS, "n_samples", (F.col("loss_sum") / n).alias("loss"), (F.col("species_sum") / n).alias("species_loss"),
+        F.when(F.col("genus_n") == 0, F.lit(0.0)).otherwise(F.col("genus_sum") / n).alias("genus_loss"),
+        (F.col("correct") / n).alias("acc"), "lr")
 
 
 # ---------------------------------------------------------------- fetch status
 
-def stream_fetch_status(spark: SparkSession, fetch_stream: DataFrame, out_dir: str,
-                        compact_every: int = 16) -> DataFrame:
+def stream_fetch_status(fetch_stream: DataFrame, out_dir: str) -> DataFrame:
     """Current outcome per URL; a later attempt supersedes an earlier one whenever it arrives."""
     classified = fetch_stream.select(
         "url", "attempt", images.fetch_status(F.col("status_code"), F.col("body")).alias("status"))
     latest = classified.groupBy("url").agg(F.max(F.struct("attempt", "status")).alias("s"))
-    table = KeyedTable(spark, os.path.join(out_dir, "table"), ["url"])
-    flat = latest.select("url", F.col("s.attempt").alias("final_attempt"), F.col("s.status").alias("status"))
-    _run(flat.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
-         os.path.join(out_dir, "checkpoint"))
-    return table.current(["url", "final_attempt", "status"])
+    return _keep_current(latest.select("url", F.col("s.attempt").alias("final_attempt"), "s.status"), out_dir)
 
 
 # ---------------------------------------------------------------- store inventory
@@ -104,15 +101,10 @@ def _inventory_facts(files: DataFrame, root: str) -> DataFrame:
     return listed.select(F.explode(facts).alias("f")).select("f.*")
 
 
-def stream_image_inventory(spark: SparkSession, files_stream: DataFrame, out_dir: str,
-                           root: str = store.STORE_ROOT, compact_every: int = 16) -> DataFrame:
+def stream_image_inventory(files_stream: DataFrame, out_dir: str, root: str = store.STORE_ROOT) -> DataFrame:
     """Images per (dataset, split, species) with zeros, kept current as listings stream in."""
     counts = _inventory_facts(files_stream, root).groupBy("kind", "dataset", "split", "species").count()
-    keys = ["kind", "dataset", "split", "species"]
-    table = KeyedTable(spark, os.path.join(out_dir, "table"), keys)
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.upsert(df, bid, compact_every)),
-         os.path.join(out_dir, "checkpoint"))
-    cur = table.current()
+    cur = _keep_current(counts, out_dir)
     splits = cur.where(F.col("kind") == "split").select("dataset", "split")
     classes = cur.where(F.col("kind") == "class").select("dataset", "species")
     imgs = cur.where(F.col("kind") == "image").select("dataset", "split", "species", F.col("count").alias("n"))
@@ -122,76 +114,20 @@ def stream_image_inventory(spark: SparkSession, files_stream: DataFrame, out_dir
 
 # ---------------------------------------------------------------- manifest refresh
 
-class ManifestRefresh:
-    """Keyed state of both exports and the manifest they give, refreshed per micro-batch.
+def stream_manifest_refresh(occurrence_stream: DataFrame, media_stream: DataFrame, out_dir: str,
+                            k: int = curate.TOP_K) -> DataFrame:
+    """The image manifest of all deliveries so far, renewed after both streams reach their end.
 
-    Occurrence deltas keep each batch's latest version per record and media
-    deltas each batch's first usable row per URL; the latest-version and first-row
-    rules are order-free, so merging the deltas on read gives the same tables
-    as over the whole exports whatever the batch boundaries. After each
-    micro-batch the manifest is recomputed from the merged state and upserted
-    by uniqueID, with delete markers for rows that dropped out.
+    Deliveries are appended to Parquet tables, exactly once across restarts. The manifest depends on
+    those rows alone, so neither the order of arrival nor the size of micro-batches matters; images that
+    drop out of it are gone from the new table.
     """
-
-    def __init__(self, spark: SparkSession, out_dir: str, k: int = curate.TOP_K, compact_every: int = 16):
-        self.spark = spark
-        self.out_dir = out_dir
-        self.k = k
-        self.compact_every = compact_every
-        self.occurrences = KeyedTable(spark, os.path.join(out_dir, "occurrence_deltas"), ["gbifID", "line_no"])
-        self.media = KeyedTable(spark, os.path.join(out_dir, "media_deltas"), ["identifier", "line_no"])
-        self.manifest = KeyedTable(spark, os.path.join(out_dir, "manifest"), ["uniqueID"])
-        self._version = 0
-
-    def _state_ready(self) -> bool:
-        return self.occurrences.exists() and self.media.exists()
-
-    def refresh(self, version: int) -> None:
-        if not self._state_ready():
-            return
-        occ = curate.latest_records(self.occurrences.current())
-        mm = self.media.current()
-        fresh = curate.curate_manifest(occ, mm, self.k).checkpoint()
-        if self.manifest.exists():
-            old = self.manifest.current()
-            gone = old.select("uniqueID").join(fresh.select("uniqueID"), "uniqueID", "left_anti")
-            changed = fresh.join(old, fresh.columns, "left_anti")
-            self.manifest.write(changed, version, gone)
-        else:
-            self.manifest.write(fresh, version)
-
-    def on_occurrences(self, batch: DataFrame, batch_id: int) -> None:
-        self.occurrences.write(curate.latest_records(batch), batch_id)
-        self._maybe_compact(self.occurrences, batch_id, curate.latest_records)
-        self.refresh(self._next_version(0))
-
-    def on_media(self, batch: DataFrame, batch_id: int) -> None:
-        self.media.write(curate.dedup_media_urls(batch), batch_id)
-        self._maybe_compact(self.media, batch_id, curate.dedup_media_urls)
-        self.refresh(self._next_version(1))
-
-    def _maybe_compact(self, table: KeyedTable, batch_id: int, reduce) -> None:
-        """Every ``compact_every`` batches, rewrite a state table as its reduced rows.
-
-        The snapshot sorts after this batch and before the next; the deltas it
-        replaces are superseded key by key, and superseded keys whose rows the
-        reduction dropped are written as delete markers.
-        """
-        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
-            live = table.current().checkpoint()
-            kept = reduce(live).select(*live.columns).checkpoint()
-            gone = live.select(*table.keys).join(kept.select(*table.keys), table.keys, "left_anti")
-            table.write(kept, batch_id, gone, sub=999)
-
-    @staticmethod
-    def _next_version(stream: int) -> int:
-        """Manifest versions grow across both streams and restarts (wall-clock milliseconds)."""
-        return int(time.time() * 1000) * 4 + stream
-
-    def run(self, occ_stream: DataFrame, media_stream: DataFrame) -> DataFrame:
-        _run(occ_stream.writeStream.foreachBatch(self.on_occurrences), os.path.join(self.out_dir, "occ_checkpoint"))
-        _run(media_stream.writeStream.foreachBatch(self.on_media), os.path.join(self.out_dir, "media_checkpoint"))
-        return self.current()
-
-    def current(self) -> DataFrame:
-        return self.manifest.current(curate.MANIFEST_COLUMNS)
+    def landed(stream: DataFrame, name: str) -> DataFrame:
+        folder = os.path.join(out_dir, name)
+        _run(stream.writeStream.format("parquet").option("path", folder), os.path.join(out_dir, f"{name}-checkpoint"))
+        return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+
+    manifest = curate.curate_manifest(landed(occurrence_stream, "occurrence"), landed(media_stream, "multimedia"), k)
+    table = os.path.join(out_dir, "manifest")
+    manifest.write.mode("overwrite").parquet(table)
+    return manifest.sparkSession.read.schema(manifest.schema).parquet(table)

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sporeline.operators import curate, images, metrics, store
@@ -10,89 +9,59 @@ from sporeline.streaming import jobs as S
 from tests.conftest import rows_of
 
 
-def _chunks(spark, df, folder, n, order=None, seed=0):
-    """Write a table as n files, in the given column order or a seeded random order."""
-    key = F.col(order) if order else F.rand(seed)
-    ranked = df.withColumn("_k", key).withColumn("_b", F.ntile(n).over(Window.orderBy("_k")))
-    for b in range(1, n + 1):
-        part = ranked.where(F.col("_b") == b).drop("_k", "_b")
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part{b:03d}"))
-        for f in os.listdir(os.path.join(folder, f"part{b:03d}")):
-            if f.endswith(".parquet"):
-                os.replace(os.path.join(folder, f"part{b:03d}", f), os.path.join(folder, f"f{b:03d}.parquet"))
-
-
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-def test_stream_epoch_metrics_with_restart(spark, sf, tmp_path):
-    log = read_table(spark, sf, "batch_log")
-    # copies of some lines land in other micro-batches
-    noisy = log.unionByName(log.sample(0.2, seed=3))
-    src = str(tmp_path / "src")
-    _chunks(spark, noisy, src, 6, seed=1)
-    out = str(tmp_path / "out")
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
-    first = str(tmp_path / "first")
-    os.makedirs(first)
-    for f in files[:3]:
-        os.link(os.path.join(src, f), os.path.join(first, f))
-    S.stream_epoch_metrics(spark, S.read_stream(spark, first, SCHEMAS["batch_log"], files_per_trigger=1), out)
-    for f in files[3:]:
-        os.link(os.path.join(src, f), os.path.join(first, f))
-    got = S.stream_epoch_metrics(spark, S.read_stream(spark, first, SCHEMAS["batch_log"], files_per_trigger=1), out)
-    assert rows_of(got) == rows_of(metrics.epoch_metrics(log))
-
-
-def test_stream_fetch_status(spark, sf, tmp_path):
-    fr = read_table(spark, sf, "fetch_responses")
-    src = str(tmp_path / "src")
-    _chunks(spark, fr, src, 4, seed=2)
-    got = S.stream_fetch_status(spark, S.read_stream(spark, src, SCHEMAS["fetch_responses"], files_per_trigger=1),
-                                str(tmp_path / "out"), compact_every=2)
-    want = images.classify_fetches(fr).select("url", "final_attempt", "status")
+@pytest.fixture
+def deliveries(spark, sf_dir, tmp_path):
+    """A table as files in random order, half of them delivered at first and the rest on the next call."""
+    class Deliveries:
+        def __init__(self, table, repeat=0.0):
+            self.schema, self.folder, self.todo = SCHEMAS[table], str(tmp_path / table), []
+            whole = read_table(spark, sf_dir, table)
+            mixed = whole.unionByName(whole.sample(repeat, seed=3)).repartition(6, F.rand(5))
+            mixed.write.parquet(self.folder + "-all")
+            os.makedirs(self.folder)
+            self.todo = sorted(f for f in os.listdir(self.folder + "-all") if f.endswith(".parquet"))
+
+        def deliver(self, n):
+            for name in self.todo[:n]:
+                os.link(os.path.join(self.folder + "-all", name), os.path.join(self.folder, name))
+            del self.todo[:n]
+            return self.stream()
+
+        def stream(self):
+            return S.read_stream(spark, self.folder, self.schema, files_per_trigger=1)
+
+    return Deliveries
+
+
+def test_epoch_metrics_across_a_restart_count_copies_once(spark, sf_dir, tmp_path, deliveries):
+    log, out = deliveries("batch_log", repeat=0.2), str(tmp_path / "out")
+    S.stream_epoch_metrics(log.deliver(3), out)
+    got = S.stream_epoch_metrics(log.deliver(3), out)
+    assert rows_of(got) == rows_of(metrics.epoch_metrics(read_table(spark, sf_dir, "batch_log")))
+
+
+def test_fetch_status_across_a_restart(spark, sf_dir, tmp_path, deliveries):
+    attempts, out = deliveries("fetch_responses", repeat=0.1), str(tmp_path / "out")
+    S.stream_fetch_status(attempts.deliver(3), out)
+    got = S.stream_fetch_status(attempts.deliver(3), out)
+    want = images.classify_fetches(read_table(spark, sf_dir, "fetch_responses"))
+    assert rows_of(got) == rows_of(want.select("url", "final_attempt", "status"))
+
+
+def test_image_inventory_across_a_restart(spark, sf_dir, tmp_path, deliveries):
+    files, out = deliveries("stored_files"), str(tmp_path / "out")
+    S.stream_image_inventory(files.deliver(3), out)
+    S.stream_image_inventory(files.stream(), out)  # nothing new: the table stays
+    got = S.stream_image_inventory(files.deliver(3), out)
+    assert rows_of(got) == rows_of(store.report_image_set(read_table(spark, sf_dir, "stored_files")))
+
+
+def test_manifest_across_restarts_of_either_stream(spark, sf_dir, tmp_path, deliveries):
+    occurrence, media, out = deliveries("occurrence"), deliveries("multimedia"), str(tmp_path / "out")
+    first = S.stream_manifest_refresh(occurrence.deliver(4), media.deliver(2), out, k=20)
+    before = {r.uniqueID for r in first.collect()}
+    S.stream_manifest_refresh(occurrence.stream(), media.deliver(4), out, k=20)
+    got = S.stream_manifest_refresh(occurrence.deliver(2), media.stream(), out, k=20)
+    want = curate.curate_manifest(read_table(spark, sf_dir, "occurrence"), read_table(spark, sf_dir, "multimedia"), k=20)
     assert rows_of(got) == rows_of(want)
-
-
-def test_stream_image_inventory(spark, sf, tmp_path):
-    files = read_table(spark, sf, "stored_files")
-    src = str(tmp_path / "src")
-    _chunks(spark, files, src, 5, seed=4)
-    got = S.stream_image_inventory(spark, S.read_stream(spark, src, SCHEMAS["stored_files"], files_per_trigger=1),
-                                   str(tmp_path / "out"), compact_every=2)
-    assert rows_of(got) == rows_of(store.report_image_set(files))
-
-
-def test_stream_manifest_refresh(spark, sf, tmp_path):
-    occ = read_table(spark, sf, "occurrence")
-    mm = read_table(spark, sf, "multimedia")
-    occ_src, mm_src = str(tmp_path / "occ"), str(tmp_path / "mm")
-    _chunks(spark, occ, occ_src, 3, order="line_no")
-    _chunks(spark, mm, mm_src, 3, order="line_no")
-    job = S.ManifestRefresh(spark, str(tmp_path / "out"))
-    got = job.run(S.read_stream(spark, occ_src, SCHEMAS["occurrence"], files_per_trigger=1),
-                  S.read_stream(spark, mm_src, SCHEMAS["multimedia"], files_per_trigger=1))
-    assert rows_of(got) == rows_of(curate.curate_manifest(occ, mm))
-
-
-def test_stream_manifest_refresh_with_compaction(spark, sf, tmp_path):
-    occ = read_table(spark, sf, "occurrence")
-    mm = read_table(spark, sf, "multimedia")
-    occ_src, mm_src = str(tmp_path / "occ"), str(tmp_path / "mm")
-    _chunks(spark, occ, occ_src, 4, order="line_no")
-    _chunks(spark, mm, mm_src, 3, order="line_no")
-    job = S.ManifestRefresh(spark, str(tmp_path / "out"), compact_every=2)
-    got = job.run(S.read_stream(spark, occ_src, SCHEMAS["occurrence"], files_per_trigger=1),
-                  S.read_stream(spark, mm_src, SCHEMAS["multimedia"], files_per_trigger=1))
-    assert rows_of(got) == rows_of(curate.curate_manifest(occ, mm))
-
-
-def test_keyed_table_snapshot_orders_between_batches(spark, tmp_path):
-    from sporeline.streaming.keyed import KeyedTable
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["k"])
-    t.upsert(spark.createDataFrame([("a", 1)], "k string, v int"), 1, compact_every=2)
-    t.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 2, compact_every=2)
-    t.upsert(spark.createDataFrame([("a", 3)], "k string, v int"), 3, compact_every=2)
-    assert rows_of(t.current()) == [("a", 3)]
+    assert before - {r.uniqueID for r in want.collect()}, "some images of the first manifest drop out"
