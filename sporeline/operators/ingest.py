@@ -8,6 +8,7 @@ are idempotent by uniqueID (a rewritten image replaces the stored one).
 from __future__ import annotations
 
 import os
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from sporeline.functions.jpeg import encode_jpeg
 from sporeline.session import table_exists
 from sporeline.operators.images import decode_fetched_images
+from sporeline.operators.store import MERGED_DATASET
 
 INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "image"]
 
@@ -119,26 +121,39 @@ def export_image_folders(images: DataFrame, root: str, quality: int = 90) -> Dat
     return rows.mapInPandas(write, EXPORTED)
 
 
-def copy_exemplars(exemplars: DataFrame, target_dir: str) -> DataFrame:
-    """Copy each exemplar file into one folder as ``<species>.jpg`` (source paths must be readable)."""
-    target_dir = mounted_folder(target_dir)
-
+def _copy_files(files: DataFrame, key: str) -> DataFrame:
+    """Copy each ``source`` to ``target``; ``copied`` is false without a target or a source file."""
     def copy(frames):
-        import shutil
         for pdf in frames:
             done = []
-            for src, name in zip(pdf["source_path"], pdf["exemplar_name"]):
-                if "/" in name or name in (".jpg", "..jpg") or not os.path.exists(src):
-                    done.append(False)
-                    continue
-                os.makedirs(target_dir, exist_ok=True)
-                tmp = os.path.join(target_dir, f".{name}.part-{os.getpid()}")
-                shutil.copyfile(src, tmp)
-                os.replace(tmp, os.path.join(target_dir, name))
-                done.append(True)
-            yield pd.DataFrame({"species": pdf["species"], "copied": done})
-
-    return exemplars.mapInPandas(copy, "species string, copied boolean")
+            for source, target in zip(pdf["source"], pdf["target"]):
+                done.append(bool(target) and os.path.exists(source))
+                if done[-1]:
+                    os.makedirs(os.path.dirname(target), exist_ok=True)
+                    part = f"{target}.part-{os.getpid()}"
+                    shutil.copyfile(source, part)
+                    os.replace(part, target)
+            yield pd.DataFrame({key: pdf[key], "copied": done})
+
+    return files.select(key, "source", "target").mapInPandas(copy, f"{key} string, copied boolean")
+
+
+def copy_exemplars(exemplars: DataFrame, target_dir: str) -> DataFrame:
+    """Copy each exemplar file into one folder as ``<species>.jpg`` (source paths must be readable)."""
+    target = F.when(safe_folder_name("species"), F.concat(F.lit(mounted_folder(target_dir) + "/"), "exemplar_name"))
+    return _copy_files(exemplars.select("species", F.col("source_path").alias("source"), target.alias("target")), "species")
+
+
+def copy_merged_images(merged: DataFrame, root: str, dataset: str = MERGED_DATASET) -> DataFrame:
+    """Copy the images of a merged set to ``root/dataset/split/species/``.
+
+    A species that cannot name a folder is skipped. Files already there are replaced whole, so a stopped
+    run can be repeated.
+    """
+    folder = F.concat_ws("/", F.lit(mounted_folder(root).rstrip("/")), F.lit(dataset), "split", "species",
+                         F.concat("uniqueID", F.lit(".jpg")))
+    target = F.when(safe_folder_name("species"), folder)
+    return _copy_files(merged.select("uniqueID", F.col("source_path").alias("source"), target.alias("target")), "uniqueID")
 
 
 def move_holdout_files(moves: DataFrame, root: str, dataset: str) -> DataFrame:

@@ -22,6 +22,7 @@ from sporeline.operators.picking import pick_exactly
 STORE_ROOT = "/data/imagesets"
 TARGET_DATASET = "fungi_2024"
 EXCLUDED_DATASETS = ("fungi_2023",)
+MERGED_DATASET = "merged"
 CAP = 200
 HOLDOUT_RATIO = 0.9
 DEFAULT_SEED = 42
@@ -131,6 +132,19 @@ def reconcile_image_store(index: DataFrame, manifest: DataFrame, root: str = STO
             .select("path", "action", F.when(F.col("action") != "remove", F.col("target")).alias("new_path")))
 
 
+def merge_image_sets(index: DataFrame, manifest: DataFrame, target: str = MERGED_DATASET) -> DataFrame:
+    """One row per image of all datasets but ``target``, split so that no observation is in both splits.
+
+    An image of an observation that any dataset tests on becomes a test image. Empty files and images that
+    the manifest lacks are left out; species are the manifest's. Of an image's files, the smallest path is its source.
+    """
+    counted = index.where((F.col("dataset") != target) & (F.col("length") > 0)).select("uniqueID", "split", "path")
+    images = counted.groupBy("uniqueID").agg(F.max(F.col("split") == "test").alias("tested"), F.min("path").alias("source_path"))
+    known = images.join(manifest.select("uniqueID", "species", "gbifID"), "uniqueID")
+    tested = F.max("tested").over(Window.partitionBy("gbifID"))
+    return known.select("uniqueID", "species", "gbifID", F.when(tested, "test").otherwise("train").alias("split"), "source_path")
+
+
 def compile_image_credits(index: DataFrame, multimedia: DataFrame, dataset: str = TARGET_DATASET) -> DataFrame:
     """Licences, creators and source pages of each non-empty image of a dataset, as sorted lists without repeats.
 
@@ -284,3 +298,11 @@ SELECT uniqueID, coalesce(list_sort(list(DISTINCT license) FILTER (license IS NO
        coalesce(list_sort(list(DISTINCT page) FILTER (page IS NOT NULL)), []) AS pages
 FROM i LEFT JOIN m USING (uniqueID) GROUP BY uniqueID
 """
+
+MERGED_IMAGES_SQL = f"""
+SELECT uniqueID, m.species, gbifID,
+       CASE WHEN bool_or(bool_or(i.split = 'test')) OVER (PARTITION BY gbifID) THEN 'test' ELSE 'train' END AS split,
+       min(path) AS source_path
+FROM ({INDEX_STORED_IMAGES_SQL}) i JOIN ({MANIFEST_SQL}) m USING (uniqueID)
+WHERE dataset <> 'merged' AND length > 0 GROUP BY uniqueID, m.species, gbifID
+"""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporeline.operators import curate
+from sporeline.operators import curate, places
 from sporeline.sources.manifest_tsv import read_manifest_tsv, write_manifest_tsv
 
 
@@ -117,3 +117,8 @@ def manifest_release_diff(spark: SparkSession, data_dir: str, cutoff: str = "202
     occ, mm = _exports(spark, data_dir)
     before = occ.where(F.col("lastInterpreted") < F.lit(cutoff).cast("timestamp"))
     return curate.manifest_release_diff(curate.curate_manifest(before, mm), curate.curate_manifest(occ, mm))
+
+
+def suggest_local_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five species most often observed around each place in each month."""
+    return places.suggest_local_species(filter_observations(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sporeline.operators import curate, sampling, store
-from sporeline.session import scratch_path
+from sporeline.operators import curate, ingest, sampling, store
+from sporeline.session import scratch_path, stored
 from sporeline.sources.tables import read_table
 
 
@@ -86,3 +86,15 @@ def compile_image_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "image-credits")
     found.write.json(folder)
     return spark.read.schema(found.schema).json(folder)
+
+
+def merge_image_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored datasets as one training set in which no observation lies in both splits."""
+    return store.merge_image_sets(_index(spark, data_dir), _manifest(spark, data_dir))
+
+
+def run_merge(merged: DataFrame, root: str) -> DataFrame:
+    """Copy the images of a merged set into its folders below ``root``; images copied per species and split."""
+    merged = stored(merged, "merged-images")
+    copied = stored(ingest.copy_merged_images(merged, root).where("copied"), "copied-images")
+    return ingest.class_counts(merged.join(copied, "uniqueID", "left_semi"))

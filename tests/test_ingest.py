@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sporeline.functions import pixels as P
 from sporeline.functions.jpeg import encode_jpeg
 from sporeline.operators import images, ingest, store
+from sporeline.plans import store_job
 from sporeline.plans.ingest_job import run_ingest
 from sporeline.sources.tables import read_table
 from tests.conftest import rows_of
@@ -170,3 +171,16 @@ def test_split_of_a_species_with_a_separator(spark):
     fetched = spark.createDataFrame([], "url string, attempt int, status_code int, body binary, fetched_at timestamp")
     row = ingest_fetched_images(plan, fetched).first()
     assert (row["split"], row["status"]) == ("train", "download_error")
+
+
+def test_merged_images_are_copied_and_counted(spark, tmp_path):
+    (tmp_path / "a.jpg").write_bytes(b"first")
+    (tmp_path / "b.jpg").write_bytes(b"second")
+    rows = [("u1", "Boletus edulis", "test", str(tmp_path / "a.jpg")), ("u2", "Boletus edulis", "train", str(tmp_path / "b.jpg")),
+            ("u3", "Boletus edulis", "train", str(tmp_path / "missing.jpg")), ("u4", "a/b", "train", str(tmp_path / "a.jpg"))]
+    merged = spark.createDataFrame(rows, "uniqueID string, species string, split string, source_path string")
+    for _ in range(2):
+        counts = store_job.run_merge(merged, str(tmp_path / "sets"))
+        assert rows_of(counts) == [("test", "Boletus edulis", 1), ("train", "Boletus edulis", 1)]
+    assert (tmp_path / "sets" / "merged" / "test" / "Boletus edulis" / "u1.jpg").read_bytes() == b"first"
+    assert len(list((tmp_path / "sets").rglob("*.jpg*"))) == 2

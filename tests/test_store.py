@@ -133,6 +133,15 @@ def test_credits_and_reconciliation(ctx):
     assert_same(store.compile_image_credits(ctx["index"], ctx["media"]), ctx["con"], store.IMAGE_CREDITS_SQL)
 
 
+def test_merged_sets_keep_observations_in_one_split(ctx):
+    merged = store.merge_image_sets(ctx["index"], ctx["manifest"]).cache()
+    assert_same(merged, ctx["con"], store.MERGED_IMAGES_SQL)
+    assert merged.groupBy("gbifID").agg(F.countDistinct("split").alias("n")).where("n > 1").isEmpty()
+    again = ctx["index"].withColumn("dataset", F.concat("dataset", F.lit("_copy")))
+    same = store.merge_image_sets(ctx["index"].unionByName(again), ctx["manifest"])
+    assert rows_of(same.drop("source_path")) == rows_of(merged.drop("source_path"))
+
+
 def test_reconciled_store_needs_no_further_action(ctx):
     done = store.reconcile_image_store(ctx["index"], ctx["manifest"]).where("action <> 'remove'")
     assert done.select("new_path").distinct().count() == done.count()
