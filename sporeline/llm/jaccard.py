@@ -163,8 +163,8 @@ def _folded(wide: str, other: str) -> str:
 
 
 def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str, size: int, percent: int,
-            scratch: Scratch, name: str) -> DataFrame:
-    """The pairs (a, b) of units that reach the threshold, checked on their whole sets; stored as ``name``."""
+            scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) of units that reach the threshold, checked on their whole sets."""
     side = "unit as {0}, n as n{0}, sketch as s{0}, wide as w{0}"
     near = (pairs.distinct()
             .join(units.selectExpr(*side.format("a").split(", ")), "a")
@@ -189,7 +189,7 @@ def _linked(pairs: DataFrame, units: DataFrame, texts: DataFrame, id_type: str,
              .withColumn("both", F.size(F.array_intersect("ia", "ib")))
              .where(f"100 * both >= {percent} * (na + nb - both)")
              .select("a", "b"))
-    found = scratch.store(found, name)
+    found = scratch.store(found, "links-found")
     scratch.drop("near-pairs", "whole-sets")
     return found
 
@@ -223,6 +223,11 @@ def _pairs_with_hubs(rows: DataFrame, turn: int, percent: int) -> DataFrame:
     return pairs.where(_may_link(percent)).select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b"))
 
 
+def _joined(parts: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The components that further links make of the known ones."""
+    return connected_components(parts.toDF("a", "b").unionByName(links), scratch)
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               size: int = 3, percent: int = 90) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -254,12 +259,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.min(F.struct("n", "g")).alias("pivot"), F.count("*").alias("groups"), F.sum("members").alias("units"),
         F.expr(f"bit_or({own_size})").alias("sizes"), F.expr(f"bit_xor({own_size})").alias("odd_sizes"))
     lists = scratch.store(lists.join(shared.where("groups > 1"), "token").where(_has_partner(own_size))
-                   .drop("sizes", "odd_sizes"), "shared-prefixes")
+                   .select("token", "g", "group_key", lists["n"], "pivot", "units"), "shared-prefixes")
 
     stars = lists.where(f"g <> pivot.g and 100 * pivot.n >= {percent} * n").select(F.col("g").alias("a"), F.col("pivot.g").alias("b"))
     inner = (units.join(groups.where("members > 1").select("group_key", "g"), "group_key")
              .where("unit <> g").select(F.col("unit").alias("a"), F.col("g").alias("b")))
-    links = _linked(stars.unionByName(inner), units, texts, id_type, size, percent, scratch, "links-found")
+    links = _linked(stars.unionByName(inner), units, texts, id_type, size, percent, scratch)
     parts = connected_components(links, scratch)
 
     # A few members of a list's largest component, drawn anew each round, find most of the links that
@@ -269,20 +274,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         if rows.isEmpty():
             break
         near = _pairs_with_hubs(rows, turn, percent)
-        late = _linked(near, units, texts, id_type, size, percent, scratch, f"links-of-hubs-{turn}")
+        late = _linked(near, units, texts, id_type, size, percent, scratch)
         if late.isEmpty():
             break
-        links = links.unionByName(late)
-        parts = connected_components(links, scratch)
+        parts = _joined(parts, late, scratch)
         rows = _lists_apart(lists, groups, units, parts, scratch)
     left, right = rows.where("part <> main").alias("l"), rows.alias("r")
     rest = (left.join(right, F.expr(f"l.token = r.token and l.part <> r.part and (r.part = r.main or l.unit < r.unit) "
                                     f"and {_may_link(percent)}"))
             .select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b")))
     if not rows.isEmpty():
-        late = _linked(rest, units, texts, id_type, size, percent, scratch, "links-found-late")
+        late = _linked(rest, units, texts, id_type, size, percent, scratch)
         if not late.isEmpty():
-            parts = connected_components(links.unionByName(late), scratch, "all-components")
+            parts = _joined(parts, late, scratch)
 
     label = (units.join(parts, units["unit"] == parts["node"], "left")
              .select("set_key", F.coalesce("component", "unit").alias("part")))

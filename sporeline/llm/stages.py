@@ -32,15 +32,15 @@ def fold(column: str, buckets: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % F.lit(buckets)
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (a, b), as (node, component).
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest one, then its smaller neighbours. Both aggregate before they shuffle; the number of
-    rounds grows with the logarithm of the longest path. The result is stored as ``name``.
+    rounds grows with the logarithm of the longest path. The result is stored as ``components``.
     """
     links = scratch.store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                          name)
+                          "components")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
         small = large.join(least, "a")
         links = scratch.store(small.select("a", F.col("m").alias("b"))
                               .unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-                              .distinct(), name)
+                              .distinct(), "components")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
