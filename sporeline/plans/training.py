@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sporeline.functions.heads import LinearHeads, MlpHead
 from sporeline.operators import catalog as cat
 from sporeline.operators import heads as H
+from sporeline.operators import label_checks
 from sporeline.session import scratch_path
 from sporeline.sources import model_tables as MT
 from sporeline.sources.tables import read_table
@@ -260,3 +261,26 @@ def score_heads(spark: SparkSession, data_dir: str, steps: int = 3, rate: float
     return H.apply_heads(prep.features, heads["species"], heads["genus"])
 
 
+def find_mislabelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image's species as judged by a head that was fitted on other images."""
+    features = read_table(spark, data_dir, "image_features")
+    return label_checks.find_mislabelled_images(features, cat.species_label_index(features).cache())
+
+
+def search_head_settings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accuracy of a species head per learning rate and batch size, and which pair was chosen.
+
+    The chosen head is saved with its label map and settings, and the history of every pair beside it.
+    """
+    features = read_table(spark, data_dir, "image_features")
+    index = cat.species_label_index(features.where("split = 'train'")).cache()
+    model, tries = label_checks.fit_settings_grid(features, index)
+    root, search = models_root(spark, root), f"search-{uuid.uuid4().hex[:8]}"
+    MT.save_histories(spark, root, {f"{search}-{t['rate']}-{t['batch_size']}": t["fit"].history for t in tries})
+    best = next(t for t in tries if t["chosen"])
+    labels = index.select(F.lit("species").alias("head"), F.col("species").alias("name"), F.col("species_id").alias("id"))
+    MT.save_run(spark, root, f"{search}-{best['rate']}-{best['batch_size']}", MT.weights_frame(spark, model.layers(best["fit"].theta)),
+                labels, best["fit"].settings, {k: best[k] for k in ("tune_acc", "val_acc") if best[k] is not None})
+    columns = ("rate", "batch_size", "tune_acc", "val_acc", "chosen")
+    return spark.createDataFrame([tuple(t[c] for c in columns) for t in tries],
+                                 "rate double, batch_size int, tune_acc double, val_acc double, chosen boolean")
