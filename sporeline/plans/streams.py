@@ -1,16 +1,16 @@
-"""Streaming jobs over the tables of a data folder, each table file read as a stream source."""
+"""Streaming jobs over the tables of a data folder, each table read as a stream source."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sporeline.session import scratch_path
-from sporeline.sources.tables import SCHEMAS
+from sporeline.sources.tables import SCHEMAS, table_path
 from sporeline.streaming import jobs as S
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return S.read_stream(spark, data_dir, SCHEMAS[table], file_name=f"{table}.parquet")
+    return S.read_stream(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_manifest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Streaming jobs over file sources: each runs to the end of the available input
 (``availableNow``) and can be stopped and restarted from its checkpoint.
 
-Sources are folders of Parquet files read with declared schemas; a single
-table file can serve as the source through ``pathGlobFilter``. Sums and latest
-rows live in Spark's state store.
+Sources are folders of Parquet files, or single files, read with declared
+schemas. Sums and latest rows live in Spark's state store.
 """
 
 from __future__ import annotations
@@ -17,18 +16,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sporeline.operators import curate, images, store
 from sporeline.operators.metrics import EPOCH_KEYS
+from sporeline.session import table_exists
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, file_name: str | None = None,
-                files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a Parquet table, whether it is one file or a folder that more files are delivered to."""
     from sporeline.session import ship_package
     ship_package(spark)
     reader = spark.readStream.schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(source)
+    # Spark takes a plain path for a folder; a pattern, here of a single name, may match either.
+    folder, name = os.path.split(source.rstrip("/"))
+    return reader.parquet(os.path.join(folder, f"{{{name}}}"))
 
 
 def _run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -47,7 +47,15 @@ def _keep_current(groups: DataFrame, out_dir: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(table)
 
     _run(groups.writeStream.outputMode("complete").foreachBatch(replace), os.path.join(out_dir, "checkpoint"))
-    return groups.sparkSession.read.schema(groups.schema).parquet(table)
+    return _read_landed(groups, table)
+
+
+def _read_landed(stream: DataFrame, folder: str) -> DataFrame:
+    """What a stream has written so far; no rows if nothing was delivered yet."""
+    spark = stream.sparkSession
+    if not table_exists(spark, folder):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(folder)
 
 
 # ---------------------------------------------------------------- epoch metrics
@@ -125,7 +133,7 @@ def stream_manifest_refresh(occurrence_stream: DataFrame, media_stream: DataFram
     def landed(stream: DataFrame, name: str) -> DataFrame:
         folder = os.path.join(out_dir, name)
         _run(stream.writeStream.format("parquet").option("path", folder), os.path.join(out_dir, f"{name}-checkpoint"))
-        return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+        return _read_landed(stream, folder)
 
     manifest = curate.curate_manifest(landed(occurrence_stream, "occurrence"), landed(media_stream, "multimedia"), k)
     table = os.path.join(out_dir, "manifest")

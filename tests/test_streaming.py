@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sporeline.operators import curate, images, metrics, store
+from sporeline.plans import streams
 from sporeline.sources.tables import SCHEMAS, read_table
 from sporeline.streaming import jobs as S
 from tests.conftest import rows_of
@@ -65,3 +66,22 @@ def test_manifest_across_restarts_of_either_stream(spark, sf_dir, tmp_path, deli
     want = curate.curate_manifest(read_table(spark, sf_dir, "occurrence"), read_table(spark, sf_dir, "multimedia"), k=20)
     assert rows_of(got) == rows_of(want)
     assert before - {r.uniqueID for r in want.collect()}, "some images of the first manifest drop out"
+
+
+@pytest.mark.parametrize("job, table", [("stream_epoch_metrics", "batch_log")])
+def test_a_table_may_be_one_file_or_a_folder_of_files(spark, sf_dir, tmp_path, job, table):
+    read_table(spark, sf_dir, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    run = getattr(streams, job)
+    assert rows_of(run(spark, str(tmp_path))) == rows_of(run(spark, sf_dir)) != []
+
+
+def test_manifest_of_tables_in_folders(spark, sf_dir, tmp_path):
+    for table in ("occurrence", "multimedia"):
+        read_table(spark, sf_dir, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert rows_of(streams.stream_manifest_refresh(spark, str(tmp_path))) == rows_of(streams.stream_manifest_refresh(spark, sf_dir)) != []
+
+
+def test_nothing_delivered_yet_gives_no_rows(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    log = S.read_stream(spark, str(tmp_path / "log"), SCHEMAS["batch_log"])
+    assert S.stream_epoch_metrics(log, str(tmp_path / "out")).count() == 0
