@@ -68,7 +68,8 @@ def test_manifest_across_restarts_of_either_stream(spark, sf_dir, tmp_path, deli
     assert before - {r.uniqueID for r in want.collect()}, "some images of the first manifest drop out"
 
 
-@pytest.mark.parametrize("job, table", [("stream_epoch_metrics", "batch_log"), ("stream_fetch_status", "fetch_responses")])
+@pytest.mark.parametrize("job, table", [("stream_epoch_metrics", "batch_log"), ("stream_fetch_status", "fetch_responses"),
+                                        ("stream_image_inventory", "stored_files")])
 def test_a_table_may_be_one_file_or_a_folder_of_files(spark, sf_dir, tmp_path, job, table):
     read_table(spark, sf_dir, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
     run = getattr(streams, job)
