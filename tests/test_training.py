@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sporeline.functions.heads import LinearHeads, MlpHead, log_softmax
+from sporeline.functions.heads import STEP_VALUES, LinearHeads, MlpHead, Optimizer, log_softmax
 from sporeline.operators import heads as H
 from sporeline.plans import training as TR
 from sporeline.sources import model_tables as MT
@@ -57,6 +57,30 @@ def test_finite_difference_gradients():
             assert abs(num - grad[i]) < 1e-5 * max(1, abs(num))
 
 
+def test_layers_stay_in_single_precision_and_the_optimizer_keeps_to_its_formula():
+    rng = np.random.default_rng(3)
+    model = MlpHead(5, 3, hidden=150)
+    theta = model.init(rng).astype(np.float32)
+    _, grad, _ = model.loss_grad(theta, rng.normal(size=(7, 5)), rng.integers(0, 3, 7), None, rng, True)
+    assert grad.dtype == np.float32 and grad.size == model.size > STEP_VALUES
+    state = rng.random(model.size).astype(np.float32)
+    sq = 0.99 * state + 0.01 * grad * grad
+    want = theta - 0.1 * grad / (np.sqrt(sq) + 1e-8)
+    got, kept = Optimizer().step(theta.copy(), state.copy(), grad, 0.1)
+    assert got.dtype == np.float32 and np.allclose(got, want, atol=1e-6) and np.allclose(kept, sq, atol=1e-6)
+
+
+def test_no_epoch_is_trained_in_vain(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = _frame(spark, rng.normal(size=(80, 4)), rng.integers(0, 3, 80), ["val", "train"] * 40)
+    trained, run = [], H._epoch_job
+    monkeypatch.setattr(H, "_epoch_job", lambda *a, do_train=True, **k: (trained.append(do_train), run(*a, do_train=do_train, **k))[1])
+    # Labels are random, so the rate falls and training stops early.
+    fit = H.fit_head(spark, rows, LinearHeads(4, 3), H.FitSettings(epochs=30, batch_size=16, lr=0.1, plateau_patience=1, stop_patience=4))
+    assert len({h["lr"] for h in fit.history}) > 1 and len(fit.history) < 30
+    assert sum(trained) == len(fit.history)
+
+
 def test_fit_learns_separable_data(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(scale=3, size=(5, 8))
