@@ -151,6 +151,24 @@ def test_decode_and_kernels_on_table(fetched):
     assert scaled.count() == 2 * imgs.count()
 
 
+def test_large_results_leave_the_worker_in_small_frames(spark):
+    imgs = spark.createDataFrame([(f"u{i}", 2, 2, bytes(range(12))) for i in range(40)] + [("none", None, None, None)],
+                                 "url string, height int, width int, pixels binary").coalesce(1)
+    sizes = []
+
+    class Images:
+        """Stands in for a table, and runs the kernel here to see its frames."""
+        columns, schema = imgs.columns, imgs.schema
+
+        def mapInPandas(self, run, _):
+            sizes.extend(sum(map(len, f["pixels"].dropna())) for f in run(iter([imgs.toPandas()])))
+
+    I.resize_images(Images(), 1000)
+    assert sum(sizes) == 40 * 3_000_000 and max(sizes) < 20_000_000
+    got = {r.url: r for r in I.normalize_channels(imgs).collect()}
+    assert len(got) == 41 and got["none"]["values"] is None and len(got["u3"]["values"]) == 12
+
+
 def test_input_paths(fetched):
     imgs = I.ok_images(fetched).limit(12)
     src = {r.url: r for r in imgs.collect()}
