@@ -116,23 +116,29 @@ def fetch_status_counts(fetch_responses: DataFrame) -> DataFrame:
 
 
 def decode_fetched_images(fetch_responses: DataFrame, side: int | None = None) -> DataFrame:
-    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise; ``side`` resizes it to a square.
+    """One row per URL: RGB raster of an 'ok' final response, NULLs otherwise; ``side`` resizes it to a square."""
+    final = final_responses(fetch_responses).select("url", "status_code", "body")
+    return decode_responses(final, fetch_responses, side)
+
+
+def decode_responses(final: DataFrame, fetch_responses: DataFrame, side: int | None = None) -> DataFrame:
+    """The rows of ``final`` with ``status``, ``height``, ``width`` and ``pixels`` in place of ``status_code`` and ``body``.
 
     Each body of a 200 response is decoded once; one that decodes is 'ok' and one that does not
-    is a 'decode_error', the same rule as the status check.
+    is a 'decode_error', the same rule as the status check. ``fetch_responses`` holds all bodies.
     """
+    keep = [c for c in final.columns if c not in ("status_code", "body")]
     fetched = F.coalesce(F.col("status_code") == 200, F.lit(False))
     photo = fetched & F.coalesce(is_jpeg("body"), F.lit(False))
-    final = final_responses(fetch_responses)
-    plain = final.where(~photo).select(F.struct("url", fetched.alias("fetched")).alias("key"), F.when(fetched, F.col("body")).alias("body"))
+    plain = final.where(~photo).select(F.struct(*keep, fetched.alias("fetched")).alias("key"), F.when(fetched, F.col("body")).alias("body"))
     plain = decode_pngs(plain, side).select("key.*", "height", "width", "pixels")
     # Equal bodies are one file for the reader.
     bodies = fetch_responses.where(photo).select(F.md5("body").alias("key"), "body").dropDuplicates(["key"])
-    photos = (final.where(photo).select("url", F.lit(True).alias("fetched"), F.md5("body").alias("key"))
+    photos = (final.where(photo).select(*keep, F.lit(True).alias("fetched"), F.md5("body").alias("key"))
               .join(read_jpegs(bodies, side), "key", "left").drop("key"))
     status = (F.when(~F.col("fetched"), F.lit("download_error"))
               .when(F.col("pixels").isNotNull(), F.lit("ok")).otherwise(F.lit("decode_error")))
-    return plain.unionByName(photos).select("url", status.alias("status"), "height", "width", "pixels")
+    return plain.unionByName(photos).select(*keep, status.alias("status"), "height", "width", "pixels")
 
 
 def ok_images(fetch_responses: DataFrame) -> DataFrame:

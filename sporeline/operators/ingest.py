@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from sporeline.functions.jpeg import encode_jpeg
 from sporeline.session import table_exists
-from sporeline.operators.images import decode_fetched_images
+from sporeline.operators.images import decode_responses, final_responses
 from sporeline.operators.store import MERGED_DATASET
 
 INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "image"]
@@ -26,12 +26,13 @@ INGEST_COLUMNS = ["uniqueID", "species", "split", "status", "height", "width", "
 
 def ingest_fetched_images(plan: DataFrame, fetch_responses: DataFrame, size: int = 256) -> DataFrame:
     """One row per planned image: status of its URL's final response and, when 'ok', the
-    image resized to size x size as RGB bytes."""
-    final = decode_fetched_images(fetch_responses, size).withColumnsRenamed({"url": "identifier", "pixels": "image"})
+    image resized to size x size as RGB bytes. The plan meets the files as fetched, which are far smaller."""
+    final = final_responses(fetch_responses).select(F.col("url").alias("identifier"), "status_code", "body")
     # the path ends in <split>/<species>/<uniqueID>.jpg, and a species name may itself hold a '/'
     folder = F.expr("left(path, char_length(path) - char_length(species) - char_length(uniqueID) - 6)")
     rows = plan.withColumn("split", F.element_at(F.split(folder, "/"), -1)).join(final, "identifier", "left")
-    return rows.withColumn("status", F.coalesce("status", F.lit("download_error"))).select(INGEST_COLUMNS)
+    rows = rows.select("uniqueID", "species", "split", "status_code", "body")
+    return decode_responses(rows, fetch_responses, size).withColumnRenamed("pixels", "image").select(INGEST_COLUMNS)
 
 
 def write_image_set(spark: SparkSession, images: DataFrame, path: str) -> DataFrame:

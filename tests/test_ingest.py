@@ -184,3 +184,11 @@ def test_merged_images_are_copied_and_counted(spark, tmp_path):
         assert rows_of(counts) == [("test", "Boletus edulis", 1), ("train", "Boletus edulis", 1)]
     assert (tmp_path / "sets" / "merged" / "test" / "Boletus edulis" / "u1.jpg").read_bytes() == b"first"
     assert len(list((tmp_path / "sets").rglob("*.jpg*"))) == 2
+
+
+def test_pixels_are_made_after_the_plan_meets_the_files(spark, sf_dir):
+    plan = spark.createDataFrame([("a", "Some species", "u", "/store/set/train/Some species/a.jpg")],
+                                 "uniqueID string, species string, identifier string, path string")
+    rows = ingest.ingest_fetched_images(plan, spark.read.parquet(f"{sf_dir}/fetch_responses.parquet"))
+    steps = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("MapInArrow") < steps.index("Join")
