@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sporeline.operators import ingest, store
-from sporeline.session import checkpoint_root, scratch_path
+from sporeline.session import checkpoint_root, scratch_path, stored
 from sporeline.sources.fetch import Transport, fetch_urls
 from sporeline.sources.tables import read_table
 
@@ -31,9 +31,8 @@ def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, data_dir: str, size: int = 256) -> DataFrame:
-    checkpoint_root(spark)
-    return ingest.ingest_fetched_images(_plan(spark, data_dir), read_table(spark, data_dir, "fetch_responses"),
-                                        size).checkpoint()
+    plan = stored(_plan(spark, data_dir), "download-plan")
+    return stored(ingest.ingest_fetched_images(plan, read_table(spark, data_dir, "fetch_responses"), size), "ingested")
 
 
 def ingest_fetched_images(spark: SparkSession, data_dir: str) -> DataFrame:
