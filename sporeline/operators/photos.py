@@ -20,7 +20,7 @@ LUMINANCE = np.array([0.299, 0.587, 0.114])
 CELLS = 8
 #: Copies are closer than SAME; nothing farther than APART counts as one. Both are mean differences of cells.
 SAME, APART = 2.0, 4.0
-#: Photos this close are represented by one of them, once in each task and once for each bucket.
+#: Photos this close are represented by one of them, first where they are read and once more among all.
 THIN = (APART - SAME) / 2
 
 
@@ -42,17 +42,19 @@ def audit_photo_files(photos: DataFrame) -> DataFrame:
 
 
 def _patterns() -> np.ndarray:
-    """Signs for the 64 cells: all alike, left against right, top against bottom, and crosswise.
+    """Signs for the 64 cells: all alike, middle against rim, half against half, and their products.
 
-    A sum under such signs differs between two photos by no more than their distance.
+    A sum under such signs differs between two photos by no more than their distance. Photos of a subject
+    before a background differ most in the first four.
     """
-    half = np.repeat([1, -1], CELLS // 2)
-    one = np.ones(CELLS)
-    return np.stack([np.outer(a, b).ravel() for a, b in ((one, one), (one, half), (half, one), (half, half))]) / CELLS ** 2
+    one, half = np.ones(CELLS), np.repeat([1, -1], CELLS // 2)
+    rim = np.roll(half, CELLS // 4)
+    pairs = [(one, one), (one, rim), (rim, one), (rim, rim), (one, half), (half, one), (half, half), (half, rim), (rim, half)]
+    return np.stack([np.outer(a, b).ravel() for a, b in pairs]) / CELLS ** 2
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cell means of each photo, and its place along the four patterns."""
+    """Cell means of each photo, and its place along the patterns."""
     patterns = _patterns()
     for batch in batches:
         cells = [P.cell_means(P.from_bytes(row["height"], row["width"], row["pixels"]) @ LUMINANCE, CELLS).ravel()
@@ -78,14 +80,15 @@ def _representatives(cells: np.ndarray) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def _thinned(table: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
-    if not table.num_rows:
-        return table
-    return table.take(pa.array(_representatives(np.array(table["cells"].to_pylist()))))
-
-
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_thinned, batches)
+    """Each batch without the photos that others represent; only photos with the same ``box`` are compared."""
+    for batch in batches:
+        cells = np.array(batch["cells"].to_pylist()).reshape(-1, CELLS ** 2)
+        boxes = batch["box"].to_numpy()
+        order = np.argsort(boxes, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(boxes[order])) + 1) if len(order) else []
+        kept = [rows if len(rows) == 1 else rows[_representatives(cells[rows])] for rows in groups]
+        yield batch.take(pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
 
 
 def _bucket(spread: float) -> str:
@@ -98,6 +101,24 @@ def _bucket(spread: float) -> str:
     return tuples
 
 
+def near_training_photos(cells: DataFrame) -> DataFrame:
+    """Each validation photo (``photo_id``) within SAME of a training photo, with a training photo within APART (``train_id``).
+
+    ``cells`` are those of ``photo_cells`` with the ``split``. Only photos alike in the first four patterns meet, and
+    all 64 cells are compared only where no pattern tells two photos apart.
+    """
+    box = F.xxhash64(F.expr(f"transform(places, p -> floor(p / {2 * APART}))"))
+    train = cells.where("split = 'train'").drop("split").withColumn("box", box)
+    train = train.mapInArrow(_thin, train.schema).repartition("box").sortWithinPartitions("box").mapInArrow(_thin, train.schema)
+    train = train.select(F.element_at(F.expr(_bucket(0.0)), 1).alias("bucket"), F.col("photo_id").alias("train_id"),
+                         F.col("cells").alias("other"), F.col("places").alias("there"))
+    asked = cells.where("split = 'val'").select("photo_id", "cells", "places", F.explode(F.expr(_bucket(APART))).alias("bucket"))
+    alike = " and ".join(f"abs(places[{k}] - there[{k}]) <= {APART}" for k in range(len(_patterns())))
+    distance = f"aggregate(zip_with(cells, other, (x, y) -> abs(x - y)), 0D, (s, d) -> s + d) / {CELLS ** 2}"
+    return (asked.join(train, "bucket").where(f"{alike} and {distance} <= {APART}")
+            .groupBy("photo_id").agg(F.min("train_id").alias("train_id")))
+
+
 def find_photo_overlap(photos: DataFrame) -> DataFrame:
     """Validation photos whose picture is also among the training photos, saved anew or not.
 
@@ -106,15 +127,7 @@ def find_photo_overlap(photos: DataFrame) -> DataFrame:
     of one picture are represented by a few of them, so a common picture makes no more pairs than others.
     ``same_file`` tells whether a training photo has the same bytes.
     """
-    cells = stored(photo_cells(photos).join(photos.select("photo_id", "split"), "photo_id"), "photo-cells")
-    columns = cells.drop("split").schema
-    train = cells.where("split = 'train'").drop("split").mapInArrow(_thin, columns)
-    train = train.withColumn("bucket", F.element_at(F.expr(_bucket(0.0)), 1))
-    train = train.groupBy("bucket").applyInArrow(_thinned, train.schema)
-    asked = cells.where("split = 'val'").select("photo_id", "cells", F.explode(F.expr(_bucket(APART))).alias("bucket"))
-    train = train.select("bucket", F.col("photo_id").alias("train_id"), F.col("cells").alias("other"))
-    distance = F.expr(f"aggregate(zip_with(cells, other, (x, y) -> abs(x - y)), 0D, (s, d) -> s + d) / {CELLS ** 2}")
-    near = asked.join(train, "bucket").where(distance <= APART).groupBy("photo_id").agg(F.min("train_id").alias("train_id"))
+    near = near_training_photos(stored(photo_cells(photos).join(photos.select("photo_id", "split"), "photo_id"), "photo-cells"))
     files = photos.select("photo_id", "split", F.sha2("body", 256).alias("file"))
     known = files.where("split = 'train'").select("file").distinct().withColumn("same", F.lit(True))
     same = files.where("split = 'val'").join(known, "file").select("photo_id", "same")

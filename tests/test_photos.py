@@ -105,6 +105,14 @@ def test_patterns_never_differ_by_more_than_the_distance():
     assert (np.abs((a - b) @ photos._patterns().T).max(axis=1) <= np.abs(a - b).mean(axis=1) + 1e-9).all()
 
 
+def test_a_light_and_a_dark_subject_do_not_meet():
+    """Two invented pictures of the same mean brightness: they must not be compared cell by cell."""
+    light = np.full((8, 8), 100.0)
+    light[2:6, 2:6] = 160
+    dark = 2 * light.mean() - light
+    assert np.abs((light - dark).ravel() @ photos._patterns()[:4].T).max() > 4 * photos.APART
+
+
 @pytest.mark.parametrize("side", [8, 13, 24, 3])
 def test_cell_means_keep_the_mean(side):
     plane = np.random.default_rng(side).uniform(0, 255, (side, side + 5))
