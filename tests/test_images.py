@@ -169,6 +169,23 @@ def test_large_results_leave_the_worker_in_small_frames(spark):
     assert len(got) == 41 and got["none"]["values"] is None and len(got["u3"]["values"]) == 12
 
 
+def test_workers_hold_few_values_at_once(spark):
+    imgs = spark.createDataFrame([(f"u{i}", 100, 100, bytes(30_000)) for i in range(40)],
+                                 "url string, height int, width int, pixels binary").coalesce(1)
+    sizes = []
+
+    class Images:
+        """Stands in for a table of black images, and runs the kernel here to see its frames."""
+        columns, schema = imgs.columns, imgs.schema
+
+        def mapInPandas(self, run, _):
+            sizes.extend(sum(v.nbytes for v in f["values"]) for f in run(iter([imgs.toPandas()])))
+            return imgs.withColumn("values", F.lit(None))
+
+    I.normalize_channels(Images())
+    assert sum(sizes) == 40 * 120_000 and max(sizes) < 3_000_000
+
+
 def test_input_paths(fetched):
     imgs = I.ok_images(fetched).limit(12)
     src = {r.url: r for r in imgs.collect()}
