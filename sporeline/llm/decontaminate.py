@@ -187,8 +187,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
             by_text.setdefault(item["item_text"], []).append(item["item_id"])
         seeds = SeedIndex(list(by_text), list(range(len(by_text))))
         index = spark.sparkContext.broadcast(seeds)
-        names = spark.createDataFrame([(k, i) for k, same in enumerate(by_text.values()) for i in same],
-                                      f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
+        # From an Arrow table; for rows of Python objects, Spark would start Python workers of a second kind.
+        names = pa.table({"item": [k for k, same in enumerate(by_text.values()) for _ in same],
+                          "item_id": [i for same in by_text.values() for i in same]})
+        names = spark.createDataFrame(names, f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
         part = (texts.mapInArrow(_aligned(index, min_score), f"doc_id {id_type}, item bigint, score double, passage string")
                 .join(F.broadcast(names), "item").select("doc_id", "item_id", "score", "passage"))
         found = part if found is None else found.unionByName(part)

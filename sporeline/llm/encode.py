@@ -53,6 +53,8 @@ class SegmentEncoder:
     """Encodes text columns; keeps the ids of the segments it has seen in a hash table of arrays."""
 
     def __init__(self, path: str):
+        # Spark runs a worker on each core; threads of the library's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32

@@ -118,15 +118,20 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
               .withColumn("k", F.row_number().over(draw))
               .where(F.col("k") <= docs_per_language).select("doc_id", "lang"))
     sample = (rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
-              .mapInArrow(_features_of, "lang string, x binary").toPandas())
-    sample = sample.sort_values(["lang", "x"])
-    languages = sorted(sample["lang"].unique())
+              .mapInArrow(_features_of, "lang string, x binary").toArrow())
+    order = pc.sort_indices(sample, [("lang", "ascending"), ("x", "ascending")]).to_pylist()
+    names = sample["lang"].to_pylist()
+    languages = sorted(set(names))
     if not languages:
         none = np.zeros((FEATURES, 0), np.float32)
         return LanguageModel([], np.zeros((0, 0)), none, none[0], none[0])
     code = codewords(len(languages))
-    x = np.frombuffer(b"".join(sample["x"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    y = code[np.searchsorted(languages, sample["lang"])].astype(np.float32)
+    # Features are widened row by row: the driver holds the narrow and the wide ones once each.
+    found, x = sample["x"], np.empty((len(order), FEATURES), np.float32)
+    for k, i in enumerate(order):
+        x[k] = np.frombuffer(found[i].as_buffer(), np.float16)
+    del sample, found
+    y = code[[languages.index(names[i]) for i in order]].astype(np.float32)
     weights, bias = _fit_bits(x, y)
     right = ((x @ weights + bias) * y > 0).mean(0)
     return LanguageModel(languages, code, weights, bias, np.maximum(2 * right - 1, 0.05) / max(1, code.shape[1]) * 4)

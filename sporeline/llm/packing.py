@@ -111,7 +111,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, limit: int
     pieces = stored(texts.mapInArrow(_pieces(tokenizer, end_id, limit), f"doc_id {id_type}, piece int, start bigint, "
                                                                         "length bigint, ids_crc32 bigint"), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    split = spark.createDataFrame([(n, 1 + c // RANK_BUCKET) for n, c in counts.items()], "length bigint, buckets bigint")
+    # Small tables come from Arrow; for rows of Python objects, Spark would start Python workers of a second kind.
+    split = spark.createDataFrame(pa.table({"length": list(counts), "buckets": [1 + c // RANK_BUCKET for c in counts.values()]}),
+                                  "length bigint, buckets bigint")
     bucketed = (pieces.join(F.broadcast(split), "length")
                 .withColumn("bucket", F.expr("pmod(xxhash64(doc_id, piece, start, ids_crc32), buckets)")))
     before = (bucketed.groupBy("length", "bucket").count()
@@ -120,8 +122,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, limit: int
     ranked = (bucketed.withColumn("place", F.row_number().over(order) - 1)
               .join(F.broadcast(before.drop("count")), ["length", "bucket"])
               .withColumn("rank", F.col("place") + F.col("before")))
-    runs = spark.createDataFrame(fit_lengths(counts, limit), "length bigint, low bigint, high bigint, sequence bigint, "
-                                                             "each bigint, offset bigint").withColumnRenamed("length", "run")
+    runs = spark.createDataFrame(pa.Table.from_pandas(fit_lengths(counts, limit), preserve_index=False),
+                                 "length bigint, low bigint, high bigint, sequence bigint, each bigint, offset bigint")
+    runs = runs.withColumnRenamed("length", "run")
     return (ranked.join(F.broadcast(runs), F.expr("length = run and rank >= low and rank < high"))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
                     F.expr("sequence + (rank - low) div each").alias("sequence_id"),
